@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables at most this many rows are shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for a broadcast join only after checking that it is small.
+
+    The check counts at most ``max_rows + 1`` rows, so it is cheap even when
+    the table turns out to be large; a large side is left to the planner
+    (sort-merge or shuffled hash join, re-planned by AQE at run time).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
