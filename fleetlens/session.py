@@ -10,6 +10,7 @@ tests and single-machine runs want.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -46,3 +47,12 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's output under the shared folder."""
     return os.path.join(shared_dir(spark), "fleetlens", *parts)
+
+
+def input_key(base_dir: str) -> str:
+    """A short stable name for an input folder.
+
+    Output and checkpoint folders are keyed by it, so a job restarted on the
+    same input resumes its own checkpoint and never mixes in another input.
+    """
+    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]

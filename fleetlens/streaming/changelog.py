@@ -1,0 +1,38 @@
+"""A table fed by a streaming query in update mode.
+
+Each micro-batch's changed rows are written to their own folder
+``batch=<id>``.  Writing a batch again (after a restart replays it)
+overwrites only that folder, so replays are harmless.  The current table is
+the newest row per key across batches.  At scale, compact old batches into a
+snapshot from time to time (read the latest rows, write them as one batch).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class ChangelogTable:
+    def __init__(self, path: str, keys: list[str]):
+        self.path = path.rstrip("/")
+        self.keys = keys
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def read_batches(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        try:
+            return spark.read.option("basePath", self.path).parquet(f"{self.path}/batch=*")
+        except Exception as err:  # no batch written yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
+            raise
+
+    def read_latest(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The newest row of every key."""
+        rows = self.read_batches(spark, schema)
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
+        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*schema.fieldNames())
