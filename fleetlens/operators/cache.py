@@ -53,47 +53,64 @@ def _whole(tok: Column) -> Column:
 
 
 def parse_cache_status(lines: DataFrame) -> DataFrame:
-    """Typed counters per cache line with ``parse_ok``.  Input: :func:`cache_lines`."""
-    tok = ws_tokens("line")
+    """Typed counters per cache line with ``parse_ok``.  Input: :func:`cache_lines`.
+
+    The line is split once into ``tok`` (kept as a column for the argument
+    parsers); every counter then reads from that array.
+    """
+    toks = lines.select(*KEYS, "line", ws_tokens("line").alias("tok"))
+    tok = F.col("tok")
     values = {name: _whole(F.get(tok, pos)) for name, pos in _PLAIN.items()}
     for prefix, pos in (("metadata", 4), ("cache", 6)):
         pair = F.get(tok, pos)
         ok_pair = pair.rlike(r"^\d+/\d+$")
         values[f"{prefix}_used"] = F.when(ok_pair, F.substring_index(pair, "/", 1).try_cast("long"))
         values[f"{prefix}_total"] = F.when(ok_pair, F.substring_index(pair, "/", -1).try_cast("long"))
-    typed = lines.select(*KEYS, "line", F.struct(*[values[c].alias(c) for c in COUNTERS]).alias("v"), tok.alias("tok"))
-    ok = F.col("line").isNotNull() & F.coalesce(F.get(F.col("tok"), 2) == "cache", F.lit(False))
+    typed = toks.select(*KEYS, "line", "tok", *[values[c].alias(c) for c in COUNTERS])
+    ok = F.col("line").isNotNull() & F.coalesce(F.get(tok, 2) == "cache", F.lit(False))
     for c in COUNTERS:
-        ok = ok & F.col(f"v.{c}").isNotNull()
-    return typed.select(
-        *KEYS, *[F.when(ok, F.col(f"v.{c}")).alias(c) for c in COUNTERS], ok.alias("parse_ok"), "tok"
-    )
+        ok = ok & F.col(c).isNotNull()
+    parsed = typed.withColumn("parse_ok", ok)
+    return parsed.select(*KEYS, *[F.when(F.col("parse_ok"), F.col(c)).alias(c) for c in COUNTERS], "parse_ok", "tok")
 
 
-def _counted(tok: Column, start: Column):
-    """(count, first index of the list, index after the list) of a counted list at ``start``."""
-    n = F.when(F.get(tok, start).rlike(_WHOLE), F.get(tok, start).try_cast("int"))
-    return n, start + 1, start + 1 + F.coalesce(n, F.lit(0))
+def _count_at(pos: str) -> Column:
+    """The list length written at token ``pos``, or null when it is not a whole number."""
+    t = F.get(F.col("tok"), F.col(pos))
+    return F.when(t.rlike(_WHOLE), t.try_cast("int"))
 
 
-def _slice0(tok: Column, start: Column, n: Column) -> Column:
+def _slice0(start: str, n: str) -> Column:
     """Tokens ``start .. start+n-1`` (0-based); empty when ``n`` is 0 or null."""
-    return F.when(F.coalesce(n, F.lit(0)) > 0, F.slice(tok, start + 1, n)).otherwise(F.array().cast("array<string>"))
+    tok = F.col("tok")
+    return F.when(F.coalesce(F.col(n), F.lit(0)) > 0, F.slice(tok, F.col(start) + 1, F.col(n))).otherwise(
+        F.array().cast("array<string>"))
 
 
-def cache_arg_lists(parsed: DataFrame) -> DataFrame:
-    """Features, core arguments, policy and policy arguments of parsed lines, as arrays."""
-    tok = F.col("tok")
-    n_feat, feat_at, core_pos = _counted(tok, F.lit(14))
-    n_core, core_at, policy_pos = _counted(tok, core_pos)
-    pol_pos = policy_pos + 1
-    n_pol = F.when(F.get(tok, pol_pos).rlike(_WHOLE), F.get(tok, pol_pos).try_cast("int"))
-    return parsed.where("parse_ok").select(
-        *KEYS,
-        _slice0(tok, feat_at, n_feat).alias("features"),
-        _slice0(tok, core_at, n_core).alias("core_args"),
-        F.get(tok, policy_pos).alias("policy"),
-        _slice0(tok, pol_pos + 1, n_pol).alias("policy_args"),
+def with_arg_lists(parsed: DataFrame) -> DataFrame:
+    """Add ``features, core_args, policy, policy_args`` to parsed lines (null where the line did not parse).
+
+    Each list's position depends on the length of the one before, so the
+    positions are computed one projection at a time and each is evaluated once.
+    """
+    staged = (
+        parsed.withColumn("_feat_n", F.when(F.get(F.col("tok"), 14).rlike(_WHOLE), F.get(F.col("tok"), 14).try_cast("int")))
+        .withColumn("_core_pos", 15 + F.coalesce(F.col("_feat_n"), F.lit(0)))
+        .withColumn("_core_n", _count_at("_core_pos"))
+        .withColumn("_policy_pos", F.col("_core_pos") + 1 + F.coalesce(F.col("_core_n"), F.lit(0)))
+        .withColumn("_pol_n_pos", F.col("_policy_pos") + 1)
+        .withColumn("_pol_n", _count_at("_pol_n_pos"))
+        .withColumn("_feat_at", F.lit(15))
+        .withColumn("_core_at", F.col("_core_pos") + 1)
+        .withColumn("_pol_at", F.col("_pol_n_pos") + 1)
+    )
+    ok = F.col("parse_ok")
+    return staged.select(
+        *[c for c in parsed.columns],
+        F.when(ok, _slice0("_feat_at", "_feat_n")).alias("features"),
+        F.when(ok, _slice0("_core_at", "_core_n")).alias("core_args"),
+        F.when(ok, F.get(F.col("tok"), F.col("_policy_pos"))).alias("policy"),
+        F.when(ok, _slice0("_pol_at", "_pol_n")).alias("policy_args"),
     )
 
 
@@ -108,8 +125,13 @@ def _pairs(args: Column) -> Column:
 def parse_cache_args(arg_lists: DataFrame) -> DataFrame:
     """Feature, core and policy arguments as (section, pos, key, value) rows.
 
-    A line with no list entries gives one row with null section, pos, key
-    and value.  ``policy`` repeats on every row of its line.
+    Input: :func:`with_arg_lists` output; unparsed lines give no rows.  A parsed line with no list entries gives one
+    row with null section, pos, key and value.  ``policy`` repeats on every
+    row of its line.
+
+    Unparsed lines are dropped by the generator rather than by a filter: a
+    filter on ``parse_ok`` would be pushed below the parsing projection and
+    repeat the line split once per counter.
     """
     feats = F.transform(F.col("features"), lambda f, i: F.struct(
         F.lit("feature").alias("section"), i.alias("pos"), f.alias("key"), F.lit(None).cast("string").alias("value")))
@@ -117,21 +139,28 @@ def parse_cache_args(arg_lists: DataFrame) -> DataFrame:
         return F.transform(_pairs(args), lambda p, i: F.struct(
             F.lit(name).alias("section"), i.alias("pos"), p["key"].alias("key"), p["value"].alias("value")))
     entries = F.concat(feats, section("core", F.col("core_args")), section("policy", F.col("policy_args")))
-    return arg_lists.select(*KEYS, "policy", F.explode_outer(entries).alias("e")).select(
+    none = F.array(F.lit(None).cast(ENTRY_TYPE))
+    rows = F.when(F.col("parse_ok"), F.when(F.size(entries) > 0, entries).otherwise(none))
+    return arg_lists.select(*KEYS, "policy", F.explode(rows).alias("e")).select(
         *KEYS, "policy", F.col("e.section").alias("section"), F.col("e.pos").cast("int").alias("pos"),
         F.col("e.key").alias("key"), F.col("e.value").alias("value"),
     )
 
 
-def cache_health(parsed: DataFrame, arg_lists: DataFrame) -> DataFrame:
+ENTRY_TYPE = "struct<section:string,pos:int,key:string,value:string>"
+
+
+def cache_health(parsed: DataFrame) -> DataFrame:
     """Usage and hit rates per observation, truncated to one decimal.
 
-    Columns: host, volume, observed_at, cache_pct, metadata_pct, read_hit_pct,
-    write_hit_pct, demotions, promotions, dirty, features (space-joined, empty
-    when none, null when the line did not parse).
+    Columns: host, volume, observed_at, parse_ok, cache_pct, metadata_pct,
+    read_hit_pct, write_hit_pct, demotions, promotions, dirty, features
+    (space-joined, empty when none, null when the line did not parse) and
+    policy.  The argument lists are read from the same row, so no join is
+    needed.
     """
     c = F.col
-    return parsed.join(arg_lists.select(*KEYS, "features", "policy"), KEYS, "left").select(
+    return with_arg_lists(parsed).select(
         *KEYS,
         "parse_ok",
         truncated_pct(c("cache_used"), c("cache_total")).alias("cache_pct"),
@@ -139,7 +168,7 @@ def cache_health(parsed: DataFrame, arg_lists: DataFrame) -> DataFrame:
         truncated_pct(c("read_hits"), c("read_hits") + c("read_misses")).alias("read_hit_pct"),
         truncated_pct(c("write_hits"), c("write_hits") + c("write_misses")).alias("write_hit_pct"),
         "demotions", "promotions", "dirty",
-        F.when(c("parse_ok"), F.array_join(F.coalesce(c("features"), F.array().cast("array<string>")), " ")).alias("features"),
+        F.when(c("parse_ok"), F.array_join(c("features"), " ")).alias("features"),
         "policy",
     )
 
@@ -151,27 +180,40 @@ HEALTH_COLUMNS = [
 
 
 def latest_cache_health(health: DataFrame) -> DataFrame:
-    """Per volume, the health row of its newest parsed observation."""
-    newest = (
-        health.where("parse_ok")
-        .groupBy("host", "volume")
-        .agg(F.max("observed_at").alias("observed_at"))
+    """Per volume, the health row of its newest parsed observation.
+
+    One aggregation per (host, volume) with ``max_by``, which combines
+    partially before the shuffle, so a volume with very many observations
+    sends one row per task.  Keys are unique after :func:`cache_lines`, so
+    the newest observation is a single row.  Unparsed rows have a null
+    ordering value and are skipped by ``max_by`` (not filtered, which would
+    repeat the parsing; see :func:`parse_cache_args`).
+    """
+    cols = [c for c in health.columns if c not in ("host", "volume")]
+    newest = health.groupBy("host", "volume").agg(
+        F.max_by(F.struct(*cols), F.when(F.col("parse_ok"), F.col("observed_at"))).alias("r"),
+        F.max(F.when(F.col("parse_ok"), F.col("observed_at"))).alias("_newest"),
     )
-    return health.join(newest, KEYS, "left_semi")
+    return newest.where(F.col("_newest").isNotNull()).select(
+        "host", "volume", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 def cache_interval_hit_rates(parsed: DataFrame) -> DataFrame:
     """Hit rates between consecutive parsed observations of each volume, from counter differences.
 
-    A negative difference (counter reset) makes both rates null.
+    Unparsed observations are skipped: each parsed row is paired with the
+    newest parsed row before it.  A negative difference (counter reset) makes
+    both rates null.
     """
-    w = Window.partitionBy("host", "volume").orderBy("observed_at")
-    ok = parsed.where("parse_ok").select(*KEYS, "read_hits", "read_misses", "write_hits", "write_misses")
-    lagged = ok.select(
-        *KEYS,
-        F.lag("observed_at").over(w).alias("prev_observed_at"),
-        *[(F.col(c) - F.lag(c).over(w)).alias(f"d_{c}") for c in ("read_hits", "read_misses", "write_hits", "write_misses")],
-    ).where(F.col("prev_observed_at").isNotNull())
+    counters = ("read_hits", "read_misses", "write_hits", "write_misses")
+    before = Window.partitionBy("host", "volume").orderBy("observed_at").rowsBetween(Window.unboundedPreceding, -1)
+    ok = F.col("parse_ok")
+    prev = F.last(F.when(ok, F.struct("observed_at", *counters)), ignorenulls=True).over(before)
+    lagged = parsed.select(*KEYS, "parse_ok", *counters, prev.alias("p")).where(ok & F.col("p").isNotNull())
+    lagged = lagged.select(
+        *KEYS, F.col("p.observed_at").alias("prev_observed_at"),
+        *[(F.col(c) - F.col(f"p.{c}")).alias(f"d_{c}") for c in counters],
+    )
     reset = (F.col("d_read_hits") < 0) | (F.col("d_read_misses") < 0) | (F.col("d_write_hits") < 0) | (F.col("d_write_misses") < 0)
     return lagged.select(
         *KEYS, "prev_observed_at", "d_read_hits", "d_read_misses", "d_write_hits", "d_write_misses",

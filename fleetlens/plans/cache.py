@@ -21,12 +21,11 @@ def parse_cache_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_cache_args(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CA.parse_cache_args(CA.cache_arg_lists(_parsed(spark, base_dir)))
+    return CA.parse_cache_args(CA.with_arg_lists(_parsed(spark, base_dir)))
 
 
 def _health(spark, base_dir):
-    parsed = _parsed(spark, base_dir)
-    return CA.cache_health(parsed, CA.cache_arg_lists(parsed))
+    return CA.cache_health(_parsed(spark, base_dir))
 
 
 def cache_health(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def cache_statistics_run(spark: SparkSession, base_dir: str, as_of=AS_OF, output
     parsed = _parsed(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     day = report_date(as_of)
     try:
-        write_dated(CA.cache_health(parsed, CA.cache_arg_lists(parsed)).select(*RUN_COLUMNS), out, day)
+        write_dated(CA.cache_health(parsed).select(*RUN_COLUMNS), out, day)
     finally:
         parsed.unpersist()
     return read_dated(spark, out, day, RUN_COLUMNS)

@@ -30,8 +30,8 @@ SMALL = "0 4096 cache 8 1/3 64 2/3 0 0 1 1 4 5 6 1 writethrough 2 migration_thre
 
 def test_cache_sample_truncates(spark):
     parsed = CA.parse_cache_status(CA.cache_lines(probes(spark, [SAMPLE, SMALL, "error: no such device", None])))
-    args = CA.cache_arg_lists(parsed)
-    health = {r.volume: r for r in CA.cache_health(parsed, args).collect()}
+    args = CA.with_arg_lists(parsed)
+    health = {r.volume: r for r in CA.cache_health(parsed).collect()}
     s = health["vol0"]
     assert (s.cache_pct, s.metadata_pct, s.read_hit_pct, s.write_hit_pct) == (
         Decimal("0.0"), Decimal("0.3"), Decimal("76.5"), Decimal("1.0"))
@@ -53,7 +53,7 @@ def test_cache_sample_truncates(spark):
 
 def test_cache_line_without_lists_gives_one_null_row(spark):
     line = "0 4096 cache 8 1/3 64 2/3 0 0 1 1 4 5 6 0 0 smq x"
-    rows = CA.parse_cache_args(CA.cache_arg_lists(CA.parse_cache_status(CA.cache_lines(probes(spark, [line]))))).collect()
+    rows = CA.parse_cache_args(CA.with_arg_lists(CA.parse_cache_status(CA.cache_lines(probes(spark, [line]))))).collect()
     assert [(r.policy, r.section, r.pos, r.key, r.value) for r in rows] == [("smq", None, None, None, None)]
 
 
