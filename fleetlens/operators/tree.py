@@ -3,7 +3,10 @@
 Target groups and patch servers both form trees given as ``(id, parent_id)``
 rows.  The walk is a loop of joins, one per level, run level by level until
 no path grows.  Each level is checked for cycles: in a cycle every member
-reaches itself, which raises instead of looping forever.
+reaches itself, which raises instead of looping forever.  Every few levels the
+frontier is written with a reliable ``checkpoint()`` (when the session has a
+checkpoint folder), so a deep tree never builds a plan of unbounded depth and a
+lost executor recomputes at most a few joins.
 """
 
 from __future__ import annotations
@@ -13,6 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Levels between reliable checkpoints of the frontier.
+CHECKPOINT_EVERY = 4
+
+
 class CycleError(ValueError):
     """Parent links form a cycle."""
 
@@ -25,6 +32,7 @@ def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str,
     the chain.  ``starts`` (a one-column frame of ids) limits the walk; by
     default every node is a start.
     """
+    can_checkpoint = bool(nodes.sparkSession.sparkContext.getCheckpointDir())
     ids = nodes.select(F.col(id_col).alias("node")).distinct()
     edges = (
         nodes.select(F.col(id_col).alias("node"), F.col(parent_col).alias("parent"))
@@ -50,6 +58,8 @@ def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str,
         if stats["n"] == 0:
             nxt.unpersist()
             break
+        if can_checkpoint and depth % CHECKPOINT_EVERY == 0:
+            nxt = nxt.checkpoint(eager=True)
         levels.append(nxt)
         frontier = nxt
     else:

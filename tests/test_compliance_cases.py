@@ -139,3 +139,17 @@ def test_effective_members(inv):
     assert rows[("eu", "c1")] == (True, 0)
     assert rows[("g0", "c4")] == (True, 0)
     assert ("am", "c1") not in rows
+
+
+def test_deep_chain_walks_past_checkpoints(spark):
+    # A chain of 11 groups is deeper than the walk's checkpoint interval.
+    from fleetlens.operators.tree import CHECKPOINT_EVERY, ancestor_paths
+
+    n = 3 * CHECKPOINT_EVERY - 1
+    rows = [("n0", None)] + [(f"n{i}", f"n{i - 1}") for i in range(1, n)]
+    nodes = spark.createDataFrame(rows, "id string, parent string")
+    starts = spark.createDataFrame([(f"n{n - 1}",)], "id string")
+    got = sorted((r["node"], r["depth"]) for r in ancestor_paths(nodes, "id", "parent", starts=starts).collect())
+    assert got == sorted((f"n{n - 1 - d}", d) for d in range(n))
+    every = ancestor_paths(nodes, "id", "parent")
+    assert every.count() == n * (n + 1) // 2
