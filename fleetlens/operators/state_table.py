@@ -10,6 +10,9 @@ newer one.  Invalid rows (states outside 0 to 6) are kept out and written to
 a quarantine partition of the same day instead.
 
 Merging touches only the delivered days; reading reduces all days by pair.
+Writes are clustered by day with a ``rebalance`` hint: each day lands in few
+files, and adaptive execution splits a day too large for one task into
+several files of the advisory size instead of writing it from one task.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ class CurrentStateTable:
         day = utc_date("changed_at").cast("string")
         if computers is not None and updates is not None:
             bad = install_state_validation(batch, computers, updates).withColumn("day", day)
-            (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (bad.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(self.quarantine_path))
         packed = F.unix_micros("changed_at") * STATE_SLOTS + F.col("state").cast("long")
         reduced = (
@@ -48,7 +51,7 @@ class CurrentStateTable:
             .groupBy(*PAIR, day.alias("day"))
             .agg(F.max(packed).alias("cur"))
         )
-        (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (reduced.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.changes_path))
 
     def read(self, spark: SparkSession) -> DataFrame:
