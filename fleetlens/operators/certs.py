@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import int_div
-from fleetlens.functions.time import AS_OF, instant
+from fleetlens.functions.time import AS_OF, instant, utc_date
 from fleetlens.schemas import PROBE_CERT_TEXT
 
 # "Not After : Feb  8 12:00:00 2024 GMT": month, day (maybe space-padded), time, year, zone.
@@ -37,16 +37,40 @@ def parse_cert_expiry(host_probes: DataFrame) -> DataFrame:
     )
 
 
+def newest_expiry(expiries: DataFrame) -> DataFrame:
+    """Per domain, the not_after of the dump with the greatest observed_at (ties: the later not_after)."""
+    newest = expiries.groupBy("domain").agg(F.max(F.struct("observed_at", "not_after")).alias("n"))
+    return newest.select("domain", F.col("n.not_after").alias("not_after"))
+
+
+def cert_expiry_calendar(expiries: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Per ISO week of expiry (weeks start on Monday, UTC): how many domains' newest certificates expire.
+
+    Shows where renewals bunch up.  ``expired`` counts the domains of the week
+    whose certificate had already expired at ``as_of``.  The per-domain
+    reduction is a partial aggregate, so a week holding most certificates is
+    still counted map-side.
+    """
+    day = utc_date("not_after")
+    newest = newest_expiry(expiries)
+    return newest.groupBy(F.date_sub(day, F.weekday(day)).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("domains"),
+        F.count_if(F.col("not_after") < instant(as_of)).alias("expired"),
+        F.min("not_after").alias("first_not_after"),
+        F.max("not_after").alias("last_not_after"),
+    )
+
+
 def cert_renewal_status(domains: DataFrame, expiries: DataFrame, as_of=AS_OF, limit_days: int = 7) -> DataFrame:
     """Per domain: expiry of its newest readable certificate, whole days left and ok/renew/missing.
 
     ``days_left`` is seconds to expiry over 86,400, truncated toward zero.
     """
-    newest = expiries.groupBy("domain").agg(F.max(F.struct("observed_at", "not_after")).alias("n"))
+    newest = newest_expiry(expiries)
     days_left = int_div(F.unix_seconds("not_after") - F.unix_seconds(instant(as_of)), F.lit(86_400))
     return (
         domains.select("domain").distinct()
-        .join(newest.select("domain", F.col("n.not_after").alias("not_after")), "domain", "left")
+        .join(newest, "domain", "left")
         .select("domain", "not_after", days_left.cast("long").alias("days_left"))
         .withColumn(
             "status",

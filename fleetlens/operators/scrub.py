@@ -260,6 +260,28 @@ def scrub_backlog_by_cluster(pgs: DataFrame, as_of=AS_OF) -> DataFrame:
     )
 
 
+def deep_scrub_pool_backlog(pgs: DataFrame, as_of=AS_OF, interval_days: int = 7) -> DataFrame:
+    """Per cluster and pool: PGs, never-scrubbed ones, those overdue for a deep scrub, and the oldest stamp.
+
+    The pool is the part of ``pg_id`` before the dot.  A PG is overdue when its
+    last deep scrub is more than ``interval_days`` times 24 hours before
+    ``as_of``; a PG without a readable stamp counts as never scrubbed, not as
+    overdue.  This is the drill-down below the per-cluster backlog.
+    """
+    stamp = F.col("last_deep_scrub")
+    overdue = stamp < instant(as_of) - F.make_dt_interval(F.lit(interval_days))
+    return (
+        pgs.groupBy("cluster_id", F.substring_index("pg_id", ".", 1).alias("pool"))
+        .agg(
+            F.count(F.lit(1)).alias("pgs"),
+            F.count_if(stamp.isNull()).alias("never_or_unreadable"),
+            F.count_if(overdue).alias("overdue"),
+            F.min(stamp).alias("oldest_deep_scrub"),
+        )
+        .withColumn("overdue_pct", F.round(F.col("overdue") * 100.0 / F.col("pgs"), 1))
+    )
+
+
 def deep_scrub_age_quantiles(pgs: DataFrame, as_of=AS_OF, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of deep-scrub age (hours) per cluster.
 

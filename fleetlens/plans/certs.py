@@ -20,6 +20,10 @@ def cert_renewal_status(spark: SparkSession, base_dir: str, as_of=AS_OF, limit_d
     return CE.cert_renewal_status(CE.probed_domains(hp), CE.parse_cert_expiry(hp), as_of, limit_days)
 
 
+def cert_expiry_calendar(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    return CE.cert_expiry_calendar(CE.parse_cert_expiry(read_table(spark, base_dir, "host_probes")), as_of)
+
+
 STATUS_COLUMNS = ["domain", "not_after", "days_left", "status"]
 
 

@@ -60,6 +60,10 @@ def deep_scrub_age_quantiles(spark: SparkSession, base_dir: str, as_of=AS_OF) ->
     return SC.deep_scrub_age_quantiles(SC.parse_pg_dump(_co(spark, base_dir)), as_of)
 
 
+def deep_scrub_pool_backlog(spark: SparkSession, base_dir: str, as_of=AS_OF, interval_days: int = 7) -> DataFrame:
+    return SC.deep_scrub_pool_backlog(SC.parse_pg_dump(_co(spark, base_dir)), as_of, interval_days)
+
+
 def cluster_state_timeline_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return SC.cluster_state_timeline(_co(spark, base_dir))
 
