@@ -122,9 +122,10 @@ def compliance_all_groups(target_groups: DataFrame, updates: DataFrame, approval
     Each group uses its own ancestors' approvals and its listed members.  The
     (group, approved update) set is at most groups times updates, both
     catalogue-sized, so it is broadcast after a size check; outstanding pairs
-    are joined to memberships by computer and then aggregated in two levels
-    (per group and computer, then per group) so a huge group never lands in
-    one task.  Columns: group_id, group_name, computers, pairs, updates.
+    are joined to memberships by computer and then counted per group in one
+    aggregate.  Its two distinct counts are planned as one shuffle keyed by
+    (group, computer or update), each combined map-side first, so the input
+    is scanned once and a huge group never lands in one task.  Columns: group_id, group_name, computers, pairs, updates.
     """
     paths = ancestor_paths(target_groups, "group_id", "parent_group_id")
     ok = qualifying_approvals(approvals, as_of, days).select("update_id", F.col("group_id").alias("node"))
@@ -143,14 +144,14 @@ def compliance_all_groups(target_groups: DataFrame, updates: DataFrame, approval
         .join(memberships.select("computer_id", "group_id"), "computer_id")
         .join(broadcast_if_small(group_approved), ["group_id", "update_id"], "left_semi")
     )
-    per_computer = pairs.groupBy("group_id", "computer_id").agg(F.count(F.lit(1)).alias("n"))
-    per_update = pairs.groupBy("group_id", "update_id").agg(F.lit(1).alias("one"))
-    by_computer = per_computer.groupBy("group_id").agg(F.count(F.lit(1)).alias("computers"), F.sum("n").alias("pairs"))
-    by_update = per_update.groupBy("group_id").agg(F.count(F.lit(1)).alias("updates"))
+    by_group = pairs.groupBy("group_id").agg(
+        F.count_distinct("computer_id").alias("computers"),
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_distinct("update_id").alias("updates"),
+    )
     return (
         target_groups.select("group_id", F.col("name").alias("group_name"))
-        .join(by_computer, "group_id", "left")
-        .join(by_update, "group_id", "left")
+        .join(by_group, "group_id", "left")
         .select(
             "group_id", "group_name",
             F.coalesce("computers", F.lit(0)).cast("long").alias("computers"),
