@@ -34,3 +34,29 @@ def ranked_within(df: DataFrame, group_cols: list[str], order: list[Column], nam
         .withColumn(name, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int"))
         .drop("_slice", "_seq", "_offset", "_first")
     )
+
+
+def previous_within(df: DataFrame, group_cols: list[str], order_cols: list[str], carry: list[str],
+                    name: str = "prev") -> DataFrame:
+    """Add ``name``: a struct of the ``carry`` columns of the previous row in the group, or null.
+
+    The same result as ``lag(struct(carry)) over (partition by group order by
+    order_cols)``, without sorting a whole group in one task.  Rows are
+    range-partitioned on (group, order), so a hot group is cut into many
+    slices.  Each slice takes its previous rows locally, and the first row of
+    each (slice, group) block gets the last row of the block before it from a
+    table of at most slices + groups rows.  ``order_cols`` must be unique
+    within a group.
+    """
+    rec = F.struct(*[F.col(c) for c in carry])
+    keys = [F.col(c) for c in group_cols + order_cols]
+    sliced = df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
+    local = sliced.withColumn(name, F.lag(rec).over(Window.partitionBy(*group_cols, "_slice").orderBy(*order_cols)))
+    tails = sliced.groupBy("_slice", *group_cols).agg(F.max(F.struct(*order_cols, rec.alias("_r"))).alias("_t"))
+    fills = tails.select(
+        "_slice", *group_cols,
+        F.lag(F.col("_t._r")).over(Window.partitionBy(*group_cols).orderBy("_slice")).alias("_fill"),
+    ).where(F.col("_fill").isNotNull())
+    inner = local.where(F.col(name).isNotNull())
+    firsts = local.where(F.col(name).isNull()).drop(name).join(broadcast_if_small(fills), ["_slice", *group_cols], "left")
+    return inner.unionByName(firsts.withColumnRenamed("_fill", name)).drop("_slice")

@@ -16,9 +16,10 @@ Lines that do not parse give ``parse_ok = false`` and null counters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.ranking import previous_within
 from fleetlens.functions.text import truncated_pct, ws_tokens
 from fleetlens.schemas import PROBE_CACHE_STATUS
 
@@ -203,13 +204,13 @@ def cache_interval_hit_rates(parsed: DataFrame) -> DataFrame:
 
     Unparsed observations are skipped: each parsed row is paired with the
     newest parsed row before it.  A negative difference (counter reset) makes
-    both rates null.
+    both rates null.  The pairing is skew-safe: a volume with a large share of
+    all probes is cut into range slices rather than sorted in one task.
     """
-    counters = ("read_hits", "read_misses", "write_hits", "write_misses")
-    before = Window.partitionBy("host", "volume").orderBy("observed_at").rowsBetween(Window.unboundedPreceding, -1)
-    ok = F.col("parse_ok")
-    prev = F.last(F.when(ok, F.struct("observed_at", *counters)), ignorenulls=True).over(before)
-    lagged = parsed.select(*KEYS, "parse_ok", *counters, prev.alias("p")).where(ok & F.col("p").isNotNull())
+    counters = ["read_hits", "read_misses", "write_hits", "write_misses"]
+    rows = parsed.where(F.col("parse_ok")).select(*KEYS, *counters)
+    lagged = previous_within(rows, ["host", "volume"], ["observed_at"], ["observed_at", *counters], "p")
+    lagged = lagged.where(F.col("p").isNotNull())
     lagged = lagged.select(
         *KEYS, F.col("p.observed_at").alias("prev_observed_at"),
         *[(F.col(c) - F.col(f"p.{c}")).alias(f"d_{c}") for c in counters],
