@@ -34,6 +34,16 @@ def valid_install_rows(install_states: DataFrame) -> DataFrame:
     return install_states.where(F.col("state").between(0, 6))
 
 
+def distinct_changes(install_states: DataFrame) -> DataFrame:
+    """Valid rows as (computer_id, update_id, state, changed_at), each exact repeat once.
+
+    The distinct is a hash aggregate with map-side combining, so a block of
+    copies, however large, collapses in the tasks that read it.  Per-pair
+    windows run after it and never sort copies.
+    """
+    return valid_install_rows(install_states).select(*PAIR, "state", "changed_at").distinct()
+
+
 def current_install_states(install_states: DataFrame) -> DataFrame:
     """The latest valid state of each (computer, update) pair.
 
@@ -104,15 +114,9 @@ def state_transitions(install_states: DataFrame) -> DataFrame:
     Columns: from_state, to_state, transitions, pairs.
     """
     w = Window.partitionBy(*PAIR).orderBy("changed_at", "state")
-    ordered = valid_install_rows(install_states).select(
-        *PAIR, "state", "changed_at",
-        F.lag("state").over(w).alias("prev_state"),
-        F.lag("changed_at").over(w).alias("prev_at"),
+    moves = distinct_changes(install_states).select(
+        *PAIR, F.lag("state").over(w).alias("from_state"), F.col("state").alias("to_state"),
     )
-    # an exact repeat sits right after its twin in this order
-    moves = ordered.where(
-        ~(F.col("prev_at").eqNullSafe(F.col("changed_at")) & F.col("prev_state").eqNullSafe(F.col("state")))
-    ).select(F.col("prev_state").alias("from_state"), F.col("state").alias("to_state"), *PAIR)
     per_pair = moves.groupBy("from_state", "to_state", *PAIR).agg(F.count(F.lit(1)).alias("n"))
     return per_pair.groupBy("from_state", "to_state").agg(
         F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("pairs")
@@ -131,7 +135,7 @@ def compliance_trend_daily(install_states: DataFrame, first_day=date(2023, 8, 1)
     first = F.lit(first_day).cast("date")
     last = F.lit(last_day).cast("date")
     w = Window.partitionBy(*PAIR).orderBy("changed_at", "state")
-    rows = valid_install_rows(install_states).select(*PAIR, "state", "changed_at", utc_date("changed_at").alias("day"))
+    rows = distinct_changes(install_states).withColumn("day", utc_date("changed_at"))
     rows = rows.withColumn("next_day", F.lead("day").over(w))
     # the last row of each day decides that day's end state
     day_end = rows.where(F.col("next_day").isNull() | (F.col("next_day") != F.col("day")))
