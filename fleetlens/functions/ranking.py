@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 from fleetlens.functions.joins import broadcast_if_small
 
 
+def _fixed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once with a reliable checkpoint when the session has a checkpoint folder.
+
+    Slice and sequence ids come from the physical partitioning, and the helpers
+    below read them from several branches.  A checkpoint computes them once,
+    so every branch sees the same ids and the input is scanned and parsed one
+    time; it also cuts the lineage, so a lost executor reloads the written
+    slices instead of recomputing them.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def ranked_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in its group under ``order``.
 
@@ -23,7 +37,7 @@ def ranked_within(df: DataFrame, group_cols: list[str], order: list[Column], nam
     """
     keys = [F.col(c) for c in group_cols] + order
     sliced = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = sliced.withColumn("_slice", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+    tagged = _fixed(sliced.withColumn("_slice", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id()))
     # one row per (slice, group): at most slices + groups rows
     blocks = tagged.groupBy("_slice", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -50,7 +64,7 @@ def previous_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     """
     rec = F.struct(*[F.col(c) for c in carry])
     keys = [F.col(c) for c in group_cols + order_cols]
-    sliced = df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
+    sliced = _fixed(df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id()))
     local = sliced.withColumn(name, F.lag(rec).over(Window.partitionBy(*group_cols, "_slice").orderBy(*order_cols)))
     tails = sliced.groupBy("_slice", *group_cols).agg(F.max(F.struct(*order_cols, rec.alias("_r"))).alias("_t"))
     fills = tails.select(
@@ -58,5 +72,7 @@ def previous_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
         F.lag(F.col("_t._r")).over(Window.partitionBy(*group_cols).orderBy("_slice")).alias("_fill"),
     ).where(F.col("_fill").isNotNull())
     inner = local.where(F.col(name).isNotNull())
-    firsts = local.where(F.col(name).isNull()).drop(name).join(broadcast_if_small(fills), ["_slice", *group_cols], "left")
+    # ``fills`` has one row per (slice, group) block; adaptive execution
+    # broadcasts it when its measured size is small, else shuffles it.
+    firsts = local.where(F.col(name).isNull()).drop(name).join(fills, ["_slice", *group_cols], "left")
     return inner.unionByName(firsts.withColumnRenamed("_fill", name)).drop("_slice")

@@ -40,12 +40,16 @@ def cache_lines(host_probes: DataFrame) -> DataFrame:
     """One status line per (host, volume, observed_at).
 
     Exact repeats count once; if distinct lines share the key, the greatest
-    line in byte order is used.
+    line in byte order is used.  The line is also split into ``tok`` here, as
+    an output of the aggregate: a later filter on parse validity is pushed down
+    to this point and then reads array elements instead of splitting the line
+    again for every counter it checks.
     """
+    line = F.max("output")
     return (
         host_probes.where(F.col("probe") == PROBE_CACHE_STATUS)
         .groupBy("host", F.col("subject").alias("volume"), "observed_at")
-        .agg(F.max("output").alias("line"))
+        .agg(line.alias("line"), ws_tokens(line).alias("tok"))
     )
 
 
@@ -59,7 +63,7 @@ def parse_cache_status(lines: DataFrame) -> DataFrame:
     The line is split once into ``tok`` (kept as a column for the argument
     parsers); every counter then reads from that array.
     """
-    toks = lines.select(*KEYS, "line", ws_tokens("line").alias("tok"))
+    toks = lines if "tok" in lines.columns else lines.select(*KEYS, "line", ws_tokens("line").alias("tok"))
     tok = F.col("tok")
     values = {name: _whole(F.get(tok, pos)) for name, pos in _PLAIN.items()}
     for prefix, pos in (("metadata", 4), ("cache", 6)):
