@@ -73,7 +73,8 @@ def test_notification_delay_quantiles_ranks(spark, base):
 
 
 def test_cache_policy_summary_regroups_latest_rows(spark, base):
-    latest = CA.latest_cache_health(cache_jobs._health(spark, base)).collect()
+    lines = CA.cache_lines(read_table(spark, base, "host_probes"))
+    latest = CA.latest_cache_health(CA.cache_health(CA.parse_cache_status(lines))).collect()
     want = defaultdict(lambda: [0, []])
     for r in latest:
         slot = want[(r["policy"], r["features"] or "")]
