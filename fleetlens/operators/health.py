@@ -79,8 +79,9 @@ def failed_installs_by_update(computers: DataFrame, current: DataFrame, updates:
     """Per update title (case-insensitive), the names of computers where it failed.
 
     Repeats are kept.  Names are first counted per (title, name) with a
-    map-side combine, so each title's final list is built from distinct
-    names and their counts rather than from raw rows.
+    map-side combine, then joined in range slices of (title, name), so a
+    title that failed on a large share of the fleet is sorted and joined
+    across many tasks; its last step concatenates one piece per slice.
     """
     titles = broadcast_if_small(updates.select("update_id", "title"))
     failed = (
@@ -91,13 +92,23 @@ def failed_installs_by_update(computers: DataFrame, current: DataFrame, updates:
     per_name = failed.groupBy(name_key("title").alias("_k"), "name").agg(
         F.min("title").alias("title"), F.count(F.lit(1)).alias("n")
     )
-    return per_name.groupBy("_k").agg(
+    # Range slices of (title, name) hold consecutive names of one title, so
+    # each slice joins its own sorted names and the title's final step only
+    # joins one piece per slice, in slice order.
+    sliced = per_name.repartitionByRange("_k", "name").withColumn("_slice", F.spark_partition_id())
+    piece = F.array_join(
+        F.flatten(F.transform(
+            F.array_sort(F.collect_list(F.struct("name", "n"))),
+            lambda e: F.array_repeat(e["name"], e["n"].cast("int")),
+        )),
+        ", ",
+    )
+    pieces = sliced.groupBy("_k", "_slice").agg(F.min("title").alias("title"), piece.alias("piece"))
+    return pieces.groupBy("_k").agg(
         F.min("title").alias("update_title"),
         F.array_join(
-            F.flatten(F.transform(
-                F.array_sort(F.collect_list(F.struct("name", "n"))),
-                lambda e: F.array_repeat(e["name"], e["n"].cast("int")),
-            )),
+            F.transform(F.array_sort(F.collect_list(F.struct("_slice", "piece"))),
+                        lambda e: F.when(e["piece"] != "", e["piece"])),
             ", ",
         ).alias("computer_names"),
     ).select("update_title", "computer_names")

@@ -36,3 +36,25 @@ def test_previous_within_matches_lag_with_a_hot_group(uncoalesced):
     assert got.count() == df.count()
     slices = df.repartitionByRange("host", "volume", "t").where("host = 'h'").select(F.spark_partition_id()).distinct().count()
     assert slices > 1
+
+
+def test_failed_names_of_a_hot_title_are_joined_across_slices(uncoalesced):
+    from datetime import datetime
+
+    from fleetlens.operators.health import failed_installs_by_update
+
+    spark = uncoalesced
+    n = 2000
+    # made up for the test: computer names, some repeated, one missing
+    computers = [(f"c{i}", f"host{i % 1500:04d}") for i in range(n)] + [("cnull", None)]
+    updates = [("u1", "Hot Fix"), ("u2", "hot fix"), ("u3", "Other")]
+    t = datetime(2024, 1, 1)
+    current = [(f"c{i}", "u1", 5, t) for i in range(n)] + [("c7", "u2", 5, t), ("cnull", "u1", 5, t),
+                                                            ("c1", "u3", 5, t), ("c2", "u3", 2, t)]
+    co = spark.createDataFrame(computers, "computer_id string, name string")
+    up = spark.createDataFrame(updates, "update_id string, title string")
+    cur = spark.createDataFrame(current, "computer_id string, update_id string, state int, changed_at timestamp")
+    got = {r["update_title"]: r["computer_names"] for r in failed_installs_by_update(co, cur, up).collect()}
+    names = {cid: name for cid, name in computers}
+    hot = sorted([names[f"c{i}"] for i in range(n)] + [names["c7"]])
+    assert got == {"Hot Fix": ", ".join(hot), "Other": names["c1"]}
