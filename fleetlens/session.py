@@ -38,10 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; jobs that write output need a "
             "shared folder visible to every executor"
         )
-    local = tempfile.mkdtemp(prefix="fleetlens-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set(_LOCAL_DIR_CONF, local)
-    return local
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
