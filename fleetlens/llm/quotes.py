@@ -1,7 +1,7 @@
 """Rebuild conversations from messages that quote each other.
 
 A message quotes with ``>`` at the start of a line, once for each level.  Lines
-of one level in a row are a passage.  Passages are hashed without regard to
+of one level in a row are a passage, up to a blank one.  Passages are hashed without regard to
 white space and case, and joined to the message of the same conversation that
 first wrote them.  The outermost quote says what a message replies to.
 """
@@ -26,7 +26,7 @@ def _passage_key(text: Column) -> Column:
 def quoted_passages(messages: DataFrame, text_col: str = "text") -> DataFrame:
     """``messages`` with ``passages``: an array of (level, text), level 0 being the message's own words.
 
-    A blank line belongs to the passage before it and isn't kept at its ends.
+    A passage ends where the level changes or a line is blank.
     """
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\r?\n")
 
@@ -41,11 +41,11 @@ def quoted_passages(messages: DataFrame, text_col: str = "text") -> DataFrame:
         same = (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["level"] == line["level"])
         return F.when(same, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(line)))
 
-    def trimmed(x: Column) -> Column:
-        return F.struct(x["level"].alias("level"), F.regexp_replace(x["text"], r"^\s+|\s+$", "").alias("text"))
+    def paragraphs(x: Column) -> Column:
+        return F.transform(F.split(x["text"], r"\n\s*\n"), lambda t: F.struct(x["level"].alias("level"), F.regexp_replace(t, r"^\s+|\s+$", "").alias("text")))
 
     empty = F.array().cast("array<struct<level:int,text:string>>")
-    found = F.transform(F.aggregate(F.transform(lines, parsed), empty, extend), trimmed)
+    found = F.flatten(F.transform(F.aggregate(F.transform(lines, parsed), empty, extend), paragraphs))
     return messages.withColumn("passages", F.filter(found, lambda x: x["text"] != ""))
 
 
