@@ -14,6 +14,8 @@ the match at every position, and so the strings that occur earlier.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from fleetlens.llm.storage import saved
 
 LENGTH = 100  # bytes
 _BATCH = 1 << 17  # bytes hashed together; the arrays then fit the processor's cache
-_INDEX = 1 << 21  # bytes in one index
+_INDEX = 1 << 15  # bytes in one index, or one anchor's stretches; small ones sort fastest
 _MIX = np.random.default_rng(20).integers(0, 2**63, 32, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES = np.random.default_rng(21).integers(0, 2**64, 256, dtype=np.uint64)
 
@@ -133,7 +135,7 @@ def _suffix_order(symbols: np.ndarray, left: np.ndarray) -> np.ndarray:
         rank[n:] = 0
         rank[order] = np.cumsum(new)
         key = rank[:n] * (n + 1) + rank[step : step + n]
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.concatenate([[True], np.diff(key[order]) != 0])
         step *= 2
     return order
@@ -197,13 +199,14 @@ def _earlier(length: int, anchors: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             [pa.array(ids[owner], pa.int64()), pa.array(first + shift[owner]), pa.array(last + shift[owner] + length)], ["doc_id", "start", "end"])
 
     rows, size = [], 0
-    for batch in anchors:
-        for row in batch.to_pylist():
-            if size >= _INDEX and row["anchor"] != rows[-1]["anchor"]:
-                yield ranges(rows)
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row["data"])
+    for _, group in groupby((row for batch in anchors for row in batch.to_pylist()), key=itemgetter("anchor")):
+        group = list(group)
+        if len(group) > 1:  # strings of one stretch all differ, as each has its anchor at another place
+            rows += group
+            size += sum(len(row["data"]) for row in group)
+        if size >= _INDEX:
+            yield ranges(rows)
+            rows, size = [], 0
     if rows:
         yield ranges(rows)
 
