@@ -19,8 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     matter.  ``component`` is the smallest id reachable.  Alternating star
     steps hang every id on the smallest neighbour seen so far, first for larger
     neighbours, then for smaller ones, until nothing changes.  A step never
-    gathers a neighbourhood in one place: minima are pre-aggregated and joined
-    back, so an id with very many links is split like any skewed join key.
+    gathers a neighbourhood in one place: minima are pre-aggregated, written and
+    joined back, so an id with very many links is split like any skewed join key.
     """
     a, b = (F.col(c) for c in edges.columns[:2])
     stars = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct()
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while before[0]:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(saved(low, "lowest"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (
             large.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))

@@ -109,7 +109,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     hashes = saved(line_hashes(docs, id_col, text_col, least_chars).distinct(), "line-hashes")
     for k in range(batches):
         runs.add(hashes.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
-    repeated = runs.lines().where(F.col("n_docs") >= least_docs)
+    repeated = saved(runs.lines().where(F.col("n_docs") >= least_docs), "repeated-lines")
     dropped = (
         hashes.join(repeated, "key").where("doc_id < last_doc")
         .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_drop"))
