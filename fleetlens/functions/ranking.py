@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.joins import broadcast_if_small
+from fleetlens.session import shared_dir
+
 
 
 def _fixed(df: DataFrame) -> DataFrame:
-    """Write ``df`` once with a reliable checkpoint when the session has a checkpoint folder.
+    """Write ``df`` once with a reliable checkpoint.
 
     Slice and sequence ids come from the physical partitioning, and the helpers
     below read them from several branches.  A checkpoint computes them once,
@@ -24,9 +25,8 @@ def _fixed(df: DataFrame) -> DataFrame:
     time; it also cuts the lineage, so a lost executor reloads the written
     slices instead of recomputing them.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    shared_dir(df.sparkSession)  # sets a folder in a local session that has none
+    return df.checkpoint(eager=True)
 
 
 def ranked_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank") -> DataFrame:
@@ -42,7 +42,7 @@ def ranked_within(df: DataFrame, group_cols: list[str], order: list[Column], nam
     blocks = tagged.groupBy("_slice", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    blocks = broadcast_if_small(blocks.select("_slice", *group_cols, "_offset", "_first"))
+    blocks = blocks.select("_slice", *group_cols, "_offset", "_first")
     return (
         tagged.join(blocks, ["_slice", *group_cols])
         .withColumn(name, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int"))

@@ -10,7 +10,7 @@ from fleetlens.functions.time import AS_OF, instant, utc_date
 from fleetlens.schemas import PROBE_CERT_TEXT
 
 # "Not After : Feb  8 12:00:00 2024 GMT": month, day (maybe space-padded), time, year, zone.
-NOT_AFTER = r"Not After\s*:\s*([A-Z][a-z]{2}\s+\d{1,2}\s+\d{2}:\d{2}:\d{2}\s+\d{4}\s+GMT)"
+NOT_AFTER = r"Not After[ \t]*:[ \t]*([A-Z][a-z]{2}[ \t]+\d{1,2}[ \t]+\d{2}:\d{2}:\d{2}[ \t]+\d{4}[ \t]+GMT)"
 
 
 def normalise_domain(c) -> "F.Column":
@@ -30,9 +30,9 @@ def parse_cert_expiry(host_probes: DataFrame) -> DataFrame:
     when = F.try_to_timestamp(text, F.lit("MMM d HH:mm:ss yyyy z"))
     return (
         cert_dumps(host_probes)
-        .select(normalise_domain("subject").alias("domain"), "host", "observed_at", "output")
+        .select("subject", "host", "observed_at", "output")
         .distinct()
-        .select("domain", "host", "observed_at", when.alias("not_after"))
+        .select(normalise_domain("subject").alias("domain"), "host", "observed_at", when.alias("not_after"))
         .where(F.col("not_after").isNotNull())
     )
 

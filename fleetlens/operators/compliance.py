@@ -20,7 +20,6 @@ from typing import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.joins import broadcast_if_small
 from fleetlens.functions.text import name_key
 from fleetlens.functions.time import AS_OF, calendar_days_between, instant, utc_date
 from fleetlens.operators.groups import group_ancestors, resolve_group
@@ -52,21 +51,22 @@ def approved_security_updates(updates: DataFrame, approvals: DataFrame, ancestor
     update_id, however many approvals qualify.
     """
     ok = qualifying_approvals(approvals, as_of, days).join(
-        broadcast_if_small(ancestors.select("group_id")), "group_id", "left_semi"
+        ancestors.select("group_id"), "group_id", "left_semi"
     )
     return security_updates(updates, severities).select("update_id").join(ok.select("update_id"), "update_id", "left_semi")
 
 
-def outstanding_installs(current: DataFrame, memberships: DataFrame, computers: DataFrame,
+def outstanding_installs(install_states: DataFrame, memberships: DataFrame, computers: DataFrame,
                          approved: DataFrame, group_id: str) -> DataFrame:
     """Outstanding (computer, update) pairs of approved updates among the group's listed members.
 
+    The state history is cut to the approved updates before it is reduced.
     Columns: computer_id, computer_name, update_id, state.
     """
     members = memberships.where(F.col("group_id") == F.lit(group_id)).select("computer_id")
+    history = install_states.join(approved.select("update_id"), "update_id", "left_semi")
     return (
-        current.where(is_outstanding())
-        .join(broadcast_if_small(approved.select("update_id")), "update_id", "left_semi")
+        current_install_states(history).where(is_outstanding())
         .join(members, "computer_id", "left_semi")
         .join(computers.select("computer_id", F.col("name").alias("computer_name")), "computer_id")
         .select("computer_id", "computer_name", "update_id", "state")
@@ -110,8 +110,7 @@ def compliance_for_group(target_groups: DataFrame, updates: DataFrame, approvals
     gid = resolve_group(target_groups, group)
     ancestors = group_ancestors(target_groups, group)
     approved = approved_security_updates(updates, approvals, ancestors, as_of, days, severities)
-    current = current_install_states(install_states)
-    return outstanding_installs(current, memberships, computers, approved, gid)
+    return outstanding_installs(install_states, memberships, computers, approved, gid)
 
 
 def compliance_all_groups(target_groups: DataFrame, updates: DataFrame, approvals: DataFrame,
@@ -121,7 +120,7 @@ def compliance_all_groups(target_groups: DataFrame, updates: DataFrame, approval
 
     Each group uses its own ancestors' approvals and its listed members.  The
     (group, approved update) set is at most groups times updates, both
-    catalogue-sized, so it is broadcast after a size check; outstanding pairs
+    catalogue-sized; the history is cut to updates approved for any group; outstanding pairs
     are joined to memberships by computer and then counted per group in one
     aggregate.  Its two distinct counts are planned as one shuffle keyed by
     (group, computer or update), each combined map-side first, so the input
@@ -136,13 +135,14 @@ def compliance_all_groups(target_groups: DataFrame, updates: DataFrame, approval
         .select("group_id", "update_id")
         .distinct()
     )
-    current = current_install_states(install_states)
+    approved = group_approved.select("update_id").distinct()
+    current = current_install_states(install_states.join(approved, "update_id", "left_semi"))
     pairs = (
         current.where(is_outstanding())
         .join(computers.select("computer_id"), "computer_id", "left_semi")
         .select("computer_id", "update_id")
         .join(memberships.select("computer_id", "group_id"), "computer_id")
-        .join(broadcast_if_small(group_approved), ["group_id", "update_id"], "left_semi")
+        .join(group_approved, ["group_id", "update_id"], "left_semi")
     )
     by_group = pairs.groupBy("group_id").agg(
         F.count_distinct("computer_id").alias("computers"),
@@ -170,7 +170,7 @@ def outstanding_age_by_computer(target_groups: DataFrame, updates: DataFrame, ap
     """
     ancestors = group_ancestors(target_groups, group)
     ok = qualifying_approvals(approvals, as_of, days).join(
-        broadcast_if_small(ancestors.select("group_id")), "group_id", "left_semi"
+        ancestors.select("group_id"), "group_id", "left_semi"
     )
     first_ok = (
         ok.join(security_updates(updates).select("update_id"), "update_id", "left_semi")
@@ -178,10 +178,9 @@ def outstanding_age_by_computer(target_groups: DataFrame, updates: DataFrame, ap
         .agg(F.min("created_at").alias("approved_at"))
     )
     gid = resolve_group(target_groups, group)
-    current = current_install_states(install_states)
-    outstanding = outstanding_installs(current, memberships, computers, first_ok.select("update_id"), gid)
+    outstanding = outstanding_installs(install_states, memberships, computers, first_ok.select("update_id"), gid)
     return (
-        outstanding.join(broadcast_if_small(first_ok), "update_id")
+        outstanding.join(first_ok, "update_id")
         .groupBy("computer_id")
         .agg(
             F.min("computer_name").alias("computer_name"),

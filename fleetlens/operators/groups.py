@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.joins import broadcast_if_small
 from fleetlens.functions.text import joined_sorted, name_key
 from fleetlens.operators.tree import ancestor_paths
 from fleetlens.schemas import ROOT_GROUP, UNASSIGNED_GROUP
@@ -55,7 +54,7 @@ def effective_group_members(target_groups: DataFrame, memberships: DataFrame, co
     membership side is never shipped whole.
     """
     desc = descendants if descendants is not None else group_descendants(target_groups)
-    desc = broadcast_if_small(desc.select("group_id", F.col("descendant_id").alias("member_group"), "depth"))
+    desc = desc.select("group_id", F.col("descendant_id").alias("member_group"), "depth")
     held = memberships.select("computer_id", F.col("group_id").alias("member_group")).join(
         computers.select("computer_id"), "computer_id", "left_semi"
     )
@@ -72,7 +71,7 @@ def computer_group_lists(memberships: DataFrame, target_groups: DataFrame) -> Da
     Repeated names (different groups of one name) are kept; memberships to
     unknown groups are ignored.  Columns: computer_id, target_groups.
     """
-    names = broadcast_if_small(target_groups.select("group_id", "name"))
+    names = target_groups.select("group_id", "name")
     return (
         memberships.join(names, "group_id")
         .groupBy("computer_id")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.joins import broadcast_if_small
 from fleetlens.functions.text import joined_sorted, name_key
 from fleetlens.functions.time import AS_OF, days_before
 from fleetlens.operators.groups import unassigned_group_ids
@@ -37,19 +36,18 @@ def stale_computers(computers: DataFrame, group_lists: DataFrame, as_of=AS_OF, d
 
 
 def pending_reboot_computers(computers: DataFrame, current: DataFrame, group_lists: DataFrame) -> DataFrame:
-    """Computers with an update installed but awaiting a restart, sorted by name."""
+    """Computers with an update installed but awaiting a restart."""
     waiting = current.where(F.col("state") == STATE_PENDING_REBOOT).select("computer_id")
     return (
         computers.join(waiting, "computer_id", "left_semi")
         .join(group_lists, "computer_id", "left")
         .select(F.col("name").alias("computer_name"), "computer_id", "ip_address", "target_groups")
-        .orderBy("computer_name", "computer_id")
     )
 
 
 def unassigned_computers(computers: DataFrame, memberships: DataFrame, target_groups: DataFrame) -> DataFrame:
     """Computers listed in a group named Unassigned Computers (any case)."""
-    ids = broadcast_if_small(unassigned_group_ids(target_groups))
+    ids = unassigned_group_ids(target_groups)
     listed = memberships.join(ids, "group_id", "left_semi").select("computer_id")
     return computers.join(listed, "computer_id", "left_semi").select(
         F.col("name").alias("computer_name"), F.col("os_description").alias("operating_system"),
@@ -59,8 +57,8 @@ def unassigned_computers(computers: DataFrame, memberships: DataFrame, target_gr
 
 def failed_installs_by_computer(computers: DataFrame, current: DataFrame, updates: DataFrame,
                                 group_lists: DataFrame) -> DataFrame:
-    """Per computer, the titles of its failed updates (sorted, joined), sorted by computer name."""
-    titles = broadcast_if_small(updates.select("update_id", "title"))
+    """Per computer, the titles of its failed updates (sorted, joined)."""
+    titles = updates.select("update_id", "title")
     failed = (
         current.where(F.col("state") == STATE_FAILED)
         .join(titles, "update_id")
@@ -71,7 +69,6 @@ def failed_installs_by_computer(computers: DataFrame, current: DataFrame, update
         computers.join(failed, "computer_id")
         .join(group_lists, "computer_id", "left")
         .select(F.col("name").alias("computer_name"), "computer_id", "ip_address", "target_groups", "updates")
-        .orderBy("computer_name", "computer_id")
     )
 
 
@@ -83,7 +80,7 @@ def failed_installs_by_update(computers: DataFrame, current: DataFrame, updates:
     title that failed on a large share of the fleet is sorted and joined
     across many tasks; its last step concatenates one piece per slice.
     """
-    titles = broadcast_if_small(updates.select("update_id", "title"))
+    titles = updates.select("update_id", "title")
     failed = (
         current.where(F.col("state") == STATE_FAILED)
         .join(titles, "update_id")
@@ -120,7 +117,7 @@ def group_problem_counts(current: DataFrame, memberships: DataFrame, target_grou
     Each computer counts once per name.  Only names with a nonzero count.
     """
     flags = computer_flags(current).where(F.col("has_failure") | F.col("awaits_reboot"))
-    names = broadcast_if_small(target_groups.select("group_id", "name"))
+    names = target_groups.select("group_id", "name")
     per = (
         memberships.join(names, "group_id")
         .join(flags, "computer_id")

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import int_div
 from fleetlens.functions.time import utc_date
 from fleetlens.schemas import (
     OUTSTANDING_STATES,
@@ -44,26 +45,30 @@ def distinct_changes(install_states: DataFrame) -> DataFrame:
     return valid_install_rows(install_states).select(*PAIR, "state", "changed_at").distinct()
 
 
+def packed_changes(install_states: DataFrame) -> DataFrame:
+    """Valid rows as (computer_id, update_id, cur); the greatest ``cur`` of a pair is its latest change.
+
+    Time and state share one long.  That keeps aggregation buffers fixed in
+    width, so Spark combines them before the shuffle; of equal times the larger state wins.
+    """
+    packed = F.unix_micros("changed_at") * STATE_SLOTS + F.col("state").cast("long")
+    return valid_install_rows(install_states).select(*PAIR, packed.alias("cur"))
+
+
+def unpacked_states(packed: DataFrame) -> DataFrame:
+    """``(computer_id, update_id, state, changed_at)`` from :func:`packed_changes` rows."""
+    state = F.pmod("cur", F.lit(STATE_SLOTS))
+    return packed.select(*PAIR, state.cast("int").alias("state"),
+                         F.timestamp_micros(int_div(F.col("cur") - state, F.lit(STATE_SLOTS))).alias("changed_at"))
+
+
 def current_install_states(install_states: DataFrame) -> DataFrame:
     """The latest valid state of each (computer, update) pair.
 
     Columns: computer_id, update_id, state, changed_at.  Exact repeats and
     arrival order do not matter: the latest row is chosen by ``changed_at``.
     """
-    # (changed_at, state) packed into one long keeps the buffer fixed-width, so
-    # Spark can use a hash aggregate with map-side combining; the larger state
-    # wins a tie, which keeps the result deterministic.
-    packed = F.unix_micros("changed_at") * STATE_SLOTS + F.col("state").cast("long")
-    return (
-        valid_install_rows(install_states)
-        .groupBy(*PAIR)
-        .agg(F.max(packed).alias("cur"))
-        .select(
-            *PAIR,
-            F.pmod(F.col("cur"), F.lit(STATE_SLOTS)).cast("int").alias("state"),
-            F.timestamp_micros(F.floor(F.col("cur") / STATE_SLOTS)).alias("changed_at"),
-        )
-    )
+    return unpacked_states(packed_changes(install_states).groupBy(*PAIR).agg(F.max("cur").alias("cur")))
 
 
 def is_outstanding(state_col="state"):

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.joins import broadcast_if_small
 from fleetlens.functions.ranking import ranked_within
 from fleetlens.functions.text import int_div, ws_tokens
 from fleetlens.functions.time import AS_OF, instant, parse_utc_stamp, utc_date, utc_floor
@@ -30,7 +29,7 @@ PG_LINE = r"^\d+\.[a-z0-9]+\s"
 # One "count state" pair of a status text: a count, white space, then states
 # of lower-case letters and underscores joined by "+", ending at a comma,
 # semicolon or line end.
-STATE_PAIR = r"(?<!\S)(\d+)\s+([a-z_]+(?:\+[a-z_]+)*)(?=[,;\r\n]|$)"
+STATE_PAIR = r"(?<![^\s,;])(\d+)\s+([a-z_]+(?:\+[a-z_]+)*)(?=[,;\r\n]|$)"
 
 
 def parse_pg_dump(cluster_outputs: DataFrame, id_field: int = 1, state_field: int = 12,
@@ -42,7 +41,7 @@ def parse_pg_dump(cluster_outputs: DataFrame, id_field: int = 1, state_field: in
     """
     dumps = cluster_outputs.where(F.col("command") == CMD_PG_DUMP)
     latest = dumps.groupBy("cluster_id").agg(F.max("captured_at").alias("captured_at"))
-    lines = dumps.join(broadcast_if_small(latest), ["cluster_id", "captured_at"], "left_semi").where(
+    lines = dumps.join(latest, ["cluster_id", "captured_at"], "left_semi").where(
         F.col("body").rlike(PG_LINE)
     )
     tok = ws_tokens("body")
@@ -160,7 +159,7 @@ def scrub_plan(pgs: DataFrame, clean_counts: DataFrame, ratio: int = 7, limit: i
     )
     ranked = ranked_within(eligible, ["cluster_id"], [F.col("last_deep_scrub").asc_nulls_first(), F.col("pg_id").asc()])
     return (
-        ranked.join(broadcast_if_small(quotas), "cluster_id", "left")
+        ranked.join(quotas, "cluster_id", "left")
         .select(
             "cluster_id", "pg_id", "last_deep_scrub", "rank",
             F.coalesce("clean_count", F.lit(0)).cast("long").alias("clean_count"),
@@ -198,14 +197,14 @@ def poll_verdict(state: Column, stamp: Column, old_stamp: Column) -> Column:
     )
 
 
-def scrub_confirmations(scrub_requests: DataFrame, observations: DataFrame, timeout_s: int = 151) -> DataFrame:
-    """Whether each scrub request started, completed or timed out.
+def deciding_polls(scrub_requests: DataFrame, observations: DataFrame, timeout_s: int = 151) -> DataFrame:
+    """Per scrub request, the poll that decides it: ``hit`` with its time and verdict, or null.
 
     The first poll of the PG from ``requested_at`` to ``requested_at +
     timeout_s`` (both inclusive) that shows deep scrubbing or a changed stamp
     decides.  The join is an equi-join on (cluster, PG) with the time range
     as a residual condition, so it never pairs unrelated PGs.
-    Columns: cluster_id, pg_id, requested_at, outcome.
+    Columns: cluster_id, pg_id, requested_at, hit.
     """
     req = scrub_requests.dropDuplicates(["cluster_id", "pg_id", "requested_at"])
     obs = observations.select(
@@ -224,13 +223,22 @@ def scrub_confirmations(scrub_requests: DataFrame, observations: DataFrame, time
             F.struct(F.col("observed_at"), poll_verdict(F.col("obs_state"), F.col("obs_stamp"), req.old_stamp).alias("v")),
         ).alias("hit"),
     )
-    first = joined.groupBy("cluster_id", "pg_id", "requested_at").agg(F.min("hit").alias("hit"))
-    return first.select(
+    return joined.groupBy("cluster_id", "pg_id", "requested_at").agg(F.min("hit").alias("hit"))
+
+
+def request_outcomes(decided: DataFrame) -> DataFrame:
+    """The outcome of each request from its deciding poll.  Columns: cluster_id, pg_id, requested_at, outcome."""
+    return decided.select(
         "cluster_id", "pg_id", "requested_at",
         F.when(F.col("hit.v") == 0, F.lit(STARTED)).when(F.col("hit.v") == 1, F.lit(COMPLETED)).otherwise(F.lit(TIMED_OUT)).alias("outcome"),
     )
 
 
+def scrub_confirmations(scrub_requests: DataFrame, observations: DataFrame, timeout_s: int = 151) -> DataFrame:
+    """Whether each scrub request started, completed or timed out."""
+    return request_outcomes(deciding_polls(scrub_requests, observations, timeout_s))
+
+
 def scrub_outcome_summary(confirmations: DataFrame) -> DataFrame:
     """Per cluster and UTC request day: requests started, completed and timed out."""
     o = F.col("outcome")

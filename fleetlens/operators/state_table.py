@@ -1,18 +1,8 @@
 """A current-state table fed by batches of installation state changes.
 
-Changes arrive in batches, one per ``changed_at`` day, in any order, and a
-batch may be delivered twice.  Each delivery is reduced to one row per
-(computer, update, day) and written as that day's partition with dynamic
-partition overwrite, so delivering a day again rewrites it with the same
-content.  The current table is the latest change per pair over all days,
-which does not depend on delivery order: an older change can never replace a
-newer one.  Invalid rows (states outside 0 to 6) are kept out and written to
-a quarantine partition of the same day instead.
-
-Merging touches only the delivered days; reading reduces all days by pair.
-Writes are clustered by day with a ``rebalance`` hint: each day lands in few
-files, and adaptive execution splits a day too large for one task into
-several files of the advisory size instead of writing it from one task.
+Batches may hold any rows, arrive in any order and be delivered twice.  Each
+one is reduced to its latest change per (computer, update); the current table is
+the latest of those.  Invalid and orphaned rows go to a quarantine table.
 """
 
 from __future__ import annotations
@@ -20,48 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.time import utc_date
-from fleetlens.operators.installs import PAIR, STATE_SLOTS
+from fleetlens.operators.installs import install_state_validation, packed_changes, unpacked_states
+from fleetlens.operators.merged_table import MergedTable
+
+CURRENT = "computer_id string, update_id string, cur bigint"
+QUARANTINE = "computer_id string, update_id string, state int, changed_at timestamp, reason string, copies bigint"
 
 
 class CurrentStateTable:
     def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    @property
-    def changes_path(self) -> str:
-        return f"{self.path}/changes"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.path}/quarantine"
+        path = path.rstrip("/")
+        self.current = MergedTable(f"{path}/current", CURRENT, {"cur": F.max})
+        # a row delivered again is the same row, not another copy
+        self.quarantine = MergedTable(f"{path}/quarantine", QUARANTINE, {"copies": F.max})
 
     def merge(self, batch: DataFrame, computers: DataFrame | None = None, updates: DataFrame | None = None) -> None:
-        """Merge one or more day batches of raw ``install_states`` rows."""
-        from fleetlens.operators.installs import install_state_validation
-
-        day = utc_date("changed_at").cast("string")
+        """Merge a batch of raw ``install_states`` rows."""
         if computers is not None and updates is not None:
-            bad = install_state_validation(batch, computers, updates).withColumn("day", day)
-            (bad.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day").parquet(self.quarantine_path))
-        packed = F.unix_micros("changed_at") * STATE_SLOTS + F.col("state").cast("long")
-        reduced = (
-            batch.where(F.col("state").between(0, 6))
-            .groupBy(*PAIR, day.alias("day"))
-            .agg(F.max(packed).alias("cur"))
-        )
-        (reduced.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(self.changes_path))
+            self.quarantine.add(install_state_validation(batch, computers, updates))
+        self.current.add(packed_changes(batch))
+
+    def compact(self, spark: SparkSession) -> None:
+        self.current.compact(spark)
+        self.quarantine.compact(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current state per pair: computer_id, update_id, state, changed_at."""
-        changes = spark.read.parquet(self.changes_path)
-        return (
-            changes.groupBy(*PAIR).agg(F.max("cur").alias("cur"))
-            .select(
-                *PAIR,
-                F.pmod(F.col("cur"), F.lit(STATE_SLOTS)).cast("int").alias("state"),
-                F.timestamp_micros(F.floor(F.col("cur") / STATE_SLOTS)).alias("changed_at"),
-            )
-        )
+        return unpacked_states(self.current.read(spark))

@@ -1,20 +1,20 @@
 """Walking parent links: ancestors and descendants in an adjacency list.
 
 Target groups and patch servers both form trees given as ``(id, parent_id)``
-rows.  The walk is a loop of joins, one per level, run level by level until
-no path grows.  Each level is checked for cycles: in a cycle every member
-reaches itself, which raises instead of looping forever.  Every few levels the
-frontier is written with a reliable ``checkpoint()`` (when the session has a
-checkpoint folder), so a deep tree never builds a plan of unbounded depth and a
-lost executor recomputes at most a few joins.
+rows.  The walk is a loop of joins, one per level, until no path grows.  Each
+path remembers a node that it passed, a later one whenever its length reaches a
+power of two.  Meeting that node again means that the links form a cycle, which
+raises; this finds cycles above the start as well.  Every few levels the frontier
+is written with a reliable ``checkpoint()``, so a deep tree never builds a plan of
+unbounded depth.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import shared_dir
 
 # Levels between reliable checkpoints of the frontier.
 CHECKPOINT_EVERY = 4
@@ -24,47 +24,37 @@ class CycleError(ValueError):
     """Parent links form a cycle."""
 
 
-def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str,
-                   starts: DataFrame | None = None, max_levels: int = 10_000) -> DataFrame:
+def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, starts: DataFrame | None = None) -> DataFrame:
     """All ``(start, node, depth)`` with ``node`` reached from ``start`` by ``depth`` parent steps.
 
     ``depth`` 0 is the start itself.  A parent that names no existing node ends
     the chain.  ``starts`` (a one-column frame of ids) limits the walk; by
     default every node is a start.
     """
-    can_checkpoint = bool(nodes.sparkSession.sparkContext.getCheckpointDir())
     ids = nodes.select(F.col(id_col).alias("node")).distinct()
     edges = (
         nodes.select(F.col(id_col).alias("node"), F.col(parent_col).alias("parent"))
         .where(F.col("parent").isNotNull())
         .join(ids.withColumnRenamed("node", "parent"), "parent", "left_semi")
     )
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    if starts is None:
-        frontier = ids.select(F.col("node").alias("start"), "node")
-    else:
-        frontier = starts.select(F.col(starts.columns[0]).alias("start"), F.col(starts.columns[0]).alias("node"))
-    frontier = frontier.withColumn("depth", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
-    levels = [frontier]
-    for depth in range(1, max_levels + 1):
-        nxt = (
-            frontier.join(edges, "node")
-            .select("start", F.col("parent").alias("node"), F.lit(depth).alias("depth"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        stats = nxt.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("start") == F.col("node")).alias("loops")).first()
-        if stats["loops"]:
+    first = ids["node"] if starts is None else F.col(starts.columns[0])
+    frontier = (ids if starts is None else starts).select(first.alias("start"), first.alias("node"), first.alias("passed"))
+    levels, depth = [], 0
+    while True:
+        levels.append(frontier.select("start", "node", F.lit(depth).alias("depth")))
+        depth += 1
+        frontier = frontier.join(edges, "node").select("start", F.col("parent").alias("node"), "passed")
+        if depth % CHECKPOINT_EVERY == 0:
+            shared_dir(nodes.sparkSession)  # sets a folder in a local session that has none
+            frontier = frontier.checkpoint(eager=True)
+        paths, cycles = frontier.agg(F.count(F.lit(1)), F.count_if(F.col("node") == F.col("passed"))).first()
+        if cycles:
             raise CycleError(f"parent links of {id_col} form a cycle")
-        if stats["n"] == 0:
-            nxt.unpersist()
+        if not paths:
             break
-        if can_checkpoint and depth % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint(eager=True)
-        levels.append(nxt)
-        frontier = nxt
-    else:
-        raise CycleError(f"parent links of {id_col} are deeper than {max_levels} levels")
+        if depth & (depth - 1) == 0:
+            frontier = frontier.withColumn("passed", F.col("node"))
     out = levels[0]
-    for lvl in levels[1:]:
-        out = out.unionByName(lvl)
+    for level in levels[1:]:
+        out = out.unionByName(level)
     return out

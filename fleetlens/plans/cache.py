@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.time import AS_OF
 from fleetlens.operators import cache as CA
-from fleetlens.plans.output import read_dated, report_date, write_dated
-from fleetlens.session import job_dir
+from fleetlens.plans.output import report_date, write_dated
+from fleetlens.session import input_key, job_dir
 from fleetlens.sources import read_table
 
 
@@ -56,11 +56,9 @@ def cache_statistics_run(spark: SparkSession, base_dir: str, as_of=AS_OF, output
     Unparsable lines stay as rows with ``parse_ok = false``.  A rerun for the
     same date replaces the report.  Returns the report as written.
     """
-    out = output_dir or job_dir(spark, "cache_statistics_run")
+    out = output_dir or job_dir(spark, "cache_statistics_run", input_key(base_dir))
     parsed = _parsed(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    day = report_date(as_of)
     try:
-        write_dated(CA.cache_health(parsed).select(*RUN_COLUMNS), out, day)
+        return write_dated(CA.cache_health(parsed).select(*RUN_COLUMNS), out, report_date(as_of))
     finally:
         parsed.unpersist()
-    return read_dated(spark, out, day, RUN_COLUMNS)

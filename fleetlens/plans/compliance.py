@@ -10,9 +10,9 @@ from fleetlens.functions.time import AS_OF
 from fleetlens.operators import compliance as C
 from fleetlens.operators import groups as G
 from fleetlens.operators.installs import current_install_states
-from fleetlens.plans.output import read_dated, report_date, write_dated
+from fleetlens.plans.output import report_date, write_dated
 from fleetlens.schemas import ROOT_GROUP
-from fleetlens.session import job_dir
+from fleetlens.session import input_key, job_dir
 from fleetlens.sources import read_table
 
 CORE = ("target_groups", "updates", "approvals", "computers", "memberships", "install_states")
@@ -62,10 +62,6 @@ def outstanding_age_by_computer(spark: SparkSession, base_dir: str, group: str =
     return C.outstanding_age_by_computer(*_core(spark, base_dir), group=group, as_of=as_of, days=days)
 
 
-BY_COMPUTER = ["computer_name", "missing_updates"]
-BY_UPDATE = ["update_title", "update_id", "num_computers"]
-
-
 def compliance_report(spark: SparkSession, base_dir: str, group: str = ROOT_GROUP, days: int = 7,
                       as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
     """Whole job: both compliance tables for one group, written for the report date.
@@ -76,17 +72,15 @@ def compliance_report(spark: SparkSession, base_dir: str, group: str = ROOT_GROU
     """
     tg = read_table(spark, base_dir, "target_groups")
     gid = G.resolve_group(tg, group)
-    out_dir = output_dir or job_dir(spark, "compliance_report")
+    out_dir = output_dir or job_dir(spark, "compliance_report", input_key(base_dir))
     outstanding = C.compliance_for_group(*_core(spark, base_dir), group=group, as_of=as_of, days=days)
     outstanding = outstanding.persist(StorageLevel.MEMORY_AND_DISK)
     day = report_date(as_of)
     part = {"group_id": gid}
     try:
-        write_dated(C.missing_updates_by_computer(outstanding), f"{out_dir}/by_computer", day, part)
+        by_computer = write_dated(C.missing_updates_by_computer(outstanding), f"{out_dir}/by_computer", day, part)
         write_dated(C.missing_computers_by_update(outstanding, read_table(spark, base_dir, "updates")),
                     f"{out_dir}/by_update", day, part)
     finally:
         outstanding.unpersist()
-    return read_dated(spark, f"{out_dir}/by_computer", day, BY_COMPUTER, part).orderBy(
-        F.desc("missing_updates"), "computer_name"
-    )
+    return by_computer.orderBy(F.desc("missing_updates"), "computer_name")

@@ -11,8 +11,8 @@ from fleetlens.operators import groups as G
 from fleetlens.operators import health as H
 from fleetlens.operators import servers as SV
 from fleetlens.operators.installs import current_install_states
-from fleetlens.plans.output import read_dated, report_date
-from fleetlens.session import job_dir
+from fleetlens.plans.output import report_date, write_dated
+from fleetlens.session import input_key, job_dir
 from fleetlens.sources import read_table
 
 
@@ -47,7 +47,8 @@ def stale_computers(spark: SparkSession, base_dir: str, days: int = 30, as_of=AS
 
 def pending_reboot_computers(spark: SparkSession, base_dir: str) -> DataFrame:
     co, ins, me, tg = _t(spark, base_dir, "computers", "install_states", "memberships", "target_groups")
-    return H.pending_reboot_computers(co, current_install_states(ins), G.computer_group_lists(me, tg))
+    found = H.pending_reboot_computers(co, current_install_states(ins), G.computer_group_lists(me, tg))
+    return found.orderBy("computer_name", "computer_id")
 
 
 def unassigned_computers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def unassigned_computers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def failed_installs_by_computer(spark: SparkSession, base_dir: str) -> DataFrame:
     co, ins, up, me, tg = _t(spark, base_dir, "computers", "install_states", "updates", "memberships", "target_groups")
-    return H.failed_installs_by_computer(co, current_install_states(ins), up, G.computer_group_lists(me, tg))
+    found = H.failed_installs_by_computer(co, current_install_states(ins), up, G.computer_group_lists(me, tg))
+    return found.orderBy("computer_name", "computer_id")
 
 
 def failed_installs_by_update(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,8 +121,8 @@ def health_sections(spark: SparkSession, base_dir: str, as_of=AS_OF, stale_days:
     return sections, [current, lists]
 
 
-def publish_sections(sections: dict[str, DataFrame], path: str, as_of=AS_OF) -> None:
-    """Write report sections as one dataset partitioned by report date.
+def publish_sections(sections: dict[str, DataFrame], path: str, as_of=AS_OF) -> DataFrame:
+    """Write report sections as one dataset partitioned by report date, and return that date's rows.
 
     Each row is (section, row_json); null members are kept in the JSON.  A
     rerun for the same date replaces that date only.
@@ -130,11 +132,7 @@ def publish_sections(sections: dict[str, DataFrame], path: str, as_of=AS_OF) ->
     for name, df in sections.items():
         part = df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"))
         rows = part if rows is None else rows.unionByName(part)
-    (
-        rows.withColumn("report_date", F.lit(day.isoformat()))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date").parquet(path)
-    )
+    return write_dated(rows, path, day).select(F.lit(day.isoformat()).alias("report_date"), "section", "row_json")
 
 
 def health_report(spark: SparkSession, base_dir: str, as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
@@ -142,28 +140,23 @@ def health_report(spark: SparkSession, base_dir: str, as_of=AS_OF, output_dir: s
 
     Returns the published rows of that date: report_date, section, row_json.
     """
-    path = output_dir or job_dir(spark, "health_report")
+    path = output_dir or job_dir(spark, "health_report", input_key(base_dir))
     sections, cached = health_sections(spark, base_dir, as_of)
     try:
-        publish_sections(sections, path, as_of)
+        written = publish_sections(sections, path, as_of)
     finally:
         for df in cached:
             df.unpersist()
-    return read_dated(spark, path, report_date(as_of), ["report_date", "section", "row_json"]).withColumn(
-        "report_date", F.col("report_date").cast("string")
-    )
+    return written
 
 
 def publish_report(spark: SparkSession, base_dir: str, as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
     """Publish the health sections and summarise what was written: rows per section for the date."""
-    path = output_dir or job_dir(spark, "published_report")
+    path = output_dir or job_dir(spark, "published_report", input_key(base_dir))
     sections, cached = health_sections(spark, base_dir, as_of)
     try:
-        publish_sections(sections, path, as_of)
+        written = publish_sections(sections, path, as_of)
     finally:
         for df in cached:
             df.unpersist()
-    written = read_dated(spark, path, report_date(as_of), ["report_date", "section", "row_json"])
-    return written.groupBy(F.col("report_date").cast("string").alias("report_date"), "section").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    return written.groupBy("report_date", "section").agg(F.count(F.lit(1)).alias("rows"))

@@ -6,12 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.time import AS_OF
 from fleetlens.operators import installs as I
+from fleetlens.plans.output import report_date, write_dated
+from fleetlens.session import input_key, job_dir
 from fleetlens.sources import read_table
 
 
-def install_state_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return I.install_state_validation(*(read_table(spark, base_dir, n) for n in ("install_states", "computers", "updates")))
+def install_state_validation(spark: SparkSession, base_dir: str, as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Whole job: write the quarantine table of the report date and return it as written."""
+    found = I.install_state_validation(*(read_table(spark, base_dir, n) for n in ("install_states", "computers", "updates")))
+    return write_dated(found, output_dir or job_dir(spark, "install_quarantine", input_key(base_dir)), report_date(as_of))
 
 
 def state_transitions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from fleetlens.sources import load_inventory
 
 
 def inventory_summary(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Load every inventory export with its declared schema and report rows and columns per table.
+    """Load every inventory export with its declared schema and report rows, columns and the values of each column per table.
 
     Fails when a declared column is missing from an export.
     """
@@ -21,7 +21,8 @@ def inventory_summary(spark: SparkSession, base_dir: str, fmt: str = "parquet")
     parts = []
     for name in INVENTORY_TABLES:
         df = load_inventory(spark, os.path.join(base_dir, f"{name}.{ext}"), name, fmt)
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(fmt).alias("format"), "rows", F.lit(len(df.columns)).alias("columns")
+        filled = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.count(c))])
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"), filled.alias("filled")).select(
+            F.lit(name).alias("table_name"), F.lit(fmt).alias("format"), "rows", F.lit(len(df.columns)).alias("columns"), "filled"
         ))
     return reduce(DataFrame.unionByName, parts)

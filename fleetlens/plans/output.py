@@ -1,16 +1,16 @@
 """Writing dated job outputs.
 
-Outputs are Parquet datasets partitioned by ``report_date`` (and optionally
-more columns).  Writes use dynamic partition overwrite, so a rerun for the
-same date replaces exactly that date's partition and leaves other dates.
+Each report date has a folder of its own, ``report_date=<date>``, with further
+``<name>=<value>`` folders below it where a job is run for one group.  A rerun
+replaces exactly that folder, also when its result is empty.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fleetlens.functions.time import to_utc_datetime
 
@@ -19,25 +19,9 @@ def report_date(as_of) -> date:
     return to_utc_datetime(as_of).date()
 
 
-def write_dated(df: DataFrame, path: str, day: date, extra_partitions: dict[str, str] | None = None) -> None:
-    """Write ``df`` as the partition for ``day`` (and ``extra_partitions``), replacing a previous run."""
-    extra = extra_partitions or {}
-    out = df.withColumn("report_date", F.lit(day.isoformat()))
-    for k, v in extra.items():
-        out = out.withColumn(k, F.lit(v))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date", *extra.keys())
-        .parquet(path)
-    )
-
-
-def read_dated(spark: SparkSession, path: str, day: date, columns: list[str],
-               extra_partitions: dict[str, str] | None = None) -> DataFrame:
-    """Read back one date's partition, with partition pruning, in ``columns`` order."""
-    df = spark.read.option("basePath", path).parquet(path)
-    cond = F.col("report_date").cast("string") == F.lit(day.isoformat())
-    for k, v in (extra_partitions or {}).items():
-        cond = cond & (F.col(k).cast("string") == F.lit(v))
-    return df.where(cond).select(*columns)
+def write_dated(df: DataFrame, path: str, day: date, part: dict[str, str] | None = None) -> DataFrame:
+    """Write ``df`` for ``day`` (and ``part``), replacing a previous run, and return the rows as written."""
+    names = {"report_date": day.isoformat(), **(part or {})}
+    folder = "/".join([path.rstrip("/"), *(f"{k}={quote(v, safe='')}" for k, v in names.items())])
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.time import AS_OF
 from fleetlens.operators import scrub as SC
-from fleetlens.plans.output import read_dated, report_date, write_dated
-from fleetlens.session import job_dir
+from fleetlens.plans.output import report_date, write_dated
+from fleetlens.session import input_key, job_dir
 from fleetlens.sources import read_table
 
 
@@ -68,9 +67,6 @@ def cluster_state_timeline_batch(spark: SparkSession, base_dir: str) -> DataFram
     return SC.cluster_state_timeline(_co(spark, base_dir))
 
 
-PLAN_COLUMNS = ["cluster_id", "pg_id", "last_deep_scrub", "rank", "clean_count", "quota", "percent"]
-
-
 def deep_scrub_run(spark: SparkSession, base_dir: str, ratio: int | None = 7, as_of=AS_OF,
                    output_dir: str | None = None) -> DataFrame:
     """Whole job: this run's deep-scrub plan and the free scrub slots per cluster.
@@ -80,17 +76,13 @@ def deep_scrub_run(spark: SparkSession, base_dir: str, ratio: int | None = 7, as
     and returns the plan as written.
     """
     use_ratio = SC.weekday_ratio(as_of) if ratio is None else ratio
-    out_dir = output_dir or job_dir(spark, "deep_scrub_run")
-    co = _co(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    out_dir = output_dir or job_dir(spark, "deep_scrub_run", input_key(base_dir))
+    co = _co(spark, base_dir)
     day = report_date(as_of)
-    try:
-        plan = SC.scrub_plan(SC.parse_pg_dump(co), SC.latest_clean_counts(co), use_ratio)
-        write_dated(plan, f"{out_dir}/plan", day)
-        slots = SC.scrub_slots(co)
-        latest_slots = slots.groupBy("cluster_id").agg(F.max(F.struct("observed_at", "deep_scrubbing", "has_slot")).alias("s")).select(
-            "cluster_id", "s.observed_at", "s.deep_scrubbing", "s.has_slot"
-        )
-        write_dated(latest_slots, f"{out_dir}/slots", day)
-    finally:
-        co.unpersist()
-    return read_dated(spark, f"{out_dir}/plan", day, PLAN_COLUMNS)
+    slots = SC.scrub_slots(co)
+    latest_slots = slots.groupBy("cluster_id").agg(F.max(F.struct("observed_at", "deep_scrubbing", "has_slot")).alias("s")).select(
+        "cluster_id", "s.observed_at", "s.deep_scrubbing", "s.has_slot"
+    )
+    write_dated(latest_slots, f"{out_dir}/slots", day)
+    plan = SC.scrub_plan(SC.parse_pg_dump(co), SC.latest_clean_counts(co), use_ratio)
+    return write_dated(plan, f"{out_dir}/plan", day)

@@ -8,9 +8,10 @@ pushdown reach the scan and no job depends on schema inference.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from fleetlens.schemas import TABLES
 
@@ -36,34 +37,37 @@ def _is_nested(schema: StructType) -> bool:
     return any(isinstance(f.dataType, (ArrayType, MapType, StructType)) for f in schema.fields)
 
 
-def load_inventory(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
-                   json_sampling_ratio: float = 1.0) -> DataFrame:
+def load_inventory(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read an exported inventory table from Parquet, CSV or JSON with its declared schema.
 
-    Fails with :class:`MissingColumnError` when a declared column is missing
-    from the files.  Parquet footers and the CSV header line are cheap to
-    check.  JSON writers drop null members, so for JSON only the columns that
-    may never be null are required, and the check samples the documents.
+    Columns are matched by name, in every file.  :class:`MissingColumnError`
+    is raised when a file lacks a declared column.  JSON documents may leave out null
+    members, so there a column only has to occur in some document.
     """
-    schema = TABLES[table]
-    fmt = fmt.lower()
-    if fmt == "parquet":
-        present = set(spark.read.parquet(path).schema.fieldNames())
-        required = schema.fieldNames()
-        reader = spark.read.schema(schema).parquet
-    elif fmt == "csv":
-        if _is_nested(schema):
-            raise ValueError(f"{table} has list columns and cannot be read from CSV")
-        present = set(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
-        required = schema.fieldNames()
-        reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv
-    elif fmt == "json":
-        present = set(spark.read.option("samplingRatio", json_sampling_ratio).json(path).columns)
-        required = [f.name for f in schema.fields if not f.nullable]
-        reader = spark.read.schema(schema).json
-    else:
+    schema, fmt = TABLES[table], fmt.lower()
+    if fmt == "json":
+        _require(table, path, schema, spark.read.json(path).columns)
+        return spark.read.schema(schema).json(path)
+    if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}; use parquet, csv or json")
-    missing = [c for c in required if c not in present]
+    if fmt == "csv" and _is_nested(schema):
+        raise ValueError(f"{table} has list columns and cannot be read from CSV")
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.format(fmt).option("header", True).load(path).inputFiles()):
+        columns = spark.read.format(fmt).option("header", True).load(file).columns
+        _require(table, file, schema, columns)
+        headers.setdefault(tuple(columns), []).append(file)
+    if fmt == "parquet" or not headers:
+        return spark.read.schema(schema).format(fmt).load(path)
+    types = {f.name: f.dataType for f in schema.fields}
+    parts = [
+        spark.read.schema(StructType([StructField(c, types.get(c, StringType())) for c in columns])).option("header", True).csv(files)
+        for columns, files in headers.items()
+    ]
+    return reduce(DataFrame.unionByName, [p.select(*schema.fieldNames()) for p in parts])
+
+
+def _require(table: str, path: str, schema: StructType, columns: list[str]) -> None:
+    missing = [c for c in schema.fieldNames() if c not in columns]
     if missing:
         raise MissingColumnError(f"{table} at {path} lacks declared column(s): {', '.join(missing)}")
-    return reader(path)

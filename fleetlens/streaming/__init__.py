@@ -1,8 +1,8 @@
 """Structured Streaming jobs.
 
-Stateless jobs (the notification outbox) append to a Parquet sink whose
-checkpoint makes restarts exactly-once.  Stateful jobs keep their running
-result in Spark's state store and emit changed rows in update mode into a
-:class:`~fleetlens.streaming.changelog.ChangelogTable`, from which the current
-table is read.
+The notification outbox appends to a Parquet sink whose checkpoint makes
+restarts exactly-once.  Jobs with a running result write each micro-batch's
+partial results to a :class:`~fleetlens.operators.merged_table.MergedTable`.
+A checkpoint belongs to one input folder: to take in a file that was replaced
+under its old name, start afresh with another output folder.
 """

@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from fleetlens.operators import notify as N
+from fleetlens.operators.merged_table import MergedTable
 from fleetlens.session import input_key, job_dir
 from fleetlens.streaming.sources import read_stream
+from fleetlens.streaming.stateful import run_batches
 
 OUTBOX_SCHEMA = StructType([
     StructField("envelope_id", LongType()), StructField("pos", IntegerType()), StructField("payload", StringType()),
@@ -44,55 +46,34 @@ def notification_outbox(spark: SparkSession, base_dir: str, username: str = N.DE
     return spark.read.schema(OUTBOX_SCHEMA).parquet(f"{root}/outbox")
 
 
-def _post_once(root: str, username: str, color: str):
-    """foreachBatch body: post each message id once, from its earliest delivery.
+def first_post_table(root: str) -> MergedTable:
+    """Per message id the payloads of its first delivery; records without an id are kept by envelope."""
+    first = "first struct<received_at:timestamp,envelope_id:bigint,records:array<struct<pos:int,payload:string>>>"
+    return MergedTable(f"{root}/posts", f"message_id string, own_envelope bigint, {first}", {"first": F.min})
 
-    ``posted`` keeps the ids already posted (one folder per batch).  A batch
-    that is replayed after a failure rewrites its own folders and ignores
-    them when reading what was posted before it, so replays change nothing.
-    """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        records = N.explode_notifications(batch, keep_received=True)
-        firsts = N.first_deliveries(records)
-        try:
-            before = spark.read.option("basePath", f"{root}/posted").parquet(f"{root}/posted/batch=*").where(
-                F.col("batch") < batch_id
-            ).select("message_id")
-            firsts = firsts.join(before, "message_id", "left_anti") if before is not None else firsts
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-        firsts = firsts.persist()
-        N.notification_payloads(firsts, username, color).write.mode("overwrite").parquet(f"{root}/outbox/batch={batch_id}")
-        firsts.where(F.col("message_id").isNotNull()).select("message_id").distinct().write.mode("overwrite").parquet(
-            f"{root}/posted/batch={batch_id}"
-        )
-        firsts.unpersist()
-
-    return run
+
+def start_outbox_once(envelope_stream: DataFrame, root: str, username: str = N.DEFAULT_USERNAME, color: str = N.DEFAULT_COLOR,
+                      available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
+    """Keep one post per message id, that of its first delivery, even if that arrives later."""
+    table = first_post_table(root)
+
+    def post(batch: DataFrame, batch_id: int) -> None:
+        records = batch.select("message_id", F.when(F.col("message_id").isNull(), F.col("envelope_id")).alias("own_envelope"),
+                               "received_at", "envelope_id", F.struct("pos", N.payload_json(username, color).alias("payload")).alias("r"))
+        by_envelope = records.groupBy("message_id", "own_envelope", "received_at", "envelope_id").agg(F.sort_array(F.collect_list("r")).alias("records"))
+        table.add(by_envelope.select("message_id", "own_envelope", F.struct("received_at", "envelope_id", "records").alias("first")), batch_id)
+
+    return run_batches(N.explode_notifications(envelope_stream, keep_received=True), f"{root}/checkpoint", post, [table],
+                       available_now, processing_time)
 
 
 def notification_outbox_once(spark: SparkSession, base_dir: str, username: str = N.DEFAULT_USERNAME,
                              color: str = N.DEFAULT_COLOR, output_dir: str | None = None) -> DataFrame:
-    """Outbox that posts each message id once, on its first delivery.
+    """Outbox that holds each message id once, from its first delivery (received_at, then envelope id).
 
-    Within a micro-batch the earliest delivery (received_at, then envelope id)
-    wins; ids posted by earlier batches are skipped.  Records without a
-    message id are always posted.
+    Records without a message id are all in it.
     """
     root = output_dir or job_dir(spark, "notification_outbox_once", input_key(base_dir))
-    q = (
-        read_stream(spark, base_dir, "envelopes").writeStream
-        .foreachBatch(_post_once(root, username, color))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    try:
-        return spark.read.option("basePath", f"{root}/outbox").parquet(f"{root}/outbox/batch=*").select(*OUTBOX_SCHEMA.fieldNames())
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], OUTBOX_SCHEMA)
-        raise
+    start_outbox_once(read_stream(spark, base_dir, "envelopes"), root, username, color, available_now=True).awaitTermination()
+    return first_post_table(root).read(spark).select(F.col("first.envelope_id").alias("envelope_id"), F.explode("first.records").alias("r")).select(
+        "envelope_id", "r.pos", "r.payload")

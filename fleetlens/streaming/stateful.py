@@ -1,56 +1,56 @@
-"""Stateful streaming jobs: current install states, cluster timeline, hourly push counts."""
+"""Streaming jobs that keep a running result: install states, cluster timeline, push counts, scrub outcomes.
+
+Each micro-batch is reduced to partial results, which a
+:class:`~fleetlens.operators.merged_table.MergedTable` combines.  So no row is
+ever too late, no state store grows, and the result equals that of the batch job
+whatever order the input arrives in.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from fleetlens.functions.time import utc_floor
 from fleetlens.operators import notify as N
 from fleetlens.operators import scrub as SC
-from fleetlens.operators.installs import PAIR, STATE_SLOTS, valid_install_rows
-from fleetlens.schemas import CMD_PG_STAT, CMD_STATUS
+from fleetlens.operators.installs import packed_changes, unpacked_states
+from fleetlens.operators.merged_table import MergedTable
+from fleetlens.operators.state_table import CURRENT
+from fleetlens.schemas import CMD_PG_QUERY, CMD_PG_STAT, CMD_STATUS
 from fleetlens.session import input_key, job_dir
-from fleetlens.streaming.changelog import ChangelogTable
 from fleetlens.streaming.sources import read_stream
 
+COMPACT_EVERY = 20
+
+
+def run_batches(rows: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], tables: list[MergedTable],
+                available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
+    """Start a query that gives every micro-batch to ``sink`` and compacts ``tables`` from time to time."""
 
-def _run_update(agg: DataFrame, table: ChangelogTable, checkpoint: str, project, available_now: bool,
-                processing_time: str) -> StreamingQuery:
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(project(batch), batch_id)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        sink(batch, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            for table in tables:
+                table.compact(batch.sparkSession)
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-CURRENT_SCHEMA = StructType([
-    StructField("computer_id", StringType()), StructField("update_id", StringType()),
-    StructField("state", IntegerType()), StructField("changed_at", TimestampType()),
-])
+def install_state_table(root: str) -> MergedTable:
+    return MergedTable(f"{root}/current", CURRENT, {"cur": F.max})
 
 
 def start_install_state_stream(changes: DataFrame, root: str, available_now: bool = False,
                                processing_time: str = "1 minute") -> StreamingQuery:
-    """Keep the current state per (computer, update) while state changes arrive in any order.
-
-    The state store holds one long per pair: (changed_at, state) packed, so
-    a late, older change never replaces a newer one and repeats change
-    nothing.  For fleets with billions of pairs, run with the RocksDB state
-    store provider.
-    """
-    packed = F.unix_micros("changed_at") * STATE_SLOTS + F.col("state").cast("long")
-    agg = valid_install_rows(changes).groupBy(*PAIR).agg(F.max(packed).alias("cur"))
-
-    def project(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            *PAIR, F.pmod("cur", F.lit(STATE_SLOTS)).cast("int").alias("state"),
-            F.timestamp_micros(F.floor(F.col("cur") / STATE_SLOTS)).alias("changed_at"),
-        )
-
-    return _run_update(agg, ChangelogTable(f"{root}/current", PAIR), f"{root}/checkpoint", project,
+    """Keep the current state per (computer, update) while state changes arrive in any order."""
+    table = install_state_table(root)
+    return run_batches(changes, f"{root}/checkpoint", lambda batch, k: table.add(packed_changes(batch), k), [table],
                        available_now, processing_time)
 
 
@@ -58,72 +58,92 @@ def install_state_stream(spark: SparkSession, base_dir: str, output_dir: str | N
     """Run the current-state stream over everything available and return the current table."""
     root = output_dir or job_dir(spark, "install_state_stream", input_key(base_dir))
     start_install_state_stream(read_stream(spark, base_dir, "install_states"), root, available_now=True).awaitTermination()
-    return ChangelogTable(f"{root}/current", PAIR).read_latest(spark, CURRENT_SCHEMA)
-
-
-TIMELINE_KEYS = ["cluster_id", "window_start"]
-TIMELINE_SCHEMA = StructType([
-    StructField("cluster_id", StringType()), StructField("window_start", TimestampType()),
-    StructField("clean", LongType()), StructField("deep_scrubbing", LongType()), StructField("other", LongType()),
-    StructField("error_snapshot", BooleanType()),
-])
+    return unpacked_states(install_state_table(root).read(spark))
 
 
-def start_cluster_state_timeline(cluster_outputs: DataFrame, root: str, lateness: str = "1 hour",
-                                 available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
-    """Per cluster and ten-minute window, keep the latest status snapshot and emit its counts.
-
-    Only the chosen snapshot text is kept in state (latest capture, then a
-    ``status`` one, then the greatest text).  Windows older than the
-    watermark (``lateness`` behind the newest capture) are final and dropped
-    from state.
-    """
-    snaps = (
-        cluster_outputs.where(F.col("command").isin(CMD_STATUS, CMD_PG_STAT))
-        .withWatermark("captured_at", lateness)
-        .groupBy("cluster_id", F.window("captured_at", "10 minutes").alias("w"))
-        .agg(F.max(F.struct(F.col("captured_at"), (F.col("command") == CMD_STATUS).alias("is_status"), F.col("body"))).alias("s"))
-    )
+def timeline_table(root: str) -> MergedTable:
+    snapshot = "s struct<captured_at:timestamp,is_status:boolean,body:string>"
+    return MergedTable(f"{root}/timeline", f"cluster_id string, window_start timestamp, {snapshot}", {"s": F.max})
 
-    def project(batch: DataFrame) -> DataFrame:
-        return SC.timeline_measures(batch.select("cluster_id", F.col("w.start").alias("window_start"), "s"))
 
-    return _run_update(snaps, ChangelogTable(f"{root}/timeline", TIMELINE_KEYS), f"{root}/checkpoint", project,
-                       available_now, processing_time)
+def start_cluster_state_timeline(cluster_outputs: DataFrame, root: str, available_now: bool = False,
+                                 processing_time: str = "1 minute") -> StreamingQuery:
+    """Per cluster and ten-minute window, keep the latest status snapshot: then a ``status`` one, then the greatest text."""
+    table = timeline_table(root)
+    snapshots = cluster_outputs.where(F.col("command").isin(CMD_STATUS, CMD_PG_STAT)).select(
+        "cluster_id", utc_floor("captured_at", 600).alias("window_start"),
+        F.struct("captured_at", (F.col("command") == CMD_STATUS).alias("is_status"), "body").alias("s"))
+    return run_batches(snapshots, f"{root}/checkpoint", table.add, [table], available_now, processing_time)
 
 
 def cluster_state_timeline(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     root = output_dir or job_dir(spark, "cluster_state_timeline", input_key(base_dir))
     start_cluster_state_timeline(read_stream(spark, base_dir, "cluster_outputs"), root, available_now=True).awaitTermination()
-    return ChangelogTable(f"{root}/timeline", TIMELINE_KEYS).read_latest(spark, TIMELINE_SCHEMA)
-
+    return SC.timeline_measures(timeline_table(root).read(spark))
 
-PUSH_KEYS = ["repository", "hour_start"]
-PUSH_SCHEMA = StructType([
-    StructField("repository", StringType()), StructField("hour_start", TimestampType()),
-    StructField("records", LongType()), StructField("envelopes", LongType()),
-])
 
+def push_count_table(root: str) -> MergedTable:
+    schema = "repository string, hour_start timestamp, records bigint, envelopes bigint"
+    return MergedTable(f"{root}/counts", schema, {"records": F.sum, "envelopes": F.sum})
 
-def start_push_counts(envelope_stream: DataFrame, root: str, lateness: str = "6 hours",
-                      available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
-    """Records and distinct envelopes per repository and send hour, accepting envelopes up to ``lateness`` late."""
-    records = N.explode_notifications(envelope_stream, keep_received=True).where(F.col("sent_at").isNotNull())
-    agg = (
-        records.withWatermark("sent_at", lateness)
-        .groupBy(N.repository_of("message").alias("repository"), F.window("sent_at", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("records"), F.collect_set("envelope_id").alias("env"))
-    )
-
-    def project(batch: DataFrame) -> DataFrame:
-        return batch.select("repository", F.col("w.start").alias("hour_start"), "records",
-                            F.size("env").cast("long").alias("envelopes"))
 
-    return _run_update(agg, ChangelogTable(f"{root}/counts", PUSH_KEYS), f"{root}/checkpoint", project,
+def start_push_counts(envelope_stream: DataFrame, root: str, available_now: bool = False,
+                      processing_time: str = "1 minute") -> StreamingQuery:
+    """Records and envelopes per repository and send hour.  An envelope id arrives once, so counts of batches add up."""
+    table = push_count_table(root)
+    records = N.explode_notifications(envelope_stream, keep_received=True)
+    return run_batches(records, f"{root}/checkpoint", lambda batch, k: table.add(N.repository_push_counts_hourly(batch), k), [table],
                        available_now, processing_time)
 
 
 def repository_push_counts_hourly(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     root = output_dir or job_dir(spark, "repository_push_counts_hourly", input_key(base_dir))
     start_push_counts(read_stream(spark, base_dir, "envelopes"), root, available_now=True).awaitTermination()
-    return ChangelogTable(f"{root}/counts", PUSH_KEYS).read_latest(spark, PUSH_SCHEMA)
+    return push_count_table(root).read(spark)
+
+
+_REQUEST = "cluster_id string, pg_id string, requested_at timestamp"
+_POLL = "cluster_id string, pg_id string, observed_at timestamp, state string, last_deep_scrub timestamp"
+
+
+def scrub_tables(root: str) -> tuple[MergedTable, MergedTable, MergedTable]:
+    """All requests, all polls, and per request the poll that decides so far."""
+    return (
+        MergedTable(f"{root}/requests", f"{_REQUEST}, old_stamp timestamp", {"old_stamp": F.min}),
+        MergedTable(f"{root}/polls", _POLL, {}),
+        MergedTable(f"{root}/outcomes", f"{_REQUEST}, hit struct<observed_at:timestamp,v:int>", {"hit": F.min}),
+    )
+
+
+def start_scrub_confirmations(scrub_requests: DataFrame, cluster_outputs: DataFrame, root: str, timeout_s: int = 151,
+                              available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
+    """Judge scrub requests while they and the polls arrive in any order.
+
+    New requests meet all polls so far, and new polls all earlier requests.  The
+    earliest poll that decides a request wins, whenever it came.
+    """
+    requests, polls, outcomes = scrub_tables(root)
+    asked = scrub_requests.select("cluster_id", "pg_id", F.struct("requested_at", "old_stamp").alias("request"))
+    seen = SC.parse_pg_query(cluster_outputs.where(F.col("command") == CMD_PG_QUERY)).select(
+        "cluster_id", "pg_id", F.struct("observed_at", "state", "last_deep_scrub").alias("poll"))
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        new_requests = batch.where("request is not null").select("cluster_id", "pg_id", "request.*")
+        new_polls = batch.where("poll is not null").select("cluster_id", "pg_id", "poll.*")
+        requests.add(new_requests, batch_id)
+        polls.add(new_polls, batch_id)
+        spark = batch.sparkSession
+        hits = SC.deciding_polls(new_requests, polls.read(spark), timeout_s).unionByName(
+            SC.deciding_polls(requests.read(spark), new_polls, timeout_s))
+        outcomes.add(hits, batch_id)
+
+    both = asked.unionByName(seen, allowMissingColumns=True)
+    return run_batches(both, f"{root}/checkpoint", judge, [requests, polls, outcomes], available_now, processing_time)
+
+
+def scrub_confirmations(spark: SparkSession, base_dir: str, timeout_s: int = 151, output_dir: str | None = None) -> DataFrame:
+    """Run the confirmation stream over everything available and return each request's outcome."""
+    root = output_dir or job_dir(spark, "scrub_confirmations", input_key(base_dir), f"timeout-{timeout_s}")
+    start_scrub_confirmations(read_stream(spark, base_dir, "scrub_requests"), read_stream(spark, base_dir, "cluster_outputs"),
+                              root, timeout_s, available_now=True).awaitTermination()
+    return SC.request_outcomes(scrub_tables(root)[2].read(spark))

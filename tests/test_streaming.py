@@ -9,13 +9,12 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from fleetlens.operators import notify as N
-from fleetlens.operators.installs import current_install_states
+from fleetlens.operators.installs import current_install_states, unpacked_states
 from fleetlens.operators.state_table import CurrentStateTable
 from fleetlens.plans import compliance, notify, scrub
 from fleetlens.schemas import TABLES
 from fleetlens.sources import read_table
 from fleetlens.streaming import outbox, stateful
-from fleetlens.streaming.changelog import ChangelogTable
 from fleetlens.streaming.sources import read_stream
 
 
@@ -29,6 +28,7 @@ def bag(df, cols=None):
     (stateful.repository_push_counts_hourly, notify.repository_push_counts_hourly_batch),
     (stateful.install_state_stream, compliance.current_install_states_query),
     (stateful.cluster_state_timeline, scrub.cluster_state_timeline_batch),
+    (stateful.scrub_confirmations, scrub.scrub_confirmations),
 ])
 def test_stream_equals_batch_and_restart_adds_nothing(spark, odd_dir, scratch, stream, batch):
     first = stream(spark, odd_dir, output_dir=scratch)
@@ -48,7 +48,7 @@ def test_late_files_are_merged_by_time_not_arrival(spark, small_dir, scratch):
     stateful.start_install_state_stream(read_stream(spark, src, "install_states"), root, available_now=True).awaitTermination()
     rows.where(rows.changed_at < cut).write.mode("append").parquet(os.path.join(src, "install_states.parquet"))
     stateful.start_install_state_stream(read_stream(spark, src, "install_states"), root, available_now=True).awaitTermination()
-    got = ChangelogTable(f"{root}/current", ["computer_id", "update_id"]).read_latest(spark, stateful.CURRENT_SCHEMA)
+    got = unpacked_states(stateful.install_state_table(root).read(spark))
     assert bag(got) == bag(current_install_states(rows))
 
 
@@ -72,3 +72,39 @@ def test_merge_is_order_free_and_redelivery_harmless(spark, odd_dir, scratch):
     table.merge(rows.where(rows.changed_at < cut))
     table.merge(rows.where(rows.changed_at >= cut))
     assert bag(table.read(spark)) == bag(current_install_states(rows))
+
+
+@pytest.mark.parametrize("tables, order, stream, batch", [
+    (["install_states"], "changed_at", stateful.install_state_stream, compliance.current_install_states_query),
+    (["cluster_outputs"], "captured_at", stateful.cluster_state_timeline, scrub.cluster_state_timeline_batch),
+    (["envelopes"], "received_at", stateful.repository_push_counts_hourly, notify.repository_push_counts_hourly_batch),
+    (["envelopes"], "received_at", outbox.notification_outbox_once, notify.first_delivery_payloads),
+    (["cluster_outputs", "scrub_requests"], None, stateful.scrub_confirmations, scrub.scrub_confirmations),
+])
+def test_input_in_three_files_newest_first(spark, small_dir, scratch, monkeypatch, tables, order, stream, batch):
+    """Restarted after each file, and compacted after the second."""
+    monkeypatch.setattr(stateful, "COMPACT_EVERY", 2)
+    src, out = os.path.join(scratch, "input"), os.path.join(scratch, "out")
+    for part in (2, 1, 0):
+        for name in tables:
+            rows = read_table(spark, small_dir, name)
+            if order:
+                bounds = rows.selectExpr(f"percentile(unix_micros({order}), array(0.33, 0.66))").first()[0]
+                place = f"int(unix_micros({order}) > {bounds[0]}) + int(unix_micros({order}) > {bounds[1]})"
+            else:  # requests before, between and after their polls
+                place = "pmod(xxhash64(cluster_id, pg_id, " + ("captured_at" if name == "cluster_outputs" else "requested_at") + "), 3)"
+            rows.where(f"{place} = {part}").write.mode("append").parquet(os.path.join(src, f"{name}.parquet"))
+        got = stream(spark, src, output_dir=out)
+    assert bag(got) == bag(batch(spark, small_dir), got.columns)
+
+
+def test_part_of_a_day_keeps_the_other_part(spark, small_dir, scratch):
+    rows = read_table(spark, small_dir, "install_states")
+    table = CurrentStateTable(scratch)
+    half = "pmod(xxhash64(computer_id, update_id, changed_at), 2)"
+    table.merge(rows.where(f"{half} = 0"))
+    table.compact(spark)
+    table.merge(rows.where(f"{half} = 1"))
+    assert bag(table.read(spark)) == bag(current_install_states(rows))
+    table.compact(spark)
+    assert bag(table.read(spark)) == bag(current_install_states(rows))
