@@ -89,17 +89,20 @@ def threaded(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "tu
 def _chains(turns: DataFrame) -> DataFrame:
     """Follow ``reply_to`` to the start of each thread, doubling the distance in every pass.
 
-    A thread starts at the first turn and at every direct answer to it.
+    A thread starts at the first turn and at every direct answer to it.  Turns that
+    have reached it are set aside, so a long thread does not hold up the rest.
     """
     first = turns.groupBy("_conv").agg(F.min("_turn").alias("_first"))
     steps = turns.join(first, "_conv").withColumn("_up", F.when(F.col("reply_to") != F.col("_first"), F.col("reply_to")))
     steps = steps.select("_conv", "_turn", "reply_to", "n_quoted", "n_linked", "_up", F.when(F.col("_up").isNull(), 0).otherwise(1).alias("depth"),
                          F.coalesce("_up", "_turn").alias("thread"))
-    while True:
-        steps = saved(steps, "threads")
-        if steps.where("_up is not null").isEmpty():
-            return steps.drop("_up")
-        above = steps.select("_conv", F.col("_turn").alias("_up"), F.col("_up").alias("_next"), F.col("depth").alias("_more"), F.col("thread").alias("_top"))
-        steps = steps.join(above, ["_conv", "_up"], "left").select(
+    steps = saved(steps, "threads")
+    done, open_ = steps.where("_up is null"), steps.where("_up is not null")
+    while not open_.isEmpty():
+        above = done.unionByName(open_).select(
+            "_conv", F.col("_turn").alias("_up"), F.col("_up").alias("_next"), F.col("depth").alias("_more"), F.col("thread").alias("_top"))
+        steps = saved(open_.join(above, ["_conv", "_up"], "left").select(
             "_conv", "_turn", "reply_to", "n_quoted", "n_linked", F.col("_next").alias("_up"),
-            (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"), F.coalesce("_top", "thread").alias("thread"))
+            (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"), F.coalesce("_top", "thread").alias("thread")), "threads")
+        done, open_ = done.unionByName(steps.where("_up is null")), steps.where("_up is not null")
+    return done.drop("_up")
