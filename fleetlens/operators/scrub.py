@@ -9,12 +9,14 @@ ago, count free scrub slots and judge scrub requests.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ranking import ranked_within
 from fleetlens.functions.text import int_div, ws_tokens
-from fleetlens.functions.time import AS_OF, instant, parse_utc_stamp, utc_date, utc_floor
+from fleetlens.functions.time import AS_OF, SECONDS_PER_DAY, instant, parse_utc_stamp, to_utc_datetime, utc_date, utc_floor
 from fleetlens.schemas import (
     CLEAN_STATE,
     CMD_PG_DUMP,
@@ -137,8 +139,6 @@ def latest_clean_counts(cluster_outputs: DataFrame) -> DataFrame:
 
 def weekday_ratio(as_of=AS_OF) -> int:
     """Scrub 1/4 of clean PGs on Sunday and Monday, 1/10 on other days."""
-    from fleetlens.functions.time import to_utc_datetime
-
     return 4 if to_utc_datetime(as_of).weekday() in (6, 0) else 10
 
 
@@ -170,6 +170,38 @@ def scrub_plan(pgs: DataFrame, clean_counts: DataFrame, ratio: int = 7, limit: i
     )
 
 
+def deep_scrub_calendar(pgs: DataFrame, clean_counts: DataFrame, as_of=AS_OF, run_hour: int = 1) -> DataFrame:
+    """When each active+clean PG gets its deep scrub in the coming nightly runs.
+
+    A run starts at ``run_hour`` UTC each day after ``as_of`` and takes
+    ``clean_count div ratio + 1`` PGs of each cluster in the order of
+    :func:`scrub_plan`, with the ratio of its weekday.  Seven runs in a row
+    always take the same number, so the run of a PG follows from its place by
+    division.  Columns: cluster_id, pg_id, last_deep_scrub, turn, run_at, age_days.
+    """
+    start = to_utc_datetime(as_of)
+    first = start.replace(hour=run_hour, minute=0, second=0, microsecond=0)
+    first += timedelta(days=int(first <= start))
+    clean = F.coalesce("clean_count", F.lit(0))
+    taken, ends = F.lit(0), []
+    for day in range(7):
+        taken = taken + int_div(clean, F.lit(weekday_ratio(first + timedelta(days=day)))) + 1
+        ends.append(taken)
+    eligible = pgs.where(F.col("state") == CLEAN_STATE).select("cluster_id", "pg_id", "last_deep_scrub").distinct()
+    order = [F.col("last_deep_scrub").asc_nulls_first(), F.col("pg_id").asc()]
+    weeks = clean_counts.select("cluster_id", F.array(*ends).alias("ends"))
+    turns = ranked_within(eligible, ["cluster_id"], order, "turn").join(weeks, "cluster_id", "left")
+    # a cluster without a status snapshot has no clean count and scrubs one PG a night
+    turns = turns.withColumn("ends", F.coalesce("ends", F.array(*[F.lit(n + 1).cast("long") for n in range(7)])))
+    before, week = F.col("turn") - 1, F.element_at("ends", -1)
+    nights = int_div(before, week) * 7 + F.size(F.filter("ends", lambda end: end <= before % week))
+    run_at = instant(first) + F.make_dt_interval(nights.cast("int"))
+    return turns.withColumn("run_at", run_at).select(
+        "cluster_id", "pg_id", "last_deep_scrub", "turn", "run_at",
+        int_div(F.unix_seconds("run_at") - F.unix_seconds("last_deep_scrub"), F.lit(SECONDS_PER_DAY)).cast("int").alias("age_days"),
+    )
+
+
 def scrub_stamp_changes(pgs: DataFrame, observations: DataFrame) -> DataFrame:
     """Whether each dumped PG's deep-scrub time differs in its latest polled document with a stamp."""
     latest = (

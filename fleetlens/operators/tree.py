@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import shared_dir
+from fleetlens.session import checkpointed
 
 # Levels between reliable checkpoints of the frontier.
 CHECKPOINT_EVERY = 4
@@ -45,8 +45,7 @@ def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, starts: DataF
         depth += 1
         frontier = frontier.join(edges, "node").select("start", F.col("parent").alias("node"), "passed")
         if depth % CHECKPOINT_EVERY == 0:
-            shared_dir(nodes.sparkSession)  # sets a folder in a local session that has none
-            frontier = frontier.checkpoint(eager=True)
+            frontier = checkpointed(frontier)
         paths, cycles = frontier.agg(F.count(F.lit(1)), F.count_if(F.col("node") == F.col("passed"))).first()
         if cycles:
             raise CycleError(f"parent links of {id_col} form a cycle")

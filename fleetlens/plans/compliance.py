@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.time import AS_OF
 from fleetlens.operators import compliance as C
 from fleetlens.operators import groups as G
+from fleetlens.operators import rollout as R
 from fleetlens.operators.installs import current_install_states
 from fleetlens.plans.output import report_date, write_dated
 from fleetlens.schemas import ROOT_GROUP
@@ -62,6 +63,15 @@ def outstanding_age_by_computer(spark: SparkSession, base_dir: str, group: str =
     return C.outstanding_age_by_computer(*_core(spark, base_dir), group=group, as_of=as_of, days=days)
 
 
+def patch_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.patch_latency(*_core(spark, base_dir))
+
+
+def update_supersedence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    groups, updates, approvals, *fleet = _core(spark, base_dir)
+    return R.update_supersedence_gaps(groups, updates, approvals, read_table(spark, base_dir, "update_supersedence"), *fleet)
+
+
 def compliance_report(spark: SparkSession, base_dir: str, group: str = ROOT_GROUP, days: int = 7,
                       as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
     """Whole job: both compliance tables for one group, written for the report date.

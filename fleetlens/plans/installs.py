@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.time import AS_OF
 from fleetlens.operators import installs as I
+from fleetlens.operators.state_history import StateHistoryTable
 from fleetlens.plans.output import report_date, write_dated
 from fleetlens.session import input_key, job_dir
 from fleetlens.sources import read_table
@@ -19,6 +20,16 @@ def install_state_validation(spark: SparkSession, base_dir: str, as_of=AS_OF, ou
     return write_dated(found, output_dir or job_dir(spark, "install_quarantine", input_key(base_dir)), report_date(as_of))
 
 
+def install_state_history(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whole job: merge the reports of ``base_dir`` into the history table and return its periods as written.
+
+    Pass one ``output_dir`` for exports of the same fleet, so that they build up one history.
+    """
+    table = StateHistoryTable(output_dir or job_dir(spark, "install_state_history", input_key(base_dir)))
+    table.merge(read_table(spark, base_dir, "install_states"))
+    return table.write(spark)
+
+
 def state_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.state_transitions(read_table(spark, base_dir, "install_states"))
 

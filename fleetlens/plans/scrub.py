@@ -86,3 +86,10 @@ def deep_scrub_run(spark: SparkSession, base_dir: str, ratio: int | None = 7, as
     write_dated(latest_slots, f"{out_dir}/slots", day)
     plan = SC.scrub_plan(SC.parse_pg_dump(co), SC.latest_clean_counts(co), use_ratio)
     return write_dated(plan, f"{out_dir}/plan", day)
+
+
+def deep_scrub_calendar(spark: SparkSession, base_dir: str, as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Whole job: write when each clean placement group gets its next deep scrub, and return it as written."""
+    co = _co(spark, base_dir)
+    calendar = SC.deep_scrub_calendar(SC.parse_pg_dump(co), SC.latest_clean_counts(co), as_of)
+    return write_dated(calendar, output_dir or job_dir(spark, "deep_scrub_calendar", input_key(base_dir)), report_date(as_of))

@@ -33,6 +33,7 @@ TABLES: dict[str, StructType] = {
         ("files", ArrayType(_struct(("revision", I, True), ("file_id", S, True), ("size_bytes", L, True))), False),
     ),
     "approvals": _struct(("update_id", S, False), ("group_id", S, False), ("action", S, False), ("created_at", T, False)),
+    "update_supersedence": _struct(("update_id", S, False), ("superseding_update_id", S, False)),
     "computers": _struct(
         ("computer_id", S, False), ("name", S, False), ("ip_address", S, True),
         ("os_description", S, True), ("last_reported", T, True), ("last_sync", T, True),
@@ -58,6 +59,7 @@ TABLES: dict[str, StructType] = {
         ("server_id", L, False), ("sync_id", L, False), ("started_at", T, False), ("finished_at", T, True),
         ("result", S, False), ("error_type", S, True), ("error_text", S, True),
     ),
+    "planned_syncs": _struct(("sync_id", L, False), ("server_id", L, False), ("planned_at", T, False)),
     "cluster_outputs": _struct(
         ("cluster_id", S, False), ("command", S, False), ("pg_id", S, True),
         ("captured_at", T, False), ("line_no", I, False), ("body", S, False),

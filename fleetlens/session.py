@@ -14,7 +14,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIR_CONF = "spark.checkpoint.dir"
 
@@ -42,6 +42,12 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once with a reliable checkpoint, which also cuts its lineage."""
+    shared_dir(df.sparkSession)  # sets a folder in a local session that has none
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's output under the shared folder."""
     return os.path.join(shared_dir(spark), "fleetlens", *parts)

@@ -12,6 +12,7 @@ from pathlib import Path
 INPUT_TABLES = (
     "target_groups", "updates", "approvals", "computers", "memberships", "install_states",
     "servers", "sync_history", "cluster_outputs", "scrub_requests", "host_probes", "envelopes",
+    "planned_syncs", "update_supersedence",
 )
 
 

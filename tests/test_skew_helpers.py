@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.ranking import previous_within
+from fleetlens.functions.ranking import previous_within, ranked_within, running_within, values_at
 
 
 @pytest.fixture()
@@ -38,6 +38,39 @@ def test_previous_within_matches_lag_with_a_hot_group(uncoalesced):
     assert slices > 1
 
 
+@pytest.fixture()
+def readings(uncoalesced):
+    """One group holds most rows; another has no name."""
+    rows = [("h", i, (i * 37) % 101) for i in range(3000)] + [("c", i, None) for i in range(3)]
+    rows += [(None, i, i % 5) for i in range(2000)]
+    return uncoalesced.createDataFrame(rows, "host string, t long, value long").repartition(6)
+
+
+def test_ranks_keep_rows_without_a_group(readings):
+    got = ranked_within(readings, ["host"], [F.col("t")])
+    want = readings.withColumn("rank", F.row_number().over(Window.partitionBy("host").orderBy("t")))
+    assert got.count() == readings.count()
+    assert got.exceptAll(want).isEmpty()
+
+
+@pytest.mark.parametrize("kind, total", [("max", F.max), ("sum", F.sum)])
+def test_running_values_match_a_window(readings, kind, total):
+    rows = readings if kind == "max" else readings.where("value is not null")
+    got = running_within(rows, ["host"], ["t"], "value", kind)
+    over = Window.partitionBy("host").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    want = rows.withColumn("running", total("value").over(over))
+    assert got.count() == rows.count()
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_values_at_places_of_a_hot_group(readings):
+    rows = readings.where("host is not null").withColumn("value", F.when(F.col("t") % 10 > 0, F.col("value")))
+    got = {r["host"]: r for r in values_at(rows, ["host"], "value", {"first": lambda n: F.lit(1), "last": lambda n: n, "tenth": lambda n: F.lit(10)}).collect()}
+    values = sorted((i * 37) % 101 for i in range(3000) if i % 10)
+    assert tuple(got["h"]) == ("h", 2700, 300, values[0], values[-1], values[9])
+    assert tuple(got["c"]) == ("c", 0, 3, None, None, None)
+
+
 def test_failed_names_of_a_hot_title_are_joined_across_slices(uncoalesced):
     from datetime import datetime
 
