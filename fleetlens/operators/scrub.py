@@ -142,29 +142,32 @@ def weekday_ratio(as_of=AS_OF) -> int:
     return 4 if to_utc_datetime(as_of).weekday() in (6, 0) else 10
 
 
-def scrub_plan(pgs: DataFrame, clean_counts: DataFrame, ratio: int = 7, limit: int | None = None) -> DataFrame:
+def scrub_plan(pgs: DataFrame, clean_counts: DataFrame, ratio: int | Column = 7, limit: int | None = None) -> DataFrame:
     """Per cluster, the ``quota`` active+clean PGs deep-scrubbed longest ago.
 
     ``quota = clean_count div ratio + 1`` (or ``limit``), ``percent = 100 div
-    ratio``.  Unreadable stamps rank oldest; ties go by pg_id.  Ranking is
+    ratio``.  ``ratio`` may be a column of ``clean_counts``, so that clusters differ; where it is
+    null or zero, the quota is 1.  Unreadable stamps rank oldest; ties go by pg_id.  Ranking is
     exact and skew-safe (see :func:`fleetlens.functions.ranking.ranked_within`).
     Columns: cluster_id, pg_id, last_deep_scrub, rank, clean_count, quota, percent.
     """
-    if ratio <= 0:
+    if isinstance(ratio, int) and ratio <= 0:
         raise ValueError("ratio must be positive")
     eligible = pgs.where(F.col("state") == CLEAN_STATE).select("cluster_id", "pg_id", "last_deep_scrub")
+    share = ratio if isinstance(ratio, Column) else F.lit(ratio)
     quotas = clean_counts.select(
-        "cluster_id", "clean_count",
-        (F.lit(limit).cast("long") if limit is not None else (int_div(F.col("clean_count"), F.lit(ratio)) + 1)).alias("quota"),
+        "cluster_id", "clean_count", int_div(F.lit(100), share).alias("percent"),
+        (F.lit(limit).cast("long") if limit is not None else (int_div(F.col("clean_count"), share) + 1)).alias("quota"),
     )
     ranked = ranked_within(eligible, ["cluster_id"], [F.col("last_deep_scrub").asc_nulls_first(), F.col("pg_id").asc()])
+    usual = F.lit(None if isinstance(ratio, Column) else 100 // ratio)
     return (
         ranked.join(quotas, "cluster_id", "left")
         .select(
             "cluster_id", "pg_id", "last_deep_scrub", "rank",
             F.coalesce("clean_count", F.lit(0)).cast("long").alias("clean_count"),
             F.coalesce("quota", F.lit(limit if limit is not None else 1)).cast("long").alias("quota"),
-            F.lit(100 // ratio).cast("int").alias("percent"),
+            F.coalesce("percent", usual).cast("int").alias("percent"),
         )
         .where(F.col("rank") <= F.col("quota"))
     )

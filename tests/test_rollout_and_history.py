@@ -1,13 +1,14 @@
-"""Hand-worked cases for state periods, superseding chains, catalogue age and the scrub calendar."""
+"""Hand-worked cases for state periods, superseding chains, catalogue age and scrub schedules."""
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators.rollout import replaced_by_any
-from fleetlens.operators.scrub import deep_scrub_calendar
+from fleetlens.operators.scrub import deep_scrub_calendar, scrub_plan
 from fleetlens.operators.servers import catalog_freshness, sync_schedule_drift
 from fleetlens.operators.state_history import StateHistoryTable, states_at
 from fleetlens.operators.tree import CycleError
@@ -90,3 +91,11 @@ def test_calendar_gives_each_group_one_turn(spark):
     first = next(r for r in rows if r["pg_id"] == "1.never")
     assert (first["turn"], first["run_at"], first["age_days"]) == (1, datetime(2024, 1, 7, 1), None)
     assert sorted(r["run_at"].day for r in rows if r["cluster_id"] == "new") == [7, 8]
+
+
+def test_each_cluster_may_have_its_own_ratio(spark):
+    pgs = spark.createDataFrame([(c, f"1.{i}", "active+clean", None) for c in "abc" for i in range(9)],
+                                "cluster_id string, pg_id string, state string, last_deep_scrub timestamp")
+    counts = spark.createDataFrame([("a", 8, 4), ("b", 8, 2), ("c", 8, None)], "cluster_id string, clean_count long, ratio int")
+    plan = scrub_plan(pgs, counts, F.col("ratio")).groupBy("cluster_id", "quota", "percent").count()
+    assert {tuple(r) for r in plan.collect()} == {("a", 3, 25, 3), ("b", 5, 50, 5), ("c", 1, None, 1)}
