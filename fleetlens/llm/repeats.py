@@ -8,7 +8,9 @@ are dropped.  Of each set of equal stretches only the first has to be looked
 at; the others repeat it whole.  The first ones go to small indexes by anchor:
 a Burrows-Wheeler transform, kept as runs, with positions sampled where runs
 begin.  Streaming through the text from sample to sample gives the length of
-the match at every position, and so the strings that occur earlier.
+the match at every position, and so the strings that occur earlier.  An anchor
+with too many different stretches for one index has each of its strings hashed
+instead, and the first place of every hash is found by all tasks together.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from fleetlens.llm.storage import saved
 LENGTH = 100  # bytes
 _BATCH = 1 << 17  # bytes hashed together; the arrays then fit the processor's cache
 _INDEX = 1 << 15  # bytes in one index, or one anchor's stretches; small ones sort fastest
+_LARGEST = 1 << 18  # bytes of one anchor's stretches that still go to an index
 _MIX = np.random.default_rng(20).integers(0, 2**63, 32, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES = np.random.default_rng(21).integers(0, 2**64, 256, dtype=np.uint64)
 
@@ -211,6 +214,38 @@ def _earlier(length: int, anchors: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield ranges(rows)
 
 
+def _start_hashes(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From stretches with their bytes: two hashes, which together cover the string, for each start ``k`` of a stretch."""
+    block = 1 << (length.bit_length() - 1)
+    for batch in batches:
+        for part in (batch.slice(k, 1000) for k in range(0, len(batch), 1000)):
+            texts = part.column("data").to_pylist()
+            sizes = np.array([len(t) for t in texts])
+            hashes = _hashes(np.frombuffer(b"".join(texts), np.uint8), block)[block].view(np.int64)
+            counts = sizes - length + 1
+            row = np.repeat(np.arange(len(texts)), counts)
+            k = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+            at = (np.cumsum(sizes) - sizes)[row] + k
+            anchor, doc_id, start = (part.column(c).to_numpy()[row] for c in ("anchor", "doc_id", "start"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (anchor, hashes[at], hashes[at + length - block], doc_id, start, k.astype(np.int32))],
+                ["anchor", "head", "tail", "doc_id", "start", "k"])
+
+
+def _earlier_by_hash(parts: DataFrame, length: int) -> DataFrame:
+    """The byte ranges that ``_earlier`` finds, for anchors with any number of distinct stretches."""
+    starts = parts.mapInArrow(lambda rows: _start_hashes(length, rows), "anchor bigint, head bigint, tail bigint, doc_id bigint, start bigint, k int")
+    first = starts.groupBy("anchor", "head", "tail").agg(F.min(F.struct("doc_id", "start", "k")).alias("p"))
+    new = first.groupBy("p.doc_id", "p.start").agg(F.collect_list("p.k").alias("new"))
+    stretch = parts.select("doc_id", "start", (F.length("data") - length).alias("last"))
+    again = F.array_except(F.sequence(F.lit(0), "last"), F.coalesce("new", F.array().cast("array<int>")))
+    runs = stretch.join(new, ["doc_id", "start"], "left").select("doc_id", "start", again.alias("again")).select(
+        "doc_id", "start", F.explode(F.arrays_zip(
+            F.filter("again", lambda k: ~F.array_contains("again", k - 1)).alias("from"),
+            F.filter("again", lambda k: ~F.array_contains("again", k + 1)).alias("to"))).alias("run"))
+    return runs.select("doc_id", (F.col("start") + F.col("run.from")).alias("start"), (F.col("start") + F.col("run.to") + length).alias("end"))
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(doc_id, start, end)``: byte ranges of ``docs(doc_id, text binary)`` whose strings of ``length`` occur earlier.
 
@@ -225,22 +260,29 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     firsts = saved(firsts, "first-stretches")
     spill = firsts.where(F.size("all") > 1).select(F.explode(F.array_except("all", F.array("p"))).alias("p")).select("p.*")
     copies = again.where("not first").select("doc_id", "start", "n").unionByName(spill)
-    wanted = firsts.groupBy(F.col("p.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("anchor", F.col("p.start").alias("start"), F.col("p.n").alias("n"))).alias("parts"))
+    large = firsts.groupBy("anchor").agg(F.sum(F.col("p.n") + (length - 1)).alias("size")).where(F.col("size") > _LARGEST)
+    large = saved(large.select("anchor", F.lit(True).alias("large")), "large-anchors")
+    any_large = not large.isEmpty()
+    marked = firsts.join(large, "anchor", "left") if any_large else firsts.withColumn("large", F.lit(None).cast("boolean"))
+    wanted = marked.groupBy(F.col("p.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("anchor", F.col("p.start").alias("start"), F.col("p.n").alias("n"), F.coalesce("large", F.lit(False)).alias("large"))).alias("parts"))
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [
-                {"anchor": part["anchor"], "doc_id": doc_id, "start": part["start"],
+                {"anchor": part["anchor"], "large": part["large"], "doc_id": doc_id, "start": part["start"],
                  "data": text[part["start"] : part["start"] + part["n"] + length - 1]}
                 for doc_id, text, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True) for part in parts
             ]
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("data", pa.binary())]))
+            yield pa.RecordBatch.from_pylist(out, pa.schema([("anchor", pa.int64()), ("large", pa.bool_()), ("doc_id", pa.int64()), ("start", pa.int64()), ("data", pa.binary())]))
 
     parts = docs.join(wanted, "doc_id").select("doc_id", "text", "parts").mapInArrow(
-        slices, "anchor bigint, doc_id bigint, start bigint, data binary")
-    parts = parts.repartition("anchor").sortWithinPartitions("anchor")
-    earlier = parts.mapInArrow(lambda rows: _earlier(length, rows), "doc_id bigint, start bigint, end bigint")
+        slices, "anchor bigint, large boolean, doc_id bigint, start bigint, data binary")
+    parts = saved(parts, "stretch-texts") if any_large else parts
+    small = parts.where("not large").drop("large").repartition("anchor").sortWithinPartitions("anchor")
+    earlier = small.mapInArrow(lambda rows: _earlier(length, rows), "doc_id bigint, start bigint, end bigint")
+    if any_large:
+        earlier = earlier.unionByName(_earlier_by_hash(parts.where("large").drop("large"), length))
     return earlier.unionByName(copies.select("doc_id", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end")))
 
 

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from fleetlens.llm import repeats
 from fleetlens.llm.repeats import RunIndex, without_repeats
 
 
@@ -47,6 +48,39 @@ def test_same_as_plain_search(table, length):
     assert all(r.n_bytes == len(docs[r.doc_id].encode()) for r in got)
 
 
+def test_passage_between_many_neighbours(table, monkeypatch):
+    """A passage with other words around it in every text doesn't bring all of them into one index."""
+    pick = random.Random(5)
+    words = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+    passage = words(90)
+    docs = {k: words(70) + passage + words(70) for k in range(4000)}
+    docs |= {k: docs[k - 4000][:150] + words(50) for k in range(4000, 4500)}
+    indexed = repeats._earlier
+
+    def bounded(length, batches):
+        def checked():
+            sizes = {}
+            for batch in batches:
+                for row in batch.to_pylist():
+                    sizes[row["anchor"]] = sizes.get(row["anchor"], 0) + len(row["data"])
+                assert max(sizes.values(), default=0) <= 1 << 18
+                yield batch
+
+        return indexed(length, checked())
+
+    monkeypatch.setattr(repeats, "_earlier", bounded)
+    got = without_repeats(table([*docs.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == plain({k: v.encode() for k, v in docs.items()}, 100)
+
+
+@pytest.mark.parametrize("length", [8, 30, 100])
+def test_same_as_plain_search_without_indexes(table, monkeypatch, length):
+    monkeypatch.setattr(repeats, "_LARGEST", 0)
+    docs = made_up_texts(length)
+    got = without_repeats(table([*docs.items()], "doc_id long, text string"), length=length).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == plain({k: v.encode() for k, v in docs.items()}, length)
+
+
 def test_null_text_and_empty_table(table):
     rows = without_repeats(table([(1, None), (2, "short")], "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == [(1, 0, 0, 0, b""), (2, 5, 0, 0, b"short")]
