@@ -10,6 +10,7 @@ are good, with the share smoothed by that of the host and of all pages.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +33,12 @@ class TreeSettings:
     """How templates are made and judged.
 
     A segment stays as it is when at least ``least_pages`` pages and
-    ``least_share`` of its siblings' pages have it; segments below ``levels`` become one wildcard.
+    ``least_share`` of its siblings' pages have it.
     Shares of good pages within ``alike`` standard errors of the siblings' are
     merged.  ``prior_pages`` weighs the wider share in a template's own, and
     below ``least_good`` it is blocked.
     """
 
-    levels: int = 4
     least_pages: int = 20
     least_share: float = 0.02
     alike: float = 2.0
@@ -68,26 +68,34 @@ def path_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
     """``pages(host, path, good, ...)`` with the ``template`` of each path.
 
     ``good`` is 1, 0 or, without a label, null.  In a template ``*`` stands for any
-    segment and ``+`` for any of the merged ones.
+    segment and ``+`` for any of the merged ones.  A branch is followed down as long
+    as its labelled pages further below are partly good and partly bad.
     """
     segments = F.filter(F.split(F.col("path"), "/"), lambda x: x != "")
-    rows = pages.withColumns({"_segments": segments, "template": F.lit("")})
-    for level in range(settings.levels):
-        rows = rows.withColumn("_segment", F.get("_segments", F.lit(level)))
-        counts = rows.where("_segment is not null").groupBy("host", "template", "_segment").agg(
+    rows = saved(pages.withColumns({"_segments": segments, "template": F.lit("")}), "paths")
+    ended, level = [], 0
+    while True:
+        ended.append(rows.where(F.size("_segments") <= level))
+        rows = rows.where(F.size("_segments") > level).withColumn("_segment", F.get("_segments", F.lit(level)))
+        counts = rows.groupBy("host", "template", "_segment").agg(
             F.count(F.lit(1)).alias("n"), F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("n_good"))
-        total = counts.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("n_good").alias("all_good"))
-        common = counts.where(F.col("n") >= settings.least_pages).join(total, ["host", "template"])
-        common = common.where(F.col("n") >= settings.least_share * F.col("all_n"))
+        mixed = counts.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("n_good").alias("all_good"))
+        mixed = mixed.where((F.col("all_n") >= settings.least_pages) & (F.col("all_good") > 0) & (F.col("all_good") < F.col("all_labelled")))
         share = (F.col("all_good") + 1) / (F.col("all_labelled") + 2)
         error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
         alike = (F.col("labelled") == 0) | (F.abs(F.col("n_good") / F.greatest("labelled", F.lit(1)) - share) <= settings.alike * error)
-        common = common.select("host", "template", "_segment", F.when(alike, "+").otherwise(F.col("_segment")).alias("_name"))
-        rows = rows.join(common, ["host", "template", "_segment"], "left").withColumn(
-            "template", F.when(F.col("_segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.coalesce("_name", F.lit("*"))))
-        ).drop("_name", "_segment")
-    deeper = F.size("_segments") > settings.levels
-    return rows.withColumn("template", F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("_segments")
+        common = F.col("n") >= settings.least_share * F.col("all_n")
+        # a mixed branch without a segment of enough pages still has a row, with a null segment
+        names = saved(mixed.join(counts.where(F.col("n") >= settings.least_pages), ["host", "template"], "left").select(
+            "host", "template", "_segment", F.when(common, F.when(alike, "+").otherwise(F.col("_segment"))).alias("_name")), "segments")
+        if names.isEmpty():
+            break
+        rows = saved(rows.join(names, ["host", "template", "_segment"], "left").withColumn(
+            "template", F.concat("template", F.lit("/"), F.coalesce("_name", F.lit("*")))).drop("_name", "_segment"), "paths")
+        level += 1
+    rest = F.repeat(F.lit("/*"), F.size("_segments") - level)
+    ended.append(rows.withColumn("template", F.concat("template", rest)).drop("_segment"))
+    return reduce(DataFrame.unionByName, ended).drop("_segments")
 
 
 def judged_urls(pages: DataFrame, url_col: str = "url", good_col: str = "good", rules=RULES,

@@ -240,3 +240,10 @@ def test_urls_by_rule_and_template(table):
     assert (got[100].host, got[100].path, got[100].verdict) == ("", "", "allow")
     assert {(got[1000 + k].template, got[1000 + k].verdict) for k in range(400)} == {("/spam/*", "block"), ("/news/*", "allow")}
     assert len(got) == len(rows)
+
+
+def test_urls_that_part_deep_in_their_paths(table):
+    rows = [(k, f"http://shop.site/a/b/c/d/e/{'spam' if k % 4 == 0 else 'news'}/{k}", int(k % 4 > 0)) for k in range(400)]
+    got = judged_urls(table(rows, "page_id long, url string, good int")).collect()
+    assert {(r.page_id % 4 == 0, r.verdict) for r in got} == {(True, "block"), (False, "allow")}
+    assert len(got) == len(rows)
