@@ -1,8 +1,8 @@
 """Judge URLs by rules and, where none fits, by the template of their path.
 
-The paths of each host form a tree.  Going down level by level, a segment that
-few of its siblings' pages share becomes a wildcard, and common segments whose
-labelled pages are as good as their siblings' are merged.  What is left of a
+The paths of each host form a tree.  Going down level by level, a segment whose
+labelled pages are better or worse than its siblings' stays apart.  Of the others,
+common ones are merged, and rare ones become a wildcard.  What is left of a
 path is its template.  A template is blocked when too few of its labelled pages
 are good, with the share smoothed by that of the host and of all pages.
 """
@@ -32,11 +32,11 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 class TreeSettings:
     """How templates are made and judged.
 
-    A segment stays as it is when at least ``least_pages`` pages and
-    ``least_share`` of its siblings' pages have it.
-    Shares of good pages within ``alike`` standard errors of the siblings' are
-    merged.  ``prior_pages`` weighs the wider share in a template's own, and
-    below ``least_good`` it is blocked.
+    A segment of at least ``least_pages`` pages stays as it is when its share of good
+    pages is more than ``alike`` standard errors from the siblings'.  Otherwise it is
+    merged if at least ``least_share`` of its siblings' pages have it.
+    ``prior_pages`` weighs the wider share in a template's own, and below
+    ``least_good`` it is blocked.
     """
 
     least_pages: int = 20
@@ -87,7 +87,7 @@ def path_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
         common = F.col("n") >= settings.least_share * F.col("all_n")
         # a mixed branch without a segment of enough pages still has a row, with a null segment
         names = saved(mixed.join(counts.where(F.col("n") >= settings.least_pages), ["host", "template"], "left").select(
-            "host", "template", "_segment", F.when(common, F.when(alike, "+").otherwise(F.col("_segment"))).alias("_name")), "segments")
+            "host", "template", "_segment", F.when(~alike, F.col("_segment")).when(common, "+").alias("_name")), "segments")
         if names.isEmpty():
             break
         rows = saved(rows.join(names, ["host", "template", "_segment"], "left").withColumn(

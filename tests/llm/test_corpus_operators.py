@@ -242,6 +242,12 @@ def test_urls_by_rule_and_template(table):
     assert len(got) == len(rows)
 
 
+def test_one_bad_section_among_many(table):
+    rows = [(k, f"http://shop.site/section{k % 60}/{k}", int(k % 60 > 0)) for k in range(3000)]
+    got = judged_urls(table(rows, "page_id long, url string, good int")).collect()
+    assert {(r.page_id % 60 == 0, r.verdict) for r in got} == {(True, "block"), (False, "allow")}
+
+
 def test_urls_that_part_deep_in_their_paths(table):
     rows = [(k, f"http://shop.site/a/b/c/d/e/{'spam' if k % 4 == 0 else 'news'}/{k}", int(k % 4 > 0)) for k in range(400)]
     got = judged_urls(table(rows, "page_id long, url string, good int")).collect()
