@@ -3,7 +3,8 @@
 A message quotes with ``>`` at the start of a line, once for each level.  Lines
 of one level in a row are a passage, up to a blank one.  Passages are hashed without regard to
 white space and case, and joined to the message of the same conversation that
-first wrote them.  The outermost quote says what a message replies to.
+first wrote them.  Where nobody wrote a passage as a whole, its single lines and
+sentences are looked for, also within longer passages.  The outermost quote says what a message replies to.
 """
 
 from __future__ import annotations
@@ -23,6 +24,13 @@ def _passage_key(text: Column) -> Column:
     return F.struct(F.xxhash64(plain).alias("x"), F.xxhash64(F.reverse(plain), F.length(plain)).alias("y"))
 
 
+def _pieces(text: Column) -> Column:
+    """A passage, its lines and its sentences, as an array of (whole, text)."""
+    sentences = F.split(F.regexp_replace(text, r"\s+", " "), r"(?<=[.!?]) ")
+    pieces = F.array_distinct(F.concat(F.array(text), F.split(text, "\n"), sentences))
+    return F.transform(F.filter(pieces, lambda x: F.trim(x) != ""), lambda x: F.struct((x == text).alias("whole"), x.alias("text")))
+
+
 def quoted_passages(messages: DataFrame, text_col: str = "text") -> DataFrame:
     """``messages`` with ``passages``: an array of (level, text), level 0 being the message's own words.
 
@@ -65,10 +73,15 @@ def threaded(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "tu
     rows = messages.drop(*new).where(F.col(conv_col).isNotNull() & F.col(turn_col).isNotNull())
     rows = saved(quoted_passages(rows.dropDuplicates([conv_col, turn_col]), text_col), "messages")
     conv, turn = F.col(conv_col).alias("_conv"), F.col(turn_col).alias("_turn")
-    parts = rows.select(conv, turn, F.explode("passages").alias("p")).select("_conv", "_turn", "p.level", _passage_key(F.col("p.text")).alias("_key"))
-    written = parts.where("level = 0").groupBy("_conv", "_key").agg(F.min("_turn").alias("_source"))
-    quoted = parts.where("level > 0").join(written, ["_conv", "_key"], "left")
-    earlier = F.when(F.col("_source") < F.col("_turn"), F.col("_source"))
+    parts = rows.select(conv, turn, F.posexplode("passages").alias("_part", "p"))
+    parts = parts.select("_conv", "_turn", "_part", "p.level", F.explode(_pieces(F.col("p.text"))).alias("p"))
+    parts = parts.select("_conv", "_turn", "_part", "level", "p.whole", _passage_key(F.col("p.text")).alias("_key"))
+    written = parts.where("level = 0").groupBy("_conv", "_key").agg(F.min(F.when(F.col("whole"), F.col("_turn"))).alias("_source"), F.min("_turn").alias("_within"))
+    same, within = (F.when(F.col(c) < F.col("_turn"), F.col(c)) for c in ("_source", "_within"))
+    # whoever wrote all pieces did so no earlier than the last of them was first written
+    quoted = parts.where("level > 0").join(written, ["_conv", "_key"], "left").groupBy("_conv", "_turn", "_part", "level").agg(
+        F.coalesce(F.max(F.when(F.col("whole"), same)), F.max(F.when(F.col("whole"), within)), F.max(within)).alias("_source"))
+    earlier = F.col("_source")
     answers = quoted.groupBy("_conv", "_turn").agg(
         F.max(F.when(F.col("level") == 1, earlier)).alias("reply_to"), F.count(F.lit(1)).alias("n_quoted"), F.count(earlier).alias("n_linked"))
     turns = rows.select(conv, turn).join(answers, ["_conv", "_turn"], "left")

@@ -226,6 +226,19 @@ def test_quotes_link_replies(table):
     assert sorted(r.position for k, r in got.items() if k[0] == 1) == [1, 2, 3, 4, 5]
 
 
+def test_quotes_of_single_lines_and_sentences(table):
+    rows = [
+        (1, 0, "The disk is full. Please check\nit today. Call me.\nRoom 12 is open."),
+        (1, 1, "Which one?"),
+        (1, 2, "> Please check it today.\nDone."),
+        (1, 3, "> room 12 is open.\nThanks."),
+        (1, 4, "> Call me.\n> Room 12 is open.\nI will."),
+        (1, 5, "> Call him.\nWhom?"),
+    ]
+    got = {r.turn: (r.reply_to, r.n_linked) for r in threaded(table(rows, "conv_id long, turn long, text string")).collect()}
+    assert got == {0: (None, 0), 1: (0, 0), 2: (0, 1), 3: (0, 1), 4: (0, 1), 5: (4, 0)}
+
+
 # --- page addresses ---
 
 def test_urls_by_rule_and_template(table):
