@@ -2,7 +2,7 @@
 
 The lines seen so far are kept as runs: tables of line hashes, sorted, with how
 many documents held each line and the largest of their ids.  Each new batch
-is compared with the runs and then adds its own.  When ``FANOUT`` runs have
+adds a run of its own, and the counts of all runs are added up.  When ``FANOUT`` runs have
 gathered on a level, they are merged into one run of the next, so a hash is
 rewritten only once for each level.
 """
