@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import packing
+from fleetlens.functions.ranking import ranked_within
+from fleetlens.llm import mixing, packing
 from fleetlens.llm.decontaminate import with_overlap
 from fleetlens.llm.line_runs import without_repeated_lines
 from fleetlens.llm.repeats import without_repeats
 from fleetlens.llm.shingle_join import near_duplicates
+from fleetlens.llm.storage import saved
 from fleetlens.llm.toxicity import THRESHOLD, train, with_toxicity
 from fleetlens.llm.training_order import training_shards
 from fleetlens.llm.url_templates import judged_urls
@@ -82,3 +84,17 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return near_duplicates(_texts(spark, sf_dir))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
+    size = mixing.n_words(F.col("text")).alias("size")
+    docs = saved(_table(spark, sf_dir, "documents").select("doc_id", "source", size), "document-sizes")
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("size"))
+    weight = F.element_at(F.array(*map(F.lit, (5, 2, 1))), (F.col("rank") - 1) % 3 + 1)
+    ranked = ranked_within(sizes, [], [F.col("source").asc_nulls_last()])
+    targets = saved(mixing.capped_targets(ranked.withColumn("weight", weight)), "source-targets")
+    taken = mixing.mixed(docs.select("doc_id", F.array("source").alias("sources"), "size"), targets)
+    own = targets.select(F.col("source").alias("_source"), F.col("size").alias("source_size"), "target")
+    return taken.join(own, F.col("sources")[0].eqNullSafe(F.col("_source"))).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
