@@ -79,10 +79,13 @@ def parse_cache_status(lines: DataFrame) -> DataFrame:
     return parsed.select(*KEYS, *[F.when(F.col("parse_ok"), F.col(c)).alias(c) for c in COUNTERS], "parse_ok", "tok")
 
 
-def _count_at(pos: str) -> Column:
-    """The list length written at token ``pos``, or null when it is not a whole number."""
-    t = F.get(F.col("tok"), F.col(pos))
-    return F.when(t.rlike(_WHOLE), t.try_cast("int"))
+def _count_at(pos: str | int) -> Column:
+    """The list length written at token ``pos``, or null when it is not a whole number.
+
+    No list is longer than its line, so an absurd length means all tokens that are left.
+    """
+    t, longest = F.get(F.col("tok"), F.col(pos) if isinstance(pos, str) else pos), F.size("tok")
+    return F.when(t.rlike(_WHOLE), F.least(F.coalesce(t.try_cast("long"), longest), longest).cast("int"))
 
 
 def _slice0(start: str, n: str) -> Column:
@@ -99,7 +102,7 @@ def with_arg_lists(parsed: DataFrame) -> DataFrame:
     positions are computed one projection at a time and each is evaluated once.
     """
     staged = (
-        parsed.withColumn("_feat_n", F.when(F.get(F.col("tok"), 14).rlike(_WHOLE), F.get(F.col("tok"), 14).try_cast("int")))
+        parsed.withColumn("_feat_n", _count_at(14))
         .withColumn("_core_pos", 15 + F.coalesce(F.col("_feat_n"), F.lit(0)))
         .withColumn("_core_n", _count_at("_core_pos"))
         .withColumn("_policy_pos", F.col("_core_pos") + 1 + F.coalesce(F.col("_core_n"), F.lit(0)))
@@ -152,6 +155,12 @@ def parse_cache_args(arg_lists: DataFrame) -> DataFrame:
     )
 
 
+def _hit_pct(hits: str, misses: str) -> Column:
+    """Hits as a share of all requests.  The sum is a decimal, since two counters may exceed a bigint."""
+    h, m = (F.col(c).cast("decimal(38,0)") for c in (hits, misses))
+    return truncated_pct(h, h + m)
+
+
 ENTRY_TYPE = "struct<section:string,pos:int,key:string,value:string>"
 
 
@@ -170,8 +179,8 @@ def cache_health(parsed: DataFrame) -> DataFrame:
         "parse_ok",
         truncated_pct(c("cache_used"), c("cache_total")).alias("cache_pct"),
         truncated_pct(c("metadata_used"), c("metadata_total")).alias("metadata_pct"),
-        truncated_pct(c("read_hits"), c("read_hits") + c("read_misses")).alias("read_hit_pct"),
-        truncated_pct(c("write_hits"), c("write_hits") + c("write_misses")).alias("write_hit_pct"),
+        _hit_pct("read_hits", "read_misses").alias("read_hit_pct"),
+        _hit_pct("write_hits", "write_misses").alias("write_hit_pct"),
         "demotions", "promotions", "dirty",
         F.when(c("parse_ok"), F.array_join(c("features"), " ")).alias("features"),
         "policy",
@@ -222,8 +231,8 @@ def cache_interval_hit_rates(parsed: DataFrame) -> DataFrame:
     reset = (F.col("d_read_hits") < 0) | (F.col("d_read_misses") < 0) | (F.col("d_write_hits") < 0) | (F.col("d_write_misses") < 0)
     return lagged.select(
         *KEYS, "prev_observed_at", "d_read_hits", "d_read_misses", "d_write_hits", "d_write_misses",
-        F.when(~reset, truncated_pct(F.col("d_read_hits"), F.col("d_read_hits") + F.col("d_read_misses"))).alias("read_hit_pct"),
-        F.when(~reset, truncated_pct(F.col("d_write_hits"), F.col("d_write_hits") + F.col("d_write_misses"))).alias("write_hit_pct"),
+        F.when(~reset, _hit_pct("d_read_hits", "d_read_misses")).alias("read_hit_pct"),
+        F.when(~reset, _hit_pct("d_write_hits", "d_write_misses")).alias("write_hit_pct"),
     )
 
 

@@ -113,19 +113,9 @@ def compliance_for_group(target_groups: DataFrame, updates: DataFrame, approvals
     return outstanding_installs(install_states, memberships, computers, approved, gid)
 
 
-def compliance_all_groups(target_groups: DataFrame, updates: DataFrame, approvals: DataFrame,
-                          computers: DataFrame, memberships: DataFrame, install_states: DataFrame,
-                          as_of=AS_OF, days: int = 7) -> DataFrame:
-    """Outstanding security installs for every group at once.
-
-    Each group uses its own ancestors' approvals and its listed members.  The
-    (group, approved update) set is at most groups times updates, both
-    catalogue-sized; the history is cut to updates approved for any group; outstanding pairs
-    are joined to memberships by computer and then counted per group in one
-    aggregate.  Its two distinct counts are planned as one shuffle keyed by
-    (group, computer or update), each combined map-side first, so the input
-    is scanned once and a huge group never lands in one task.  Columns: group_id, group_name, computers, pairs, updates.
-    """
+def outstanding_by_group(target_groups: DataFrame, updates: DataFrame, approvals: DataFrame, computers: DataFrame,
+                         memberships: DataFrame, install_states: DataFrame, as_of=AS_OF, days: int = 7) -> DataFrame:
+    """Outstanding (group_id, update_id, computer_id) of every group, from its own ancestors' approvals and listed members."""
     paths = ancestor_paths(target_groups, "group_id", "parent_group_id")
     ok = qualifying_approvals(approvals, as_of, days).select("update_id", F.col("group_id").alias("node"))
     group_approved = (
@@ -137,13 +127,29 @@ def compliance_all_groups(target_groups: DataFrame, updates: DataFrame, approval
     )
     approved = group_approved.select("update_id").distinct()
     current = current_install_states(install_states.join(approved, "update_id", "left_semi"))
-    pairs = (
+    return (
         current.where(is_outstanding())
         .join(computers.select("computer_id"), "computer_id", "left_semi")
         .select("computer_id", "update_id")
         .join(memberships.select("computer_id", "group_id"), "computer_id")
         .join(group_approved, ["group_id", "update_id"], "left_semi")
     )
+
+
+def compliance_all_groups(target_groups: DataFrame, updates: DataFrame, approvals: DataFrame,
+                          computers: DataFrame, memberships: DataFrame, install_states: DataFrame,
+                          as_of=AS_OF, days: int = 7) -> DataFrame:
+    """Outstanding security installs for every group at once.
+
+    Each group uses its own ancestors' approvals and its listed members.  The
+    (group, approved update) set is at most groups times updates, both
+    catalogue-sized; the history is cut to updates approved for any group; outstanding pairs
+    are joined to memberships by computer and then counted per group in one
+    aggregate.  Its two distinct counts are planned as one shuffle keyed by
+    (group, computer or update), each combined map-side first, so the input
+    is scanned once and a huge group never lands in one task.  Columns: group_id, group_name, computers, pairs, updates.
+    """
+    pairs = outstanding_by_group(target_groups, updates, approvals, computers, memberships, install_states, as_of, days)
     by_group = pairs.groupBy("group_id").agg(
         F.count_distinct("computer_id").alias("computers"),
         F.count(F.lit(1)).alias("pairs"),

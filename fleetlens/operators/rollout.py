@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ranking import values_at
 from fleetlens.functions.text import int_div
-from fleetlens.functions.time import utc_date
+from fleetlens.functions.time import AS_OF, instant, utc_date
 from fleetlens.operators.compliance import security_updates
 from fleetlens.operators.installs import PAIR, STATE_SLOTS, current_install_states, is_outstanding, packed_changes
 from fleetlens.operators.tree import ancestor_paths
@@ -22,15 +22,15 @@ def _share(percent: int):
     return lambda n: int_div(n * percent + 99, F.lit(100))
 
 
-def patch_latency(target_groups: DataFrame, updates: DataFrame, approvals: DataFrame, computers: DataFrame,
+def install_waits(target_groups: DataFrame, updates: DataFrame, approvals: DataFrame, computers: DataFrame,
                   memberships: DataFrame, install_states: DataFrame) -> DataFrame:
-    """Time from the approval of a security update to its installation, by severity and month of approval.
+    """Time from the approval of a security update for a computer to its installation.
 
     A computer's update counts from its earliest Install approval for one of the computer's
     groups or their ancestors.  It is installed if it first was so after that, and open if it
     never was and is outstanding.  The history is cut to approved updates and reduced to
     one row per pair before it meets the groups.
-    Columns: severity, approved_month, installed, open, median_days, p90_days.
+    Columns: severity, approved_at and ``wait`` in microseconds, null for an open pair.
     """
     wanted = approvals.where(F.col("action") == INSTALL_ACTION).join(
         security_updates(updates).select("update_id", "severity"), "update_id")
@@ -50,10 +50,16 @@ def patch_latency(target_groups: DataFrame, updates: DataFrame, approvals: DataF
         .join(approved, ["member_group", "update_id"])
         .groupBy(*PAIR).agg(*[F.min(c).alias(c) for c in ("severity", "approved_at", "installed_micros")])
     )
-    waits = pairs.select(
-        "severity", F.trunc(utc_date("approved_at"), "month").alias("approved_month"),
-        (F.col("installed_micros") - F.unix_micros("approved_at")).alias("wait"),
-    ).where(F.col("wait").isNull() | (F.col("wait") >= 0))
+    waits = pairs.select("severity", "approved_at", (F.col("installed_micros") - F.unix_micros("approved_at")).alias("wait"))
+    return waits.where(F.col("wait").isNull() | (F.col("wait") >= 0))
+
+
+def patch_latency(waits: DataFrame) -> DataFrame:
+    """How long the pairs of :func:`install_waits` took, by severity and month of approval.
+
+    Columns: severity, approved_month, installed, open, median_days, p90_days.
+    """
+    waits = waits.select("severity", F.trunc(utc_date("approved_at"), "month").alias("approved_month"), "wait")
     spread = values_at(waits, ["severity", "approved_month"], "wait", {"median": _share(50), "p90": _share(90)})
     return spread.select(
         "severity", "approved_month", F.col("values").alias("installed"), F.col("nulls").alias("open"),
@@ -61,6 +67,24 @@ def patch_latency(target_groups: DataFrame, updates: DataFrame, approvals: DataF
     )
 
 
+def patch_install_odds(waits: DataFrame, as_of=AS_OF) -> DataFrame:
+    """The share of computers that have a security update n days after its approval, by severity.
+
+    Open pairs of :func:`install_waits` count as unfinished after as many days as they have
+    been open, not as failures: the share still without the update is the product of what each day left over.
+    All pairs are first counted by severity and day, so the windows see a few rows.
+    Columns: severity, days, at_risk, installed, share_installed.
+    """
+    waited = F.coalesce("wait", F.unix_micros(instant(as_of)) - F.unix_micros("approved_at"))
+    by_day = waits.groupBy("severity", int_div(waited, F.lit(MICROS_PER_DAY)).cast("int").alias("days")).agg(
+        F.count("wait").alias("installed"), F.count(F.lit(1)).alias("_pairs"))
+    later = Window.partitionBy("severity").orderBy("days").rowsBetween(0, Window.unboundedFollowing)
+    earlier = Window.partitionBy("severity").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    risks = by_day.withColumn("at_risk", F.sum("_pairs").over(later)).where("installed > 0")
+    left = F.product(1 - F.col("installed") / F.col("at_risk")).over(earlier)
+    return risks.select("severity", "days", "at_risk", "installed", (1 - left).alias("share_installed"))
+
+
 def replaced_by_any(updates: DataFrame, links: DataFrame) -> DataFrame:
     """Updates that one of ``updates`` supersedes, directly or through others, per group.
 

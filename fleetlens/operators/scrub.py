@@ -9,8 +9,11 @@ ago, count free scrub slots and judge scrub requests.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
+from heapq import heapreplace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +38,11 @@ STATE_PAIR = r"(?<![^\s,;])(\d+)\s+([a-z_]+(?:\+[a-z_]+)*)(?=[,;\r\n]|$)"
 
 
 def parse_pg_dump(cluster_outputs: DataFrame, id_field: int = 1, state_field: int = 12,
-                  date_field: int = 25, time_field: int = 26) -> DataFrame:
+                  date_field: int = 25, time_field: int = 26, bytes_field: int | None = None) -> DataFrame:
     """PG id, state and last deep-scrub time from each cluster's latest dump.
 
     Field numbers count from 1 and can be changed for other dump layouts.
-    Columns: cluster_id, pg_id, state, last_deep_scrub.
+    Columns: cluster_id, pg_id, state, last_deep_scrub, and ``bytes`` if its field is given (0 if unreadable).
     """
     dumps = cluster_outputs.where(F.col("command") == CMD_PG_DUMP)
     latest = dumps.groupBy("cluster_id").agg(F.max("captured_at").alias("captured_at"))
@@ -48,11 +51,13 @@ def parse_pg_dump(cluster_outputs: DataFrame, id_field: int = 1, state_field: in
     )
     tok = ws_tokens("body")
     stamp = F.concat_ws(" ", F.get(tok, date_field - 1), F.get(tok, time_field - 1))
+    size = [] if bytes_field is None else [F.get(tok, bytes_field - 1)]
     return lines.select(
         "cluster_id",
         F.get(tok, id_field - 1).alias("pg_id"),
         F.get(tok, state_field - 1).alias("state"),
         parse_utc_stamp(stamp).alias("last_deep_scrub"),
+        *[F.when(t.rlike(r"^\d{1,15}$"), t.try_cast("long")).otherwise(0).alias("bytes") for t in size],
     )
 
 
@@ -76,11 +81,11 @@ def status_text(body) -> Column:
 
 
 def state_pairs(body) -> Column:
-    """Array of (pg_count, state) structs found in a status text."""
+    """Array of (pg_count, state) structs found in a status text.  A count beyond bigint is null."""
     text = status_text(body)
     counts = F.regexp_extract_all(text, F.lit(STATE_PAIR), 1)
     states = F.regexp_extract_all(text, F.lit(STATE_PAIR), 2)
-    return F.arrays_zip(F.transform(counts, lambda c: c.cast("long")).alias("pg_count"), states.alias("state"))
+    return F.arrays_zip(F.transform(counts, lambda c: c.try_cast("long")).alias("pg_count"), states.alias("state"))
 
 
 def status_snapshots(cluster_outputs: DataFrame) -> DataFrame:
@@ -102,7 +107,9 @@ def parse_cluster_status(cluster_outputs: DataFrame) -> DataFrame:
 
 
 def _sum_pairs(pairs: Column, keep) -> Column:
-    return F.aggregate(pairs, F.lit(0).cast("long"), lambda acc, p: acc + F.when(keep(p["state"]), p["pg_count"]).otherwise(0))
+    """The sum of the readable counts to ``keep``; null if it exceeds a bigint."""
+    counted = lambda p: F.when(keep(p["state"]), F.coalesce(p["pg_count"], F.lit(0))).otherwise(0)
+    return F.aggregate(pairs, F.lit(0).cast("long"), lambda acc, p: F.try_add(acc, counted(p)))
 
 
 def deep_scrubbing(pairs: Column) -> Column:
@@ -116,7 +123,7 @@ def clean_count(pairs: Column) -> Column:
 def scrub_slots(cluster_outputs: DataFrame, max_scrubs: int = 2) -> DataFrame:
     """Per snapshot: PGs deep scrubbing, and whether another deep scrub may start."""
     per = status_snapshots(cluster_outputs).groupBy("cluster_id", "observed_at").agg(
-        F.sum(deep_scrubbing(F.col("pairs"))).alias("deep_scrubbing")
+        F.try_sum(deep_scrubbing(F.col("pairs"))).alias("deep_scrubbing")
     )
     return per.select(
         "cluster_id", "observed_at", F.coalesce("deep_scrubbing", F.lit(0)).cast("long").alias("deep_scrubbing"),
@@ -185,7 +192,8 @@ def deep_scrub_calendar(pgs: DataFrame, clean_counts: DataFrame, as_of=AS_OF, ru
     start = to_utc_datetime(as_of)
     first = start.replace(hour=run_hour, minute=0, second=0, microsecond=0)
     first += timedelta(days=int(first <= start))
-    clean = F.coalesce("clean_count", F.lit(0))
+    # more than any cluster can hold, so that a week's sum stays within a bigint
+    clean = F.least(F.coalesce("clean_count", F.lit(0)), F.lit(10**15))
     taken, ends = F.lit(0), []
     for day in range(7):
         taken = taken + int_div(clean, F.lit(weekday_ratio(first + timedelta(days=day)))) + 1
@@ -205,6 +213,39 @@ def deep_scrub_calendar(pgs: DataFrame, clean_counts: DataFrame, as_of=AS_OF, ru
     )
 
 
+def deep_scrub_timetable(pgs: DataFrame, start, max_scrubs: int = 2, rate: int = 100_000_000) -> DataFrame:
+    """When each active+clean PG starts and ends its deep scrub if a cluster scrubs all of them without a pause.
+
+    PGs go in the order of :func:`scrub_plan`.  Each starts as soon as one of
+    ``max_scrubs`` slots is free and takes ``bytes div rate + 1`` seconds.  A cluster's PGs
+    pass by in sorted order; only the times at which its slots become free are kept.
+    Columns: cluster_id, pg_id, turn, starts_at, ends_at.
+    """
+    eligible = pgs.where(F.col("state") == CLEAN_STATE).select(
+        "cluster_id", "pg_id", "last_deep_scrub", (int_div("bytes", F.lit(rate)) + 1).alias("seconds")).distinct()
+    order = [F.col("cluster_id"), F.col("last_deep_scrub").asc_nulls_first(), F.col("pg_id"), F.col("seconds")]
+    queue = eligible.repartition("cluster_id").sortWithinPartitions(*order).select("cluster_id", "pg_id", "seconds")
+    first = int(to_utc_datetime(start).timestamp())
+
+    def scheduled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cluster, turn, free = None, 0, []
+        for batch in batches:
+            turns, starts, ends = [], [], []
+            for owner, seconds in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                if owner != cluster or not turn:
+                    cluster, turn, free = owner, 0, [first] * max_scrubs
+                turn += 1
+                turns.append(turn)
+                starts.append(free[0])
+                ends.append(free[0] + seconds)
+                heapreplace(free, ends[-1])
+            columns = [batch.column(0), batch.column(1), pa.array(turns, pa.int32()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["cluster_id", "pg_id", "turn", "starts", "ends"])
+
+    timed = queue.mapInArrow(scheduled, "cluster_id string, pg_id string, turn int, starts bigint, ends bigint")
+    return timed.select("cluster_id", "pg_id", "turn", F.timestamp_seconds("starts").alias("starts_at"), F.timestamp_seconds("ends").alias("ends_at"))
+
+
 def scrub_stamp_changes(pgs: DataFrame, observations: DataFrame) -> DataFrame:
     """Whether each dumped PG's deep-scrub time differs in its latest polled document with a stamp."""
     latest = (

@@ -6,10 +6,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.time import AS_OF
+from fleetlens.functions.time import AS_OF, instant
 from fleetlens.operators import compliance as C
 from fleetlens.operators import groups as G
 from fleetlens.operators import rollout as R
+from fleetlens.operators import rollout_plan as RP
 from fleetlens.operators.installs import current_install_states
 from fleetlens.plans.output import report_date, write_dated
 from fleetlens.schemas import ROOT_GROUP
@@ -64,7 +65,23 @@ def outstanding_age_by_computer(spark: SparkSession, base_dir: str, group: str =
 
 
 def patch_latency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.patch_latency(*_core(spark, base_dir))
+    return R.patch_latency(R.install_waits(*_core(spark, base_dir)))
+
+
+def patch_install_odds(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Odds of having a security update by days since its approval, as known at ``as_of``."""
+    groups, updates, approvals, computers, memberships, states = _core(spark, base_dir)
+    known = R.install_waits(groups, updates, approvals.where(F.col("created_at") <= instant(as_of)), computers, memberships,
+                            states.where(F.col("changed_at") <= instant(as_of)))
+    return R.patch_install_odds(known, as_of)
+
+
+def patch_rollout_plan(spark: SparkSession, base_dir: str, days: int = 7, as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Whole job: write the order in which to roll out updates, and return it as written."""
+    groups, updates, approvals, computers, memberships, states = _core(spark, base_dir)
+    open_pairs = C.outstanding_by_group(groups, updates, approvals, computers, memberships, states, as_of, days)
+    plan = RP.patch_rollout_plan(open_pairs, updates, read_table(spark, base_dir, "update_supersedence"), states)
+    return write_dated(plan, output_dir or job_dir(spark, "patch_rollout_plan", input_key(base_dir)), report_date(as_of))
 
 
 def update_supersedence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:

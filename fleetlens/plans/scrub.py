@@ -88,6 +88,13 @@ def deep_scrub_run(spark: SparkSession, base_dir: str, ratio: int | None = 7, as
     return write_dated(plan, f"{out_dir}/plan", day)
 
 
+def deep_scrub_timetable(spark: SparkSession, base_dir: str, start="2024-02-01 01:00:00", max_scrubs: int = 2,
+                         rate: int = 100_000_000, output_dir: str | None = None) -> DataFrame:
+    """Whole job: write when each clean placement group starts and ends its deep scrub, and return it as written."""
+    timetable = SC.deep_scrub_timetable(SC.parse_pg_dump(_co(spark, base_dir), bytes_field=7), start, max_scrubs, rate)
+    return write_dated(timetable, output_dir or job_dir(spark, "deep_scrub_timetable", input_key(base_dir)), report_date(start))
+
+
 def deep_scrub_calendar(spark: SparkSession, base_dir: str, as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
     """Whole job: write when each clean placement group gets its next deep scrub, and return it as written."""
     co = _co(spark, base_dir)
