@@ -67,5 +67,6 @@ class MergedTable:
         """Write everything so far as a snapshot.  Parts it covers are not read any more and may be deleted."""
         rows = self._parts(spark)
         last = rows.agg(F.max("batch")).first()[0]
-        if last is not None:
+        # a snapshot that is still the newest must not be written over while it is read
+        if last is not None and last != self._written(spark, "snapshots", "through").agg(F.max("through")).first()[0]:
             self._combined(rows).write.mode("overwrite").parquet(f"{self.path}/snapshots/through={last}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.time import AS_OF
 from fleetlens.operators import cache as CA
+from fleetlens.operators import cache_changes
 from fleetlens.plans.output import report_date, write_dated
 from fleetlens.session import input_key, job_dir
 from fleetlens.sources import read_table
@@ -62,3 +63,7 @@ def cache_statistics_run(spark: SparkSession, base_dir: str, as_of=AS_OF, output
         return write_dated(CA.cache_health(parsed).select(*RUN_COLUMNS), out, report_date(as_of))
     finally:
         parsed.unpersist()
+
+
+def cache_behaviour_changes(spark: SparkSession, base_dir: str, penalty: float = 8.5) -> DataFrame:
+    return cache_changes.cache_behaviour_changes(cache_interval_hit_rates(spark, base_dir), penalty)

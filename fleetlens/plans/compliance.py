@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.time import AS_OF, instant
+from fleetlens.operators import auto_approvals as AA
 from fleetlens.operators import compliance as C
 from fleetlens.operators import groups as G
 from fleetlens.operators import rollout as R
@@ -111,3 +112,10 @@ def compliance_report(spark: SparkSession, base_dir: str, group: str = ROOT_GROU
     finally:
         outstanding.unpersist()
     return by_computer.orderBy(F.desc("missing_updates"), "computer_name")
+
+
+def auto_approval_run(spark: SparkSession, base_dir: str, as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Whole job: write the approvals that the servers' rules would newly make, and return them as written."""
+    groups, updates, approvals, computers, memberships, states = _core(spark, base_dir)
+    new = AA.new_rule_approvals(read_table(spark, base_dir, "servers"), updates, approvals, groups, memberships, computers, states)
+    return write_dated(new, output_dir or job_dir(spark, "auto_approval_run", input_key(base_dir)), report_date(as_of))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.time import AS_OF
 from fleetlens.operators import groups as G
 from fleetlens.operators import health as H
+from fleetlens.operators import restarts as RS
 from fleetlens.operators import servers as SV
 from fleetlens.operators.installs import current_install_states
 from fleetlens.plans.output import report_date, write_dated
@@ -160,3 +161,10 @@ def publish_report(spark: SparkSession, base_dir: str, as_of=AS_OF, output_dir:
         for df in cached:
             df.unpersist()
     return written.groupBy("report_date", "section").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def restart_waves(spark: SparkSession, base_dir: str, as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Whole job: write a restart wave for every computer that awaits one, and return the plan as written."""
+    computers, members, groups = _t(spark, base_dir, "computers", "memberships", "target_groups")
+    plan = RS.restart_waves(pending_reboot_computers(spark, base_dir), computers, members, groups)
+    return write_dated(plan, output_dir or job_dir(spark, "restart_waves", input_key(base_dir)), report_date(as_of))

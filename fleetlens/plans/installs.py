@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.time import AS_OF
+from fleetlens.operators import hotspots as HS
 from fleetlens.operators import installs as I
+from fleetlens.operators.problem_days import ProblemDays
 from fleetlens.operators.state_history import StateHistoryTable
 from fleetlens.plans.output import report_date, write_dated
 from fleetlens.session import input_key, job_dir
-from fleetlens.sources import read_table
+from fleetlens.sources import read_table, read_tables
 
 
 def install_state_validation(spark: SparkSession, base_dir: str, as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
@@ -47,3 +49,21 @@ def update_rollout_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_outstanding_by_update(spark: SparkSession, base_dir: str) -> DataFrame:
     current = I.current_install_states(read_table(spark, base_dir, "install_states"))
     return I.outstanding_by_update(current, read_table(spark, base_dir, "updates"))
+
+
+def failure_hotspots(spark: SparkSession, base_dir: str, min_failed: int = 20, min_lift: float = 1.25) -> DataFrame:
+    states, computers, updates, members, groups = read_tables(spark, base_dir, "install_states", "computers", "updates", "memberships", "target_groups")
+    attempts = HS.install_attempts(I.current_install_states(states), computers, updates)
+    return HS.failure_hotspots(attempts, members, groups, min_failed, min_lift)
+
+
+def update_side_effects(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    return HS.update_side_effects(*read_tables(spark, base_dir, "install_states", "updates"), days)
+
+
+def problem_computers_by_period(spark: SparkSession, base_dir: str, first: date = date(2023, 8, 1), last: date = date(2024, 1, 31),
+                                output_dir: str | None = None) -> DataFrame:
+    """Whole job: add the export to the stored daily summaries and answer every period from them."""
+    days = ProblemDays(output_dir or job_dir(spark, "problem_days", input_key(base_dir)))
+    days.add(read_table(spark, base_dir, "install_states"))
+    return days.periods(spark, first, last)
