@@ -163,9 +163,9 @@ def mixed(docs: DataFrame, targets: DataFrame, seed: int = 0, most: int = MOST_R
     gaps = needs.where("_rest > 0").join(first.groupBy("_from").agg(F.max("_upto").alias("_done")), "_from", "left").select(
         "_from", (F.col("_rest") - F.coalesce("_done", F.lit(0))).alias("_gap"))
     # a few candidates of every magnitude are enough to fill a gap smaller than one document
-    small = upto.where("_upto > _rest").join(gaps, "_from").where("size <= _gap").groupBy(
-        "_from", "_gap", F.floor(F.log2("size")).alias("_magnitude"), F.pmod("_key", F.lit(4)).alias("_slot")).agg(
-        F.min(F.struct("_key", "_row", "size")).alias("_doc"))
+    small = upto.where("_upto > _rest").groupBy(
+        "_from", F.floor(F.log2("size")).alias("_magnitude"), F.pmod("_key", F.lit(4)).alias("_slot")).agg(
+        F.min(F.struct("_key", "_row", "size")).alias("_doc")).join(gaps, "_from").where("_doc.size <= _gap")
     taken = F.aggregate(
         F.array_sort(F.collect_list(F.struct((-F.col("_doc.size")).alias("order"), "_doc._key", "_doc._row"))),
         F.struct(F.first("_gap").alias("gap"), F.array().cast("array<bigint>").alias("rows")),
