@@ -286,6 +286,15 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return earlier.unionByName(copies.select("doc_id", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end")))
 
 
+def _in_place(rows: DataFrame) -> DataFrame:
+    """``rows(_id, text)`` with ``doc_id``, which is unique and rises with ``_id``: the id itself where all are unique."""
+    if rows.groupBy("_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or _id is null").isEmpty():
+        return rows.withColumn("doc_id", F.col("_id"))
+    order = [F.col("_id").asc_nulls_last(), F.md5(F.coalesce("text", F.lit(b"")))]
+    sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return saved(sorted_rows.withColumn("doc_id", F.monotonically_increasing_id()), "ordered-texts")
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """``(id, n_bytes, n_removed, n_spans, kept)``: each text's UTF-8 bytes without those found earlier.
 
@@ -293,10 +302,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     in a document with a smaller id, or further ahead in the same one.  All
     strings are judged on the texts as given.  ``kept`` is binary, since a cut
     may fall inside a character; ``n_spans`` counts the maximal removed runs.
-    A null text is empty.  Ids must be unique and not null.
+    A null text is empty.  Rows that share an id follow each other by a hash of their text, and rows
+    without one come last, so of equal rows the first keeps its text.
     """
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    spans = repeated_ranges(rows, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).cast("binary").alias("text"))
+    rows = _in_place(rows)
+    spans = repeated_ranges(rows.select("doc_id", "text"), length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -312,6 +323,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 out.append({"doc_id": doc_id, "n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": n_spans, "kept": kept})
             yield pa.RecordBatch.from_pylist(out, pa.schema([(c, pa.int64()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")] + [("kept", pa.binary())]))
 
-    joined = rows.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    joined = rows.join(spans, "doc_id", "left").select("_id", "text", "spans")
     out = joined.mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return out.withColumnRenamed("doc_id", id_col)

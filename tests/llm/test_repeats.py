@@ -100,3 +100,12 @@ def test_index_matches_direct_comparison():
         assert lengths[place] == shared
     assert index.run_length.sum() == len(whole)
     assert len(index.run_length) < len(whole)
+
+
+def test_repeated_and_missing_ids(table):
+    """Of equal rows the first keeps its text; a row without an id comes after all others."""
+    text, other = "".join(random.Random(1).choices("abcdef ", k=400)), "".join(random.Random(2).choices("abcdef ", k=300))
+    rows = [(7, text), (7, text), (9, other), (None, other), (None, None), (3, "short"), (3, "short")]
+    got = without_repeats(table(rows, "doc_id long, text string")).collect()
+    want = [(7, 0, text), (7, 400, ""), (9, 0, other), (None, 300, ""), (None, 0, ""), (3, 0, "short"), (3, 0, "short")]
+    assert sorted(((r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in got), key=str) == sorted(want, key=str)
