@@ -65,14 +65,23 @@ def threaded(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "tu
     chain of replies begins; ``depth`` in that chain; ``n_linked`` quoted
     passages found in earlier turns of ``n_quoted``; and ``position`` in the
     conversation, threads by their first turn and replies below what they answer.
-    A quote of words that nobody wrote earlier links to nothing.  Rows without a
-    conversation or a turn are left out, and of rows that share both only one stays.
+    A quote of words that nobody wrote earlier links to nothing.  Messages of one
+    turn follow each other by a hash of their text.  A message without a conversation or a turn
+    is a conversation of its own.  Of rows that are equal in every column one stays.
     Columns of these names are replaced.
     """
     new = ["reply_to", "thread", "depth", "n_quoted", "n_linked", "position", "passages"]
-    rows = messages.drop(*new).where(F.col(conv_col).isNotNull() & F.col(turn_col).isNotNull())
-    rows = saved(quoted_passages(rows.dropDuplicates([conv_col, turn_col]), text_col), "messages")
-    conv, turn = F.col(conv_col).alias("_conv"), F.col(turn_col).alias("_turn")
+    rows = messages.drop(*new).dropDuplicates()
+    placeless = F.col(conv_col).isNull() | F.col(turn_col).isNull()
+    own = F.array_join(F.transform(F.filter("passages", lambda x: x["level"] == 0), lambda x: x["text"]), "\n\n")
+    alone = quoted_passages(rows.where(placeless), text_col)
+    alone = alone.withColumns({
+        text_col: own, "reply_to": F.lit(None).cast(rows.schema[turn_col].dataType), "thread": F.col(turn_col), "depth": F.lit(0).cast("bigint"),
+        "n_quoted": F.size(F.filter("passages", lambda x: x["level"] > 0)).cast("bigint"), "n_linked": F.lit(0).cast("bigint"), "position": F.lit(1)})
+    # places stand in for turns, since several messages may share one
+    rows = ranked_within(rows.where(~placeless), [conv_col], [F.col(turn_col), F.xxhash64(*rows.columns)], "_at")
+    rows = saved(quoted_passages(rows, text_col), "messages")
+    conv, turn = F.col(conv_col).alias("_conv"), F.col("_at").alias("_turn")
     parts = rows.select(conv, turn, F.posexplode("passages").alias("_part", "p"))
     parts = parts.select("_conv", "_turn", "_part", "p.level", F.explode(_pieces(F.col("p.text"))).alias("p"))
     parts = parts.select("_conv", "_turn", "_part", "level", "p.whole", _passage_key(F.col("p.text")).alias("_key"))
@@ -85,18 +94,17 @@ def threaded(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "tu
     answers = quoted.groupBy("_conv", "_turn").agg(
         F.max(F.when(F.col("level") == 1, earlier)).alias("reply_to"), F.count(F.lit(1)).alias("n_quoted"), F.count(earlier).alias("n_linked"))
     turns = rows.select(conv, turn).join(answers, ["_conv", "_turn"], "left")
-    before = ranked_within(turns.select("_conv", "_turn"), ["_conv"], [F.col("_turn")], "_rank")
-    before = saved(before, "turns")
-    previous = before.select("_conv", (F.col("_rank") + 1).alias("_rank"), F.col("_turn").alias("_before"))
-    turns = turns.join(before.join(previous, ["_conv", "_rank"], "left").select("_conv", "_turn", "_before"), ["_conv", "_turn"])
     # a message without a linked quote follows the one before it on the same thread
-    turns = turns.select("_conv", "_turn", F.coalesce("reply_to", "_before").alias("reply_to"), F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"),
+    before = F.when(F.col("_turn") > 1, F.col("_turn") - 1)
+    turns = turns.select("_conv", "_turn", F.coalesce("reply_to", before).alias("reply_to"), F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"),
                          F.coalesce("n_linked", F.lit(0)).alias("n_linked"), F.col("reply_to").isNotNull().alias("_branch"))
-    placed = _chains(turns)
-    own = F.array_join(F.transform(F.filter("passages", lambda x: x["level"] == 0), lambda x: x["text"]), "\n\n")
-    out = rows.withColumn(text_col, own).drop("passages").join(
-        placed, (F.col(conv_col) == F.col("_conv")) & (F.col(turn_col) == F.col("_turn"))).drop("_conv", "_turn")
-    return ranked_within(out, [conv_col], [F.col("thread"), F.col("depth"), F.col(turn_col)], "position")
+    placed = ranked_within(_chains(turns), ["_conv"], [F.col("thread"), F.col("depth"), F.col("_turn")], "position")
+    for place in ("reply_to", "thread"):
+        named = rows.select(conv, F.col("_at").alias(place), F.col(turn_col).alias("_named"))
+        placed = placed.join(named, ["_conv", place], "left").drop(place).withColumnRenamed("_named", place)
+    out = rows.withColumn(text_col, own).join(placed, (F.col(conv_col) == F.col("_conv")) & (F.col("_at") == F.col("_turn")))
+    names = [*messages.drop(*new).columns, "reply_to", "thread", "depth", "n_quoted", "n_linked", "position"]
+    return out.select(*names).unionByName(alone.select(*names))
 
 
 def _chains(turns: DataFrame) -> DataFrame:

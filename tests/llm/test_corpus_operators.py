@@ -216,12 +216,12 @@ def test_quotes_link_replies(table):
         (1, 3, ">> Which disk is full?\n> The second one.\n\nThanks.\n> words nobody wrote"),
         (1, 4, None),
         (2, 0, "> The second one.\nother conversation"),
-        (None, 1, "lost"),
+        (None, 1, "on its own"),
     ]
     got = {(r.conv_id, r.turn): r for r in threaded(table([(*r, "u") for r in rows], "conv_id long, turn long, text string, depth string")).collect()}
-    assert len(got) == 6
+    assert len(got) == 7
     assert got[1, 3].text == "Thanks." and got[1, 4].text == ""
-    assert {k: v.reply_to for k, v in got.items()} == {(1, 0): None, (1, 1): 0, (1, 2): 0, (1, 3): 1, (1, 4): 3, (2, 0): None}
+    assert {k: v.reply_to for k, v in got.items()} == {(1, 0): None, (1, 1): 0, (1, 2): 0, (1, 3): 1, (1, 4): 3, (2, 0): None, (None, 1): None}
     assert (got[1, 3].n_quoted, got[1, 3].n_linked) == (3, 2)
     assert sorted(r.position for k, r in got.items() if k[0] == 1) == [1, 2, 3, 4, 5]
 
