@@ -200,10 +200,11 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     with; ``component_id`` is the smallest id reachable by links; ``kept`` marks
     the vector of that id.  Vectors that are null, empty or zero, or hold null or
     non-finite components, and vectors of different lengths don't link.
-    Ids must be unique and not null.
+    Every row comes back once.  Rows that share an id share its results: the most links and
+    the smallest component; rows without an id link with nothing.
     """
     ids = vectors.select(F.col(id_col).cast("bigint").alias("vec_id"))
-    given = vectors.where(F.col(part_col).isNotNull() & F.col(vector_col).isNotNull()).select(
+    given = vectors.where(F.col(id_col).isNotNull() & F.col(part_col).isNotNull() & F.col(vector_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("vec_id"), F.col(part_col).cast("string").alias("part"), F.col(vector_col).cast("array<double>"))
     units = saved(given.mapInArrow(_units, "vec_id bigint, part string, vector bigint, unit binary"), "units")
     distinct = saved(units.groupBy("part", "vector").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("n"), F.first("unit").alias("unit")), "vectors")
@@ -241,7 +242,8 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         .join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
         .select("part", "vector", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
     )
-    linked = units.select("vec_id", "part", "vector").join(by_vector, ["part", "vector"]).select("vec_id", "n_links", "component_id")
+    linked = units.select("vec_id", "part", "vector").join(by_vector, ["part", "vector"]).groupBy("vec_id").agg(
+        F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     out = ids.join(linked, "vec_id", "left").select(
         F.col("vec_id").alias(id_col), F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     return out.withColumn("kept", F.col(id_col) == F.col("component_id"))
