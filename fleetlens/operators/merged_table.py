@@ -19,9 +19,13 @@ from pyspark.sql.types import LongType, StructType
 
 
 class MergedTable:
-    """``schema`` holds the keys and the columns of ``merge``, which names each one's combining aggregate."""
+    """``schema`` holds the keys and the columns of ``merge``, which names each one's combining aggregate.
 
-    def __init__(self, path: str, schema: StructType | str, merge: dict[str, Callable[[str], Column]]):
+    ``folders`` names columns whose values get folders of their own, so that a read can leave most of them out.
+    """
+
+    def __init__(self, path: str, schema: StructType | str, merge: dict[str, Callable[[str], Column]], folders: tuple[str, ...] = ()):
+        self.folders = folders
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.merge = merge
@@ -58,10 +62,12 @@ class MergedTable:
         part comes after all earlier ones.
         """
         batch = time.time_ns() if batch is None else batch
-        self._combined(rows).write.mode("overwrite").parquet(f"{self.path}/parts/batch={batch}")
+        self._combined(rows).write.mode("overwrite").partitionBy(*self.folders).parquet(f"{self.path}/parts/batch={batch}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._combined(self._parts(spark))
+    def read(self, spark: SparkSession, where: Column | str | None = None) -> DataFrame:
+        """The combined rows.  ``where`` limits what is read and combined; it may use ``batch``."""
+        parts = self._parts(spark)
+        return self._combined(parts if where is None else parts.where(where))
 
     def compact(self, spark: SparkSession) -> None:
         """Write everything so far as a snapshot.  Parts it covers are not read any more and may be deleted."""
@@ -69,4 +75,4 @@ class MergedTable:
         last = rows.agg(F.max("batch")).first()[0]
         # a snapshot that is still the newest must not be written over while it is read
         if last is not None and last != self._written(spark, "snapshots", "through").agg(F.max("through")).first()[0]:
-            self._combined(rows).write.mode("overwrite").parquet(f"{self.path}/snapshots/through={last}")
+            self._combined(rows).write.mode("overwrite").partitionBy(*self.folders).parquet(f"{self.path}/snapshots/through={last}")

@@ -302,6 +302,37 @@ def deciding_polls(scrub_requests: DataFrame, observations: DataFrame, timeout_s
     return joined.groupBy("cluster_id", "pg_id", "requested_at").agg(F.min("hit").alias("hit"))
 
 
+def request_answers(scrub_requests: DataFrame, observations: DataFrame, timeout_s: int = 151) -> DataFrame:
+    """Per scrub request, the first poll that answers it in time and the first that does so later.
+
+    An answer shows deep scrubbing or a changed stamp.
+    Columns: cluster_id, pg_id, requested_at, old_stamp, in_time, late.
+    """
+    key = ["cluster_id", "pg_id", "requested_at"]
+    polls = observations.select("cluster_id", "pg_id", "observed_at", "state", "last_deep_scrub")
+    met = scrub_requests.select(*key, "old_stamp").join(polls, ["cluster_id", "pg_id"], "left")
+    answer = poll_verdict(F.col("state"), F.col("last_deep_scrub"), F.col("old_stamp")).isNotNull() & (F.col("observed_at") >= F.col("requested_at"))
+    late = F.col("observed_at") > alert_time(timeout_s)
+    return met.groupBy(*key).agg(
+        F.min("old_stamp").alias("old_stamp"), F.min(F.when(answer & ~late, F.col("observed_at"))).alias("in_time"),
+        F.min(F.when(answer & late, F.col("observed_at"))).alias("late"))
+
+
+def timeout_alerts(scrub_requests: DataFrame, cluster_outputs: DataFrame, timeout_s: int = 151) -> DataFrame:
+    """Requests that ran out of time before the newest row of any cluster, and when the scrub showed up after all.
+
+    Columns: cluster_id, pg_id, requested_at, alert_at, resolved_at.
+    """
+    answers = request_answers(scrub_requests, parse_pg_query(cluster_outputs), timeout_s)
+    newest = cluster_outputs.agg(F.max("captured_at").alias("_newest"))
+    return answers.join(newest).where(F.col("in_time").isNull() & (alert_time(timeout_s) < F.col("_newest"))).select(
+        "cluster_id", "pg_id", "requested_at", alert_time(timeout_s).alias("alert_at"), F.col("late").alias("resolved_at"))
+
+
+def alert_time(timeout_s: int) -> Column:
+    return F.col("requested_at") + F.make_dt_interval(secs=F.lit(timeout_s))
+
+
 def request_outcomes(decided: DataFrame) -> DataFrame:
     """The outcome of each request from its deciding poll.  Columns: cluster_id, pg_id, requested_at, outcome."""
     return decided.select(

@@ -47,6 +47,10 @@ def scrub_confirmations(spark: SparkSession, base_dir: str, timeout_s: int = 151
     return SC.scrub_confirmations(read_table(spark, base_dir, "scrub_requests"), SC.parse_pg_query(co), timeout_s)
 
 
+def scrub_timeout_alerts_batch(spark: SparkSession, base_dir: str, timeout_s: int = 151) -> DataFrame:
+    return SC.timeout_alerts(read_table(spark, base_dir, "scrub_requests"), _co(spark, base_dir), timeout_s)
+
+
 def scrub_outcome_summary(spark: SparkSession, base_dir: str, timeout_s: int = 151) -> DataFrame:
     return SC.scrub_outcome_summary(scrub_confirmations(spark, base_dir, timeout_s))
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from fleetlens.operators import notify as N
+from fleetlens.operators.digests import notification_digests as notification_digests_of
 from fleetlens.operators.merged_table import MergedTable
 from fleetlens.session import input_key, job_dir
 from fleetlens.streaming.sources import read_stream
@@ -77,3 +78,36 @@ def notification_outbox_once(spark: SparkSession, base_dir: str, username: str =
     start_outbox_once(read_stream(spark, base_dir, "envelopes"), root, username, color, available_now=True).awaitTermination()
     return first_post_table(root).read(spark).select(F.col("first.envelope_id").alias("envelope_id"), F.explode("first.records").alias("r")).select(
         "envelope_id", "r.pos", "r.payload")
+
+
+def digest_table(root: str) -> MergedTable:
+    """Per message id what its first delivery says; records without an id are kept by envelope."""
+    said = "records:array<struct<pos:int,repository:string,sent_at:timestamp,message:string>>"
+    return MergedTable(f"{root}/messages", f"message_id string, own_envelope bigint, first struct<received_at:timestamp,envelope_id:bigint,{said}>", {"first": F.min})
+
+
+def start_digests(envelope_stream: DataFrame, root: str, available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
+    """Keep each message once, from its first delivery, for :func:`current_digests` to join into bursts."""
+    table = digest_table(root)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        own = F.when(F.col("message_id").isNull(), F.col("envelope_id")).alias("own_envelope")
+        said = F.struct("pos", N.repository_of("message").alias("repository"), "sent_at", "message")
+        by_envelope = batch.groupBy("message_id", own, "received_at", "envelope_id").agg(F.sort_array(F.collect_list(said)).alias("records"))
+        table.add(by_envelope.select("message_id", "own_envelope", F.struct("received_at", "envelope_id", "records").alias("first")), batch_id)
+
+    return run_batches(N.explode_notifications(envelope_stream, keep_received=True), f"{root}/checkpoint", keep, [table],
+                       available_now, processing_time)
+
+
+def current_digests(spark: SparkSession, root: str, gap_s: int = 300) -> DataFrame:
+    """The bursts of all messages so far; a late message may have joined two of them."""
+    rows = digest_table(root).read(spark).select("first.envelope_id", F.explode("first.records").alias("r")).select("envelope_id", "r.*")
+    return notification_digests_of(rows, gap_s)
+
+
+def notification_digests(spark: SparkSession, base_dir: str, gap_s: int = 300, output_dir: str | None = None) -> DataFrame:
+    """Run the digest stream over everything available and return one chat message per burst."""
+    root = output_dir or job_dir(spark, "notification_digests", input_key(base_dir))
+    start_digests(read_stream(spark, base_dir, "envelopes"), root, available_now=True).awaitTermination()
+    return current_digests(spark, root, gap_s)

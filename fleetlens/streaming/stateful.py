@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.time import utc_floor
+from fleetlens.functions.time import utc_date, utc_floor
 from fleetlens.operators import notify as N
 from fleetlens.operators import scrub as SC
 from fleetlens.operators.installs import packed_changes, unpacked_states
@@ -106,11 +106,18 @@ _REQUEST = "cluster_id string, pg_id string, requested_at timestamp"
 _POLL = "cluster_id string, pg_id string, observed_at timestamp, state string, last_deep_scrub timestamp"
 
 
+def near_days(rows: DataFrame, moment: str, before_s: int, after_s: int) -> Column:
+    """A condition for ``day``: the UTC days that lie up to so many seconds before or after a moment in ``rows``."""
+    ends = (utc_date(F.timestamp_seconds(F.unix_seconds(moment) + s)) for s in (-before_s, after_s))
+    days = rows.select(F.explode(F.sequence(*ends)).alias("day")).distinct().collect()
+    return F.col("day").isin([r["day"] for r in days])
+
+
 def scrub_tables(root: str) -> tuple[MergedTable, MergedTable, MergedTable]:
-    """All requests, all polls, and per request the poll that decides so far."""
+    """All requests and polls by day, and per request the poll that decides so far."""
     return (
-        MergedTable(f"{root}/requests", f"{_REQUEST}, old_stamp timestamp", {"old_stamp": F.min}),
-        MergedTable(f"{root}/polls", _POLL, {}),
+        MergedTable(f"{root}/requests", f"{_REQUEST}, day date, old_stamp timestamp", {"old_stamp": F.min}, folders=("day",)),
+        MergedTable(f"{root}/polls", f"{_POLL}, day date", {}, folders=("day",)),
         MergedTable(f"{root}/outcomes", f"{_REQUEST}, hit struct<observed_at:timestamp,v:int>", {"hit": F.min}),
     )
 
@@ -119,7 +126,8 @@ def start_scrub_confirmations(scrub_requests: DataFrame, cluster_outputs: DataFr
                               available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
     """Judge scrub requests while they and the polls arrive in any order.
 
-    New requests meet all polls so far, and new polls all earlier requests.  The
+    New requests meet the polls of the days in which they can be decided, and
+    new polls the requests that they can decide, so a batch reads a day or two of history.  The
     earliest poll that decides a request wins, whenever it came.
     """
     requests, polls, outcomes = scrub_tables(root)
@@ -130,11 +138,13 @@ def start_scrub_confirmations(scrub_requests: DataFrame, cluster_outputs: DataFr
     def judge(batch: DataFrame, batch_id: int) -> None:
         new_requests = batch.where("request is not null").select("cluster_id", "pg_id", "request.*")
         new_polls = batch.where("poll is not null").select("cluster_id", "pg_id", "poll.*")
-        requests.add(new_requests, batch_id)
-        polls.add(new_polls, batch_id)
+        requests.add(new_requests.withColumn("day", utc_date("requested_at")), batch_id)
+        polls.add(new_polls.withColumn("day", utc_date("observed_at")), batch_id)
         spark = batch.sparkSession
-        hits = SC.deciding_polls(new_requests, polls.read(spark), timeout_s).unionByName(
-            SC.deciding_polls(requests.read(spark), new_polls, timeout_s))
+        known_polls = polls.read(spark, near_days(new_requests, "requested_at", 0, timeout_s + 1))
+        known_requests = requests.read(spark, near_days(new_polls, "observed_at", timeout_s + 1, 0))
+        hits = SC.deciding_polls(new_requests, known_polls, timeout_s).unionByName(
+            SC.deciding_polls(known_requests, new_polls, timeout_s).where("hit is not null"))
         outcomes.add(hits, batch_id)
 
     both = asked.unionByName(seen, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from fleetlens.operators.state_table import CurrentStateTable
 from fleetlens.plans import compliance, notify, scrub
 from fleetlens.schemas import TABLES
 from fleetlens.sources import read_table
-from fleetlens.streaming import outbox, stateful
+from fleetlens.streaming import outbox, scrub_alerts, stateful
 from fleetlens.streaming.sources import read_stream
 
 
@@ -29,6 +29,8 @@ def bag(df, cols=None):
     (stateful.install_state_stream, compliance.current_install_states_query),
     (stateful.cluster_state_timeline, scrub.cluster_state_timeline_batch),
     (stateful.scrub_confirmations, scrub.scrub_confirmations),
+    (scrub_alerts.scrub_timeout_alerts, scrub.scrub_timeout_alerts_batch),
+    (outbox.notification_digests, notify.notification_digests_batch),
 ])
 def test_stream_equals_batch_and_restart_adds_nothing(spark, odd_dir, scratch, stream, batch):
     first = stream(spark, odd_dir, output_dir=scratch)
@@ -80,6 +82,8 @@ def test_merge_is_order_free_and_redelivery_harmless(spark, odd_dir, scratch):
     (["envelopes"], "received_at", stateful.repository_push_counts_hourly, notify.repository_push_counts_hourly_batch),
     (["envelopes"], "received_at", outbox.notification_outbox_once, notify.first_delivery_payloads),
     (["cluster_outputs", "scrub_requests"], None, stateful.scrub_confirmations, scrub.scrub_confirmations),
+    (["cluster_outputs", "scrub_requests"], None, scrub_alerts.scrub_timeout_alerts, scrub.scrub_timeout_alerts_batch),
+    (["envelopes"], "received_at", outbox.notification_digests, notify.notification_digests_batch),
 ])
 def test_input_in_three_files_newest_first(spark, small_dir, scratch, monkeypatch, tables, order, stream, batch):
     """Restarted after each file, and compacted after the second."""
