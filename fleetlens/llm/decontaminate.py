@@ -4,7 +4,8 @@ Every task builds a suffix array over the words of its own batch of training
 text, a shard.  Each suffix of the test items is then looked up in it by binary
 search, which yields the places where the whole window occurs.  The test items
 are the stated query set: they go to the tasks in blocks of a bounded number of
-words, one pass for each block, so their total size has no limit.
+words, one pass for each block.  After every few blocks the result is written, so
+that a task never holds more of them, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fleetlens.llm.storage import saved
 from fleetlens.llm.words import alnum_words
 
 WINDOW = 13  # words
 BLOCK_WORDS = 1_000_000
+BLOCKS_AT_ONCE = 4
 
 _FOUND = "_bench_found"
 _FOUND_TYPE = "struct<n_words:bigint,spans:array<int>,items:array<bigint>,longest:int>"
@@ -36,7 +39,7 @@ class TestBlock:
     lengths: np.ndarray  # words per window
     item_from: np.ndarray  # where each window's items begin in ``items``
     items: np.ndarray
-    following: np.ndarray  # the window one word further in the same item, or -1
+    following: np.ndarray  # pairs of windows of which some item has the second one word after the first, as first * len(keys) + second
 
 
 def _packed(rows: np.ndarray) -> np.ndarray:
@@ -49,7 +52,7 @@ def test_block(rows: list[Row], window: int = WINDOW) -> TestBlock | None:
     vocabulary: dict[bytes, int] = {}
     windows: dict[tuple[int, ...], int] = {}
     items: list[set[int]] = []
-    following: list[int] = []
+    following: set[tuple[int, int]] = set()
     for row in rows:
         ids = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in alnum_words(row.text and row.text.encode())]
         before = -1
@@ -58,10 +61,10 @@ def test_block(rows: list[Row], window: int = WINDOW) -> TestBlock | None:
             at = windows.setdefault(key, len(windows))
             if at == len(items):
                 items.append(set())
-                following.append(-1)
-            items[at].add(row.item_id)
+            if row.item_id is not None:
+                items[at].add(row.item_id)
             if before >= 0:
-                following[before] = at
+                following.add((before, at))
             before = at
     if not windows:
         return None
@@ -71,7 +74,7 @@ def test_block(rows: list[Row], window: int = WINDOW) -> TestBlock | None:
     counts = np.array([len(x) for x in items])
     return TestBlock(vocabulary, _packed(padded), np.array([len(k) for k in windows]),
                      np.concatenate([[0], np.cumsum(counts)]), np.array([i for x in items for i in sorted(x)], np.int64),
-                     np.array(following))
+                     np.array([a * len(windows) + b for a, b in following], np.int64))
 
 
 class SuffixArray:
@@ -132,10 +135,13 @@ def _search(texts: list[bytes | None], before: list[dict | None], block: TestBlo
     order = np.argsort(place, kind="stable")
     hit, place = hit[order], place[order]
     length = block.lengths[hit]
-    # a verbatim match runs on while the next word starts the next window
-    goes_on = (place[1:] == place[:-1] + 1) & (block.following[hit[:-1]] == hit[1:]) if len(hit) else np.zeros(0, bool)
-    run = np.concatenate([[0], np.cumsum(~goes_on)]) if len(hit) else np.zeros(0, np.int64)
-    run_words = np.bincount(run) + length[np.flatnonzero(np.diff(run, prepend=-1))] - 1 if len(hit) else run
+    # a verbatim match runs on while the next word starts a next window; shorter items stand alone
+    whole = np.flatnonzero(length == window)
+    first, second = hit[whole][:-1], hit[whole][1:]
+    goes_on = (np.diff(place[whole]) == 1) & np.isin(first * len(block.keys) + second, block.following)
+    run = np.cumsum(np.concatenate([[0], ~goes_on]))[: len(whole)]
+    match_words = length.copy()
+    match_words[whole] = np.bincount(run)[run] + window - 1
     owner = np.searchsorted(bounds, place, "right") - 1
     at = np.searchsorted(owner, np.arange(len(texts) + 1))
     out = []
@@ -147,7 +153,7 @@ def _search(texts: list[bytes | None], before: list[dict | None], block: TestBlo
             windows = np.unique(hit[found])
             items = {int(i) for w in windows for i in block.items[block.item_from[w] : block.item_from[w + 1]]}
             old = {"spans": _merged(old["spans"], spans).tolist(), "items": sorted(items.union(old["items"])),
-                   "longest": max(old["longest"], int(run_words[run[found]].max()))}
+                   "longest": max(old["longest"], int(match_words[found].max()))}
         out.append({**old, "n_words": size})
     return out
 
@@ -158,9 +164,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
 
     Its fields: ``n_words``; ``spans``, the word ranges [start, end) inside
     windows of ``window`` test words, flat and disjoint; ``items``, the ids of
-    the items found; and ``longest``, the words of the longest verbatim match.
+    the items found; and ``longest``, the words of the longest stretch in which
+    every window follows the one before it in some item of the same block.
     ``benchmark`` has ``item_id`` and ``text``.  Null and empty texts have no
-    words and hold nothing; items without words are found nowhere.  With
+    words and hold nothing; items without words are found nowhere.  An item
+    without an id gives spans but no entry in ``items``.  With
     ``keep_text=False`` the text doesn't travel back from the search.
     """
     spark = docs.sparkSession
@@ -183,6 +191,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                 yield pa.RecordBatch.from_arrays([new if c == _FOUND else batch.column(names.index(c)) for c in kept], names=kept)
 
         found = found.mapInArrow(search, found.select(*kept).schema)
+        if k % BLOCKS_AT_ONCE == BLOCKS_AT_ONCE - 1 and k < n_blocks - 1:
+            found = saved(found, "benchmark-matches")
     return found
 
 
