@@ -1,8 +1,9 @@
 """Drop lines that many documents repeat, with sorted runs of line hashes.
 
 The lines seen so far are kept as runs: tables of line hashes, sorted, with how
-many documents held each line and the largest of their ids.  Each new batch
-adds a run of its own, and the counts of all runs are added up.  When ``FANOUT`` runs have
+many documents held each line and the largest of their ids.  Each new batch is
+joined with the runs, which tells its new lines from the known ones, and adds a
+run of its own: new lines, and further counts for known ones.  When ``FANOUT`` runs have
 gathered on a level, they are merged into one run of the next, so a hash is
 rewritten only once for each level.
 """
@@ -21,7 +22,7 @@ from fleetlens.llm.words import line_key
 
 FANOUT = 4
 LEAST_CHARS = 20
-_RUN = "key binary, n_docs bigint, last_doc bigint"
+_RUN = "key binary, n_docs bigint, last_doc bigint, known boolean"
 
 
 def _key_hash(line: bytes, least_chars: int) -> bytes | None:
@@ -63,33 +64,44 @@ class LineRuns:
     def _write(self, run: DataFrame, level: int) -> None:
         path = f"{self.folder}/run-{self.written}"
         self.written += 1
-        run.sortWithinPartitions("key").write.parquet(path)
+        run.sortWithinPartitions("known", "key").write.partitionBy("known").parquet(path)
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(path)
 
-    def _merged(self, paths: list[str]) -> DataFrame:
+    def _read(self, paths: list[str]) -> DataFrame:
         runs = [self.spark.read.schema(_RUN).parquet(p) for p in paths]
-        return reduce(DataFrame.unionByName, runs).groupBy("key").agg(
-            F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+        return reduce(DataFrame.unionByName, runs) if runs else self.spark.createDataFrame([], _RUN)
+
+    def _first_seen(self) -> DataFrame:
+        """The run rows that brought a line in: one for each line."""
+        return self._read([p for level in self.levels for p in level]).where("not known")
 
     def lines(self) -> DataFrame:
         """``(key, n_docs, last_doc)`` over all runs."""
-        paths = [p for level in self.levels for p in level]
-        return self._merged(paths) if paths else self.spark.createDataFrame([], _RUN)
+        again = self._read([p for level in self.levels for p in level]).where("known").groupBy("key").agg(
+            F.sum("n_docs").alias("_more"), F.max("last_doc").alias("_later"))
+        return self._first_seen().join(again, "key", "left").select(
+            "key", (F.col("n_docs") + F.coalesce("_more", F.lit(0))).alias("n_docs"), F.greatest("last_doc", "_later").alias("last_doc"))
 
     def new_lines(self, batch: DataFrame) -> DataFrame:
-        """Those ``(doc_id, key)`` of a batch whose line no run holds yet."""
-        paths = [p for level in self.levels for p in level]
-        return reduce(lambda rows, p: rows.join(self.spark.read.schema(_RUN).parquet(p), "key", "left_anti"), paths, batch)
+        """Those rows of a batch whose ``key`` no run holds yet."""
+        return self._marked(batch).where("not known").drop("known")
+
+    def _marked(self, batch: DataFrame) -> DataFrame:
+        """``batch`` with ``known``: whether a run holds the line."""
+        seen = self._first_seen().select("key", F.lit(True).alias("_seen"))
+        return batch.join(seen, "key", "left").withColumn("known", F.col("_seen").isNotNull()).drop("_seen")
 
     def add(self, batch: DataFrame) -> None:
         """Add a batch's ``(doc_id, key)`` rows, each document being in one batch only, and compact full levels."""
-        self._write(batch.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc")), 0)
+        self._write(self._marked(batch.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc"))), 0)
         level = 0
         while len(self.levels[level]) >= FANOUT:
             full, self.levels[level] = self.levels[level], []
-            self._write(self._merged(full), level + 1)
+            # counts of a line that came in with one of these runs join it there
+            self._write(self._read(full).groupBy("key").agg(
+                F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"), F.bool_and("known").alias("known")), level + 1)
             level += 1
 
 
@@ -110,19 +122,21 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     for k in range(batches):
         runs.add(hashes.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
     repeated = saved(runs.lines().where(F.col("n_docs") >= least_docs), "repeated-lines")
+    # names that no column of docs has
+    owner, repeated_keys = (f"_{x}{'_' * max(map(len, docs.columns))}" for x in ("owner", "repeated"))
     dropped = (
         hashes.join(repeated, "key").where("doc_id < last_doc")
-        .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_drop"))
+        .groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("key").alias(repeated_keys))
     )
     rows = docs.drop("n_lines", "n_dropped").withColumn(text_col, F.col(text_col).cast("string"))
-    joined = rows.join(dropped, rows[id_col] == dropped["_doc"], "left").drop("_doc")
+    joined = rows.join(dropped, F.col(id_col) == F.col(owner), "left").drop(owner)
     names = [*rows.columns, "n_lines", "n_dropped"]
     text_at = names.index(text_col)
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             texts, n_lines, n_dropped = [], [], []
-            for text, drop in zip(part.column(text_at).cast(pa.binary()).to_pylist(), part.column("_drop").to_pylist(), strict=True):
+            for text, drop in zip(part.column(text_at).cast(pa.binary()).to_pylist(), part.column(repeated_keys).to_pylist(), strict=True):
                 lines = (text or b"").split(b"\n")
                 gone = set(drop or ())
                 kept = [x for x in lines if len(x) < least_chars or _key_hash(x, least_chars) not in gone] if gone else lines
