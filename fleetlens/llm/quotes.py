@@ -4,18 +4,25 @@ A message quotes with ``>`` at the start of a line, once for each level.  Lines
 of one level in a row are a passage, up to a blank one.  Passages are hashed without regard to
 white space and case, and joined to the message of the same conversation that
 first wrote them.  Where nobody wrote a passage as a whole, its single lines and
-sentences are looked for, also within longer passages.  The outermost quote says what a message replies to.
+sentences are looked for, also within longer passages, and the longest and rarest
+one decides.  The outermost quote says what a message replies to.
 """
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ranking import ranked_within
 from fleetlens.llm.storage import saved
 
-_MARKS = r"^[ \t]*(?:>[ \t]?)+"
+_MARKS = re.compile(r"[ \t]*(?:>[ \t]?)+")
+_SPACE = " \t\n\v\f\r"
+_PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("text", pa.string())]))
 
 
 def _passage_key(text: Column) -> Column:
@@ -31,30 +38,27 @@ def _pieces(text: Column) -> Column:
     return F.transform(F.filter(pieces, lambda x: F.trim(x) != ""), lambda x: F.struct((x == text).alias("whole"), x.alias("text")))
 
 
-def quoted_passages(messages: DataFrame, text_col: str = "text") -> DataFrame:
-    """``messages`` with ``passages``: an array of (level, text), level 0 being the message's own words.
+def _line(line: str) -> tuple[int, str]:
+    """The quote level of a line and what stands behind its marks."""
+    marks = _MARKS.match(line)
+    return (marks[0].count(">"), line[marks.end() :]) if marks else (0, line)
 
-    A passage ends where the level changes or a line is blank.
-    """
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\r?\n")
 
-    def parsed(line: Column) -> Column:
-        marks = F.regexp_extract(line, _MARKS, 0)
-        return F.struct((F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))).alias("level"),
-                        F.regexp_replace(line, _MARKS, "").alias("text"))
+def passages_of(text: str | None) -> list[tuple[int, str]]:
+    """``(level, text)`` of each passage: lines of one level in a row, up to a blank one."""
+    lines = [_line(x.removesuffix("\r")) for x in (text or "").split("\n")]
+    runs = groupby(lines, lambda x: (x[0], not x[1].strip(_SPACE)))
+    return [(level, "\n".join(x for _, x in own).strip(_SPACE)) for (level, blank), own in runs if not blank]
 
-    def extend(done: Column, line: Column) -> Column:
-        last = F.element_at(done, -1)
-        joined = F.struct(last["level"].alias("level"), F.concat(last["text"], F.lit("\n"), line["text"]).alias("text"))
-        same = (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["level"] == line["level"])
-        return F.when(same, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(line)))
 
-    def paragraphs(x: Column) -> Column:
-        return F.transform(F.split(x["text"], r"\n\s*\n"), lambda t: F.struct(x["level"].alias("level"), F.regexp_replace(t, r"^\s+|\s+$", "").alias("text")))
+def quoted_passages(messages: DataFrame, text_col: str = "text") -> DataFrame:
+    """``messages`` with ``passages``: an array of (level, text), level 0 being the message's own words."""
+
+    @F.arrow_udf("array<struct<level:int,text:string>>")
+    def passages(texts: pa.Array) -> pa.Array:
+        return pa.array([[{"level": k, "text": x} for k, x in passages_of(t)] for t in texts.to_pylist()], _PASSAGES)
 
-    empty = F.array().cast("array<struct<level:int,text:string>>")
-    found = F.flatten(F.transform(F.aggregate(F.transform(lines, parsed), empty, extend), paragraphs))
-    return messages.withColumn("passages", F.filter(found, lambda x: x["text"] != ""))
+    return messages.withColumn("passages", passages(F.col(text_col).cast("string")))
 
 
 def threaded(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", text_col: str = "text") -> DataFrame:
@@ -84,15 +88,18 @@ def threaded(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "tu
     conv, turn = F.col(conv_col).alias("_conv"), F.col("_at").alias("_turn")
     parts = rows.select(conv, turn, F.posexplode("passages").alias("_part", "p"))
     parts = parts.select("_conv", "_turn", "_part", "p.level", F.explode(_pieces(F.col("p.text"))).alias("p"))
-    parts = parts.select("_conv", "_turn", "_part", "level", "p.whole", _passage_key(F.col("p.text")).alias("_key"))
-    written = parts.where("level = 0").groupBy("_conv", "_key").agg(F.min(F.when(F.col("whole"), F.col("_turn"))).alias("_source"), F.min("_turn").alias("_within"))
+    parts = parts.select("_conv", "_turn", "_part", "level", "p.whole", F.length("p.text").alias("_length"), _passage_key(F.col("p.text")).alias("_key"))
+    written = parts.where("level = 0").groupBy("_conv", "_key").agg(
+        F.min(F.when(F.col("whole"), F.col("_turn"))).alias("_source"), F.min("_turn").alias("_within"), F.count(F.lit(1)).alias("_times"))
     same, within = (F.when(F.col(c) < F.col("_turn"), F.col(c)) for c in ("_source", "_within"))
-    # whoever wrote all pieces did so no earlier than the last of them was first written
+    # a long piece that was written seldom tells more than a common one
+    weight = F.when(within.isNotNull(), F.struct(F.col("_length") / F.col("_times"), within))
     quoted = parts.where("level > 0").join(written, ["_conv", "_key"], "left").groupBy("_conv", "_turn", "_part", "level").agg(
-        F.coalesce(F.max(F.when(F.col("whole"), same)), F.max(F.when(F.col("whole"), within)), F.max(within)).alias("_source"))
-    earlier = F.col("_source")
+        F.coalesce(F.max(F.when(F.col("whole"), same)), F.max(F.when(F.col("whole"), within)), F.max_by(within, weight)).alias("_source"),
+        F.max(weight).alias("_weight"))
     answers = quoted.groupBy("_conv", "_turn").agg(
-        F.max(F.when(F.col("level") == 1, earlier)).alias("reply_to"), F.count(F.lit(1)).alias("n_quoted"), F.count(earlier).alias("n_linked"))
+        F.max_by("_source", F.when(F.col("level") == 1, F.col("_weight"))).alias("reply_to"),
+        F.count(F.lit(1)).alias("n_quoted"), F.count("_source").alias("n_linked"))
     turns = rows.select(conv, turn).join(answers, ["_conv", "_turn"], "left")
     # a message without a linked quote follows the one before it on the same thread
     before = F.when(F.col("_turn") > 1, F.col("_turn") - 1)
