@@ -174,16 +174,23 @@ def _cells(distinct: DataFrame, block_rows: int) -> tuple[DataFrame, dict[str, n
 def _near_blocks(cells: DataFrame, pivots: dict[str, np.ndarray], block_rows: int,
                  reach: float) -> tuple[DataFrame, DataFrame]:
     """``(part, cell, block, pair)``: the pairs of blocks in which each block is compared; and the cells' sizes."""
-    spark = cells.sparkSession
-    size = cells.groupBy("part", "cell").agg(F.count(F.lit(1)).alias("n"), F.max("angle").alias("radius"))
-    rows = []
-    for part, own in size.toPandas().groupby("part"):  # one row per pivot, so at most MOST_PIVOTS or so, and parts
-        cell, radius = own["cell"].to_numpy(), own["radius"].to_numpy()
-        blocks = -(-own["n"].to_numpy() // block_rows)
-        apart = _angle(pivots[part] @ pivots[part].T)[np.ix_(cell, cell)] if part in pivots else np.zeros((1, 1))
-        near = np.argwhere(np.triu(apart - radius[:, None] - radius <= reach + _SLACK))
-        rows += [(part, int(cell[i]), int(cell[j]), int(blocks[i]), int(blocks[j])) for i, j in near]
-    near = spark.createDataFrame(rows, "part string, i bigint, j bigint, ni bigint, nj bigint")
+    size = saved(cells.groupBy("part", "cell").agg(F.count(F.lit(1)).alias("n"), F.max("angle").alias("radius")), "cell-sizes")
+    known = dict(iter(size.where("cell >= 0").toPandas().groupby("part")))  # one row for each pivot
+    shared = cells.sparkSession.sparkContext.broadcast((pivots, known))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pivots, known = shared.value
+        for rows in batches:
+            for part, cell, n, radius in zip(rows["part"], rows["cell"], rows["n"], rows["radius"], strict=True):
+                others = pd.DataFrame({"cell": [cell], "n": [n]})  # a part without pivots is one cell
+                if cell >= 0:
+                    others = known[part][known[part]["cell"] >= cell]
+                    apart = _angle(pivots[part][others["cell"]] @ pivots[part][cell])
+                    others = others[apart - others["radius"] - radius <= reach + _SLACK]
+                ni, nj = -(-n // block_rows), -(-others["n"] // block_rows)
+                yield pd.DataFrame({"part": part, "i": cell, "j": others["cell"], "ni": ni, "nj": nj})
+
+    near = size.mapInPandas(compare, "part string, i bigint, j bigint, ni bigint, nj bigint")
     grid = near.select("part", "i", "j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("ni") - 1)).alias("bi"), "nj").select(
         "part", "i", "j", "bi", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("nj") - 1)).alias("bj")).where("i <> j or bi <= bj")
     pair = F.struct("i", "bi", "j", "bj").alias("pair")
