@@ -110,15 +110,24 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ``first`` says whether a row is the first of its stretch here.  The first and the
     last anchor of a partition may go on in the next one, so they always stay.
     """
-    table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-    if table is None or not len(table):
-        return
-    anchor, whole = (table[c].to_numpy() for c in ("anchor", "whole"))
-    new = np.concatenate([[True], anchor[1:] != anchor[:-1]])
-    group = np.cumsum(new) - 1
-    stays = (np.bincount(group)[group] > 1) | (group == 0) | (group == group[-1])
-    first = new | np.concatenate([[True], whole[1:] != whole[:-1]])
-    yield from table.append_column("first", pa.array(first)).filter(pa.array(stays)).to_batches(100_000)
+    held = before = None  # the last row so far, which the next one decides, and the anchor and stretch of the row before it
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch])
+        anchor, whole = (rows[c].to_numpy() for c in ("anchor", "whole"))
+        last = before or (None, None)
+        same = np.concatenate([[last[0] == anchor[0]], anchor[1:] == anchor[:-1]])
+        first = ~same | np.concatenate([[last[1] != whole[0]], whole[1:] != whole[:-1]])
+        stays = same | np.append(same[1:], False)
+        stays[0] |= before is None
+        n = len(rows) - 1
+        yield from rows.slice(0, n).append_column("first", pa.array(first[:n])).filter(pa.array(stays[:n])).to_batches()
+        held = batch.slice(batch.num_rows - 1)
+        before = (anchor[n - 1], whole[n - 1]) if n else before
+    if held is not None:
+        same = before == (held["anchor"][0].as_py(), held["whole"][0].as_py())
+        yield held.append_column("first", pa.array([not same]))
 
 
 def _suffix_order(symbols: np.ndarray, left: np.ndarray) -> np.ndarray:

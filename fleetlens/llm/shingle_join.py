@@ -83,24 +83,34 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.repeat(ids, BANDS))], ["band", "set_id"])
 
 
+def _links(a: np.ndarray, b: np.ndarray, band: np.ndarray | None = None) -> pa.RecordBatch:
+    keys = pa.nulls(len(a), pa.int64()) if band is None else pa.array(band)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), keys], ["a", "b", "band"])
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``(band, set_id)`` sorted: a link from each set to the first one with its key.
 
     The first and the last key of a partition may go on in the next one, so for
     these the first set comes with its key too.
     """
-    table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-    if table is None or not len(table):
-        return
-    band, ids = table["band"].to_numpy(), table["set_id"].to_numpy()
-    new = np.concatenate([[True], band[1:] != band[:-1]])
-    start = np.flatnonzero(new)
-    first = ids[start][np.cumsum(new) - 1]
-    link = np.flatnonzero(first != ids)
-    edge = np.unique([start[0], start[-1]])
-    a, b = np.concatenate([ids[link], ids[edge]]), np.concatenate([first[link], ids[edge]])
-    key = pa.array(np.concatenate([np.zeros(len(link), np.int64), band[edge]]), mask=np.arange(len(a)) < len(link))
-    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), key], ["a", "b", "band"])
+    begun = None  # the key with which the last batch ended, and its first set
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        band, ids = batch["band"].to_numpy(), batch["set_id"].to_numpy()
+        new = np.concatenate([[True], band[1:] != band[:-1]])
+        first = ids[new]
+        if begun is None:
+            yield _links(first[:1], first[:1], band[:1])
+        elif begun[0] == band[0]:
+            first[0] = begun[1]
+        begun = band[-1], first[-1]
+        first = first[np.cumsum(new) - 1]
+        other = first != ids
+        yield _links(ids[other], first[other])
+    if begun is not None:
+        yield _links(np.array([begun[1]]), np.array([begun[1]]), np.array([begun[0]]))
 
 
 def _gathered(signatures: DataFrame) -> DataFrame:

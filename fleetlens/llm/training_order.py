@@ -96,8 +96,9 @@ def training_shards(docs: DataFrame, path: str | None = None, key: str = "epoch-
 
     Its columns: ``slot``, the place in the order; ``shard`` and ``shard_row``;
     ``doc_ids``, the documents in the sequence; ``n_tokens``; and ``ids``.
-    Each shard is one folder with one file.  The same documents and ``key``
-    give the same order.  A null text is empty and leaves only its end id.
+    Each shard is one folder with one file.  Documents that are read in the same
+    partitions and order, with the same ``key``, give the same order; other file
+    sizes or numbers of cores may give another.  A null text is empty and leaves only its end id.
     """
     spark = docs.sparkSession
     path = path or new_folder(spark, "training-order")

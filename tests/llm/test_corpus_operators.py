@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm import packing
 from fleetlens.llm.decontaminate import decontaminated, with_overlap
 from fleetlens.llm.line_runs import LineRuns, line_hashes, without_repeated_lines
-from fleetlens.llm.quotes import threaded
+from fleetlens.llm.quotes import passages_of, threaded
 from fleetlens.llm.training_order import permuted, training_shards
 from fleetlens.llm.url_templates import TreeSettings, judged_urls
 from fleetlens.llm.vector_links import linked_vectors
@@ -76,6 +76,25 @@ def test_benchmark_in_blocks_finds_the_same(table):
     assert one[1].items == [3, 4] and one[1].spans == [1, 6, 7, 12] and one[1].longest == 5
 
 
+def test_longest_match_and_items_without_an_id(table):
+    words = [f"w{k}" for k in range(40)]
+    shared = " ".join([*words[:14], "other", "words"])
+    bench = table([(1, " ".join(words[:20])), (2, shared), (None, " ".join(words[20:40])), (3, "w3 w4")], "item_id long, text string")
+    docs = table([(1, " ".join(["x", *words[:20], "y"])), (2, " ".join(words[20:40])), (3, " ".join(words[:13]))], "doc_id long, text string")
+    got = {r.doc_id: (r.n_hit, r.n_items, r.longest_match) for r in with_overlap(docs, bench).collect()}
+    assert got == {1: (20, 3, 20), 2: (20, 0, 20), 3: (13, 3, 13)}
+
+
+def test_many_blocks_are_written_in_between(table):
+    from fleetlens.llm.decontaminate import BLOCKS_AT_ONCE, benchmark_matches
+
+    bench = table([(k, f"item {k} has these words") for k in range(30)], "item_id long, text string")
+    docs = table([(k, f"so item {k} has these words") for k in range(40)], "doc_id long, text string")
+    found = benchmark_matches(docs, bench, block_words=int(750 / 2 / (BLOCKS_AT_ONCE + 1)), keep_text=False)
+    assert found.columns == ["doc_id", "_bench_found"]
+    assert {r.doc_id: r._bench_found["items"] for r in found.collect()} == {k: [k] if k < 30 else [] for k in range(40)}
+
+
 # --- repeated lines ---
 
 def lines_kept(docs: dict[int, str | None]) -> dict[int, tuple]:
@@ -114,6 +133,26 @@ def test_runs_are_merged_by_level_and_know_old_lines(spark, table):
     assert sorted((r.n_docs, r.last_doc) for r in runs.lines().collect()) == [*((1, k) for k in range(9)), (9, 8)]
 
 
+def test_counts_of_known_lines_join_those_of_new_ones(spark, table):
+    pick = random.Random(3)
+    docs = {k: "\n".join(f"a line with the number {pick.randint(0, 30)}" for _ in range(4)) for k in range(60)}
+    runs = LineRuns(spark)
+    for k in range(6):
+        runs.add(line_hashes(table([(i, t) for i, t in docs.items() if i % 6 == k], "doc_id long, text string")))
+    holders: dict[str, set[int]] = {}
+    for i, text in docs.items():
+        for line in text.split("\n"):
+            holders.setdefault(line, set()).add(i)
+    assert sorted((r.n_docs, r.last_doc) for r in runs.lines().collect()) == sorted((len(x), max(x)) for x in holders.values())
+
+
+def test_repeated_lines_beside_columns_of_any_name(table):
+    rows = table([(k, "the very same line in all documents", "x", "y") for k in range(3)], "doc_id long, text string, _drop string, _doc string")
+    kept = without_repeated_lines(rows)
+    assert kept.columns == [*rows.columns, "n_lines", "n_dropped"]
+    assert {(r.doc_id, r.n_dropped, r._drop, r._doc) for r in kept.collect()} == {(0, 1, "x", "y"), (1, 1, "x", "y"), (2, 0, "x", "y")}
+
+
 # --- vectors ---
 
 def test_linked_vectors(table):
@@ -239,6 +278,27 @@ def test_quotes_of_single_lines_and_sentences(table):
     assert got == {0: (None, 0), 1: (0, 0), 2: (0, 1), 3: (0, 1), 4: (0, 1), 5: (4, 0)}
 
 
+def test_the_longest_and_rarest_piece_decides(table):
+    rows = [
+        (1, 0, "The pump broke at noon today. Thanks. See you."),
+        (1, 1, "Noted.\n\nThanks."),
+        (1, 2, "Which one?"),
+        (1, 3, "> The pump broke at noon today. Thanks.\nIt runs again."),
+        (1, 4, "> Thanks.\n\n> Which one?\nThe old one."),
+    ]
+    got = {r.turn: r.reply_to for r in threaded(table(rows, "conv_id long, turn long, text string")).collect()}
+    assert got == {0: None, 1: 0, 2: 1, 3: 0, 4: 2}
+
+
+def test_passages_of_a_very_long_message():
+    lines = [f"{'> ' * (k // 1000 % 3)}line {k}" for k in range(300_000)]
+    found = passages_of("\r\n".join(lines))
+    assert len(found) == 300 and [level for level, _ in found[:4]] == [0, 1, 2, 0]
+    assert "\n".join(text for _, text in found).split("\n") == [f"line {k}" for k in range(300_000)]
+    assert passages_of("a\n \t\nb\n>\n> c\n>> d \n") == [(0, "a"), (0, "b"), (1, "c"), (2, "d")]
+    assert passages_of(None) == passages_of("") == []
+
+
 # --- page addresses ---
 
 def test_urls_by_rule_and_template(table):
