@@ -8,6 +8,10 @@ is then joined exactly.  Its sets go into a prefix tree with the most common
 shingles first.  A search walks down the tree, keeps the overlap that all sets
 below a node share, and leaves a branch when what remains can't make the
 similarity any more, or when everything below is already in the same group.
+
+A very large gathering is dealt to blocks, each joined on its own.  A few of its
+sets go to every block, which connects the copies in all blocks in one pass.
+Only what is outside the gathering's largest group then has to meet all blocks.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -27,7 +31,8 @@ from fleetlens.llm.words import spaced_words
 SHINGLE = 5  # words
 PERCENT = 75
 BANDS, BAND_ROWS = 80, 5
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
+SHARED = 8  # the sets in every block make up about one part in so many of a block
 _RANDOM = np.random.default_rng(10)
 _FACTOR = _RANDOM.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _RANDOM.integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32)
@@ -63,15 +68,17 @@ def _signatures(words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        kinds = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("bands", pa.binary())])
+        kinds = (pa.int64(), pa.int64(), pa.binary())
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for text in batch["text"].to_pylist():
                 own = shingle_set(text, words)
                 key = np.uint64(xxhash.xxh3_64_intdigest(own.tobytes())).astype(np.int64)
-                out.append((doc_id, len(own), key if len(own) else None, band_keys(own).tobytes() if len(own) else None))
+                out.append((len(own), key if len(own) else None, band_keys(own).tobytes() if len(own) else None))
             columns = zip(*out, strict=True) if out else [[]] * len(kinds)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.types, strict=True)], schema=kinds)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_key"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
+                ["doc_id", "text_key", "n_shingles", "set_id", "bands"])
 
     return rows
 
@@ -211,16 +218,11 @@ def join_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
     return [tree.find(k) for k in range(len(sets))]
 
 
-def _linked_sets(docs: DataFrame, members: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
-    """``(a, b)`` links that connect similar sets; ``members`` has ``(doc_id, set_id, n_shingles, meeting)``.
+def _joined(docs: DataFrame, tasks: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(a, b)`` links that connect the similar sets of each task.
 
-    A meeting of very many shingles is cut into blocks, and each pair of blocks is joined.
+    ``tasks`` has ``(doc_id, text_key, set_id, meeting, pairs)``; a set takes part in the task of each of its ``pairs`` of blocks.
     """
-    blocks = members.groupBy("meeting").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    dealt = members.join(blocks, "meeting").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-    pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
-                        lambda k: F.struct(F.least(k, F.col("block")).alias("i"), F.greatest(k, F.col("block")).alias("j")))
-    wanted = dealt.select("doc_id", "set_id", "meeting", pairs.alias("pairs"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,12 +234,49 @@ def _linked_sets(docs: DataFrame, members: DataFrame, words: int, percent: int,
         group = join_sets([np.frombuffer(x, np.uint64) for x in rows["shingles"]], percent)
         return pd.DataFrame({"a": ids, "b": ids[group]})
 
-    texts = docs.join(wanted, "doc_id").select("text", "set_id", "meeting", "pairs")
+    wanted = tasks.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
+    same = docs["doc_id"].eqNullSafe(wanted["_doc_id"]) & docs["text_key"].eqNullSafe(wanted["_text_key"])
+    texts = docs.join(wanted, same).select("text", "set_id", "meeting", "pairs")
     schema = "set_id bigint, meeting bigint, pairs array<struct<i:bigint,j:bigint>>, shingles binary"
     rows = texts.mapInArrow(hashed, schema).withColumn("pair", F.explode("pairs")).drop("pairs")
     return rows.groupBy("meeting", "pair").applyInPandas(join, "a bigint, b bigint").where("a <> b")
 
 
+def _blocks(shingles: Column, block_shingles: int) -> Column:
+    return F.ceil(F.coalesce(F.sum(shingles), F.lit(0)) / block_shingles)
+
+
+def _linked_sets(docs: DataFrame, members: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
+    """``(a, b)`` links that connect similar sets; ``members`` has ``(doc_id, text_key, set_id, n_shingles, meeting)``."""
+    columns = ["doc_id", "text_key", "set_id", "meeting"]
+    number = F.xxhash64("set_id")
+    blocks = members.groupBy("meeting").agg(_blocks(F.col("n_shingles"), block_shingles).alias("blocks"))
+    dealt = saved(members.join(blocks, "meeting"), "meeting-blocks")
+    everywhere = F.pmod(F.xxhash64("set_id", "meeting"), SHARED * F.col("blocks")) == 0
+    own = F.when(everywhere, F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(F.array(F.pmod(number, F.col("blocks"))))
+    pairs = F.transform(own, lambda k: F.struct(k.alias("i"), k.alias("j")))
+    links = saved(_joined(docs, dealt.select(*columns, pairs.alias("pairs")), words, percent), "block-links")
+    large = dealt.where("blocks > 1").drop("blocks")
+    if large.isEmpty():
+        return links
+
+    groups = connected_components(links.join(large.select(F.col("set_id").alias("a")), "a", "left_semi"))
+    grouped = large.join(groups, large["set_id"] == groups["id"], "left").withColumn("component", F.coalesce("component", "set_id"))
+    grouped = saved(grouped.drop("id"), "block-groups")
+    sizes = grouped.groupBy("meeting", "component").agg(F.sum("n_shingles").alias("n"))
+    largest = sizes.groupBy("meeting").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
+    parted = saved(grouped.join(largest, "meeting").withColumn("inside", F.col("component") == F.col("largest")), "block-parts")
+    counts = parted.groupBy("meeting").agg(_blocks(F.expr("if(inside, 0, n_shingles)"), block_shingles).alias("outer"),
+                                           _blocks(F.expr("if(inside, n_shingles, 0)"), block_shingles).alias("inner"))
+    # blocks outside the largest group come first and meet all blocks; those inside it meet only these
+    placed = parted.join(counts.where("outer > 0"), "meeting").withColumn(
+        "block", F.when(F.col("inside"), F.col("outer") + F.pmod(number, F.col("inner"))).otherwise(F.pmod(number, F.col("outer"))))
+    last = F.col("outer") - 1 + F.when(F.col("inside"), 0).otherwise(F.col("inner"))
+    pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), last),
+                        lambda k: F.struct(F.least(k, F.col("block")).alias("i"), F.greatest(k, F.col("block")).alias("j")))
+    return links.unionByName(_joined(docs, placed.select(*columns, pairs.alias("pairs")), words, percent))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE,
                     percent: int = PERCENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``(id, n_shingles, component_id)``: the group of near-duplicates of each document.
@@ -247,21 +286,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Jaccard similarity of ``percent`` or more, which must be at least 75; a text of fewer
     words is one shingle.  ``component_id`` is the smallest id reachable by
     links.  Empty, blank and null texts have no shingles and link with nothing.
-    Ids must be unique and not null.
+    Rows that repeat an id are judged each by its own text.  A row without an id
+    links like any other; ``component_id`` is null where no row of a group has one.
     """
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    signatures = saved(rows.mapInArrow(_signatures(words), "doc_id bigint, n_shingles bigint, set_id bigint, bands binary"), "signatures")
+    text = F.col(text_col).cast("binary")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+    signatures = saved(rows.mapInArrow(_signatures(words), "doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, bands binary"), "signatures")
     met = _gathered(signatures)
     known = signatures.select("doc_id", "n_shingles", "set_id")
-    sets = saved(known.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "sets")
+    source = F.min(F.struct("doc_id", "text_key"))
+    sets = signatures.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("lowest"), source["doc_id"].alias("doc_id"), source["text_key"].alias("text_key"), F.first("n_shingles").alias("n_shingles"))
+    sets = saved(sets, "sets")
     # the smallest id of a meeting isn't in the table of its members
     meeting = met.select(F.col("id").alias("set_id"), F.col("component").alias("meeting"))
     meeting = meeting.unionByName(meeting.select(F.col("meeting").alias("set_id"), "meeting").distinct())
-    links = _linked_sets(rows, sets.join(meeting, "set_id"), words, percent, block_shingles)
-    by_doc = sets.select("set_id", "doc_id")
-    links = links.join(by_doc.toDF("a", "x"), "a").join(by_doc.toDF("b", "y"), "b").select("x", "y")
-    groups = connected_components(links)
-    labels = by_doc.join(groups, by_doc["doc_id"] == groups["id"], "left").select(
-        "set_id", F.coalesce("component", "doc_id").alias("component_id"))
+    groups = connected_components(_linked_sets(rows, sets.drop("lowest").join(meeting, "set_id"), words, percent, block_shingles))
+    grouped = sets.join(groups, sets["set_id"] == groups["id"], "left").select("set_id", "lowest", F.coalesce("component", "set_id").alias("root"))
+    grouped = saved(grouped, "groups")
+    labels = grouped.join(grouped.groupBy("root").agg(F.min("lowest").alias("component_id")), "root").select("set_id", "component_id")
     return known.join(labels, "set_id", "left").select(
-        F.col("doc_id").alias(id_col), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        F.col("doc_id").alias(id_col), "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -64,5 +65,31 @@ def test_groups_match_all_pairs(table):
         assert all(r.n_shingles == len(shingles(docs[r.doc_id])) for r in got)
 
 
+def test_blocks_of_a_large_gathering(table):
+    """Near copies and half-copies in one gathering, dealt to many blocks: groups are the same as for all pairs."""
+    pick = random.Random(11)
+    word = lambda: "".join(pick.choice("abcdefgh") for _ in range(4))
+    base = [word() for _ in range(80)]
+    half = base[:45] + [word() for _ in range(35)]
+    docs = {}
+    for k in range(160):
+        text = list(half if k % 4 == 0 else base)
+        for _ in range(pick.choice([0, 1, 2, 4])):
+            text[pick.randrange(80)] = word()
+        docs[k] = " ".join(text)
+    want = groups({k: shingles(v) for k, v in docs.items()})
+    rows = table(list(docs.items()), "doc_id long, text string")
+    got = near_duplicates(rows, block_shingles=1000).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+    assert len(set(want.values())) > 2
+
+
+def test_repeated_and_missing_ids(table):
+    one, near, other = "a b c d e f g h i j k l m n o p q r s t", "a b c d e f g h i j k l m n o p q r s u", "one two three four five six"
+    rows = table([(5, one), (5, one), (5, other), (3, near), (None, one), (None, "no other text is like this"), (None, None)], "doc_id long, text string")
+    got = [(r.doc_id, r.component_id) for r in near_duplicates(rows).collect()]
+    assert Counter(got) == Counter([(5, 3), (5, 3), (5, 5), (3, 3), (None, 3), (None, None), (None, None)])
+
+
 def test_empty_table(table):
     assert near_duplicates(table([], "doc_id long, text string")).count() == 0
