@@ -236,7 +236,8 @@ def _joined(docs: DataFrame, tasks: DataFrame, words: int, percent: int) -> Data
 
     wanted = tasks.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
     same = docs["doc_id"].eqNullSafe(wanted["_doc_id"]) & docs["text_key"].eqNullSafe(wanted["_text_key"])
-    texts = docs.join(wanted, same).select("text", "set_id", "meeting", "pairs")
+    # the list of wanted texts grows with the corpus, so it is never broadcast
+    texts = docs.join(wanted.hint("merge"), same).select("text", "set_id", "meeting", "pairs")
     schema = "set_id bigint, meeting bigint, pairs array<struct<i:bigint,j:bigint>>, shingles binary"
     rows = texts.mapInArrow(hashed, schema).withColumn("pair", F.explode("pairs")).drop("pairs")
     return rows.groupBy("meeting", "pair").applyInPandas(join, "a bigint, b bigint").where("a <> b")
