@@ -93,21 +93,18 @@ def install_state_validation(install_states: DataFrame, computers: DataFrame, up
     """
     known_c = computers.select("computer_id").distinct().withColumn("_kc", F.lit(True))
     known_u = updates.select("update_id").distinct().withColumn("_ku", F.lit(True))
-    rows = (
-        install_states.groupBy("computer_id", "update_id", "state", "changed_at")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .join(known_c, "computer_id", "left")
-        .join(known_u, "update_id", "left")
-    )
+    rows = install_states.join(known_c, "computer_id", "left").join(known_u, "update_id", "left")
     reason = (
         F.when(~F.col("state").between(0, 6), F.lit("bad_state"))
         .when(F.col("_kc").isNull(), F.lit("unknown_computer"))
         .when(F.col("_ku").isNull(), F.lit("unknown_update"))
     )
+    # only problem rows, which are few, are shuffled to be counted
     return (
         rows.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .select("computer_id", "update_id", "state", "changed_at", "reason", "copies")
+        .groupBy("computer_id", "update_id", "state", "changed_at", "reason")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
 
 

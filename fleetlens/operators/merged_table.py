@@ -10,7 +10,7 @@ later reads take the newest snapshot and the parts after it.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,15 +40,16 @@ class MergedTable:
                 raise
             return spark.createDataFrame([], schema)
 
-    def _parts(self, spark: SparkSession) -> DataFrame:
-        """The newest snapshot and all parts after it."""
+    def _parts(self, spark: SparkSession) -> tuple[DataFrame, bool]:
+        """The newest snapshot and all parts after it, and whether there is only the snapshot."""
         snapshots = self._written(spark, "snapshots", "through")
         last = snapshots.agg(F.max("through")).first()[0]
         parts = self._written(spark, "parts", "batch")
         if last is None:
-            return parts
+            return parts, False
         old = snapshots.where(F.col("through") == last).withColumnRenamed("through", "batch")
-        return old.unionByName(parts.where(F.col("batch") > last))
+        parts = parts.where(F.col("batch") > last)
+        return (old, True) if parts.isEmpty() else (old.unionByName(parts), False)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         if not self.merge:
@@ -64,14 +65,21 @@ class MergedTable:
         batch = time.time_ns() if batch is None else batch
         self._combined(rows).write.mode("overwrite").partitionBy(*self.folders).parquet(f"{self.path}/parts/batch={batch}")
 
-    def read(self, spark: SparkSession, where: Column | str | None = None) -> DataFrame:
-        """The combined rows.  ``where`` limits what is read and combined; it may use ``batch``."""
-        parts = self._parts(spark)
-        return self._combined(parts if where is None else parts.where(where))
+    def read(self, spark: SparkSession, where: Column | str | None = None, together: Sequence[str] = ()) -> DataFrame:
+        """The combined rows.  ``where`` limits what is read and combined; it may use ``batch``.
+
+        ``together`` names keys by which the caller groups next.  Rows are then combined where
+        these keys put them, and aren't shuffled a second time.
+        """
+        rows, combined = self._parts(spark)
+        rows = rows if where is None else rows.where(where)
+        if combined:  # a snapshot has one row for each key
+            return rows.select(*self.schema.fieldNames())
+        return self._combined(rows.repartition(*together) if together else rows)
 
     def compact(self, spark: SparkSession) -> None:
         """Write everything so far as a snapshot.  Parts it covers are not read any more and may be deleted."""
-        rows = self._parts(spark)
+        rows, _ = self._parts(spark)
         last = rows.agg(F.max("batch")).first()[0]
         # a snapshot that is still the newest must not be written over while it is read
         if last is not None and last != self._written(spark, "snapshots", "through").agg(F.max("through")).first()[0]:

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from fleetlens.operators import notify as N
-from fleetlens.operators.installs import current_install_states, unpacked_states
+from fleetlens.operators.installs import current_install_states, install_state_validation, unpacked_states
 from fleetlens.operators.state_table import CurrentStateTable
 from fleetlens.plans import compliance, notify, scrub
 from fleetlens.schemas import TABLES
@@ -112,3 +112,20 @@ def test_part_of_a_day_keeps_the_other_part(spark, small_dir, scratch):
     assert bag(table.read(spark)) == bag(current_install_states(rows))
     table.compact(spark)
     assert bag(table.read(spark)) == bag(current_install_states(rows))
+
+
+def test_a_snapshot_alone_is_read_without_a_shuffle(spark, small_dir, scratch, capsys):
+    rows = read_table(spark, small_dir, "install_states")
+    table = CurrentStateTable(scratch)
+    table.merge(rows)
+    table.compact(spark)
+    table.read(spark).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert bag(table.read(spark)) == bag(current_install_states(rows))
+
+
+def test_known_rows_are_not_shuffled_to_find_problems(spark, small_dir, capsys):
+    install_state_validation(*(read_table(spark, small_dir, n) for n in ("install_states", "computers", "updates"))).explain()
+    plan = capsys.readouterr().out
+    # the plan prints the last step first: rows are joined below the one shuffle that counts them
+    assert plan.index("Exchange hashpartitioning(computer_id") < plan.index("BroadcastHashJoin")
