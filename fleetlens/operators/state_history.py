@@ -25,9 +25,13 @@ def state_periods(install_states: DataFrame) -> DataFrame:
     Columns: computer_id, update_id, state, valid_from, valid_to (null for the
     current one), reports (how many distinct rows reported it).
     """
+    return _periods(distinct_changes(install_states))
+
+
+def _periods(changes: DataFrame) -> DataFrame:
     pair = Window.partitionBy(*PAIR)
     order = pair.orderBy("changed_at", "state")
-    rows = distinct_changes(install_states).select(
+    rows = changes.select(
         *PAIR, "state", "changed_at", F.lag("state").over(order).alias("last_state"),
         F.row_number().over(order).alias("place"), F.count(F.lit(1)).over(pair).alias("size"),
     )
@@ -63,7 +67,7 @@ class StateHistoryTable:
 
         Readers of an earlier version are not disturbed.
         """
-        periods = state_periods(self.reports.read(spark))
+        periods = _periods(self.reports.read(spark, together=PAIR))
         folder = f"{self.path}/periods/version={time.time_ns()}"
         periods.write.parquet(folder)
         return spark.read.schema(periods.schema).parquet(folder)

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators import state_history
 from fleetlens.operators.rollout import replaced_by_any
 from fleetlens.operators.scrub import deep_scrub_calendar, scrub_plan
 from fleetlens.operators.servers import catalog_freshness, sync_schedule_drift
@@ -37,6 +38,16 @@ def test_late_and_repeated_reports_reshape_periods(spark, scratch):
     assert states_at(periods, ts(2024, 1, 2)).isEmpty()
 
 
+def test_periods_need_one_shuffle(spark, scratch, monkeypatch, capsys):
+    table = StateHistoryTable(scratch)
+    for day in (3, 5):
+        table.merge(spark.createDataFrame([("c", "u", 2, ts(2024, 1, day))], REPORT))
+    derive = state_history._periods
+    monkeypatch.setattr(state_history, "_periods", lambda changes: [derive(changes), derive(changes).explain()][0])
+    assert [r["reports"] for r in table.write(spark).collect()] == [2]
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_superseding_chains_may_loop(spark):
     links = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("x", "y")], "update_id string, superseding_update_id string")
     approved = spark.createDataFrame([("g", "c")], "group_id string, update_id string")
