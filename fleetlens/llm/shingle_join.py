@@ -218,28 +218,34 @@ def join_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
     return [tree.find(k) for k in range(len(sets))]
 
 
-def _joined(docs: DataFrame, tasks: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(a, b)`` links that connect the similar sets of each task.
-
-    ``tasks`` has ``(doc_id, text_key, set_id, meeting, pairs)``; a set takes part in the task of each of its ``pairs`` of blocks.
-    """
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``(set_id, meeting, pairs, shingles)`` for ``wanted`` ``(doc_id, text_key, set_id, meeting, pairs)``."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(x, words).tobytes() for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sets, pa.binary())], ["set_id", "meeting", "pairs", "shingles"])
 
+    wanted = wanted.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
+    same = docs["doc_id"].eqNullSafe(wanted["_doc_id"]) & docs["text_key"].eqNullSafe(wanted["_text_key"])
+    # the list of wanted texts grows with the corpus, so it is never broadcast
+    texts = docs.join(wanted.hint("merge"), same).select("text", "set_id", "meeting", "pairs")
+    schema = "set_id bigint, meeting bigint, pairs array<struct<i:bigint,j:bigint>>, shingles binary"
+    return texts.mapInArrow(hashed, schema)
+
+
+def _joined(sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)`` links that connect the similar sets of each task.
+
+    ``sets`` has ``(set_id, meeting, pairs, shingles)``; a set takes part in the task of each of its ``pairs`` of blocks.
+    """
+
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["set_id"].to_numpy()
         group = join_sets([np.frombuffer(x, np.uint64) for x in rows["shingles"]], percent)
         return pd.DataFrame({"a": ids, "b": ids[group]})
 
-    wanted = tasks.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
-    same = docs["doc_id"].eqNullSafe(wanted["_doc_id"]) & docs["text_key"].eqNullSafe(wanted["_text_key"])
-    # the list of wanted texts grows with the corpus, so it is never broadcast
-    texts = docs.join(wanted.hint("merge"), same).select("text", "set_id", "meeting", "pairs")
-    schema = "set_id bigint, meeting bigint, pairs array<struct<i:bigint,j:bigint>>, shingles binary"
-    rows = texts.mapInArrow(hashed, schema).withColumn("pair", F.explode("pairs")).drop("pairs")
+    rows = sets.withColumn("pair", F.explode("pairs")).drop("pairs")
     return rows.groupBy("meeting", "pair").applyInPandas(join, "a bigint, b bigint").where("a <> b")
 
 
@@ -256,11 +262,13 @@ def _linked_sets(docs: DataFrame, members: DataFrame, words: int, percent: int,
     everywhere = F.pmod(F.xxhash64("set_id", "meeting"), SHARED * F.col("blocks")) == 0
     own = F.when(everywhere, F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(F.array(F.pmod(number, F.col("blocks"))))
     pairs = F.transform(own, lambda k: F.struct(k.alias("i"), k.alias("j")))
-    links = saved(_joined(docs, dealt.select(*columns, pairs.alias("pairs")), words, percent), "block-links")
+    sets = _shingle_sets(docs, dealt.select(*columns, pairs.alias("pairs")), words)
     large = dealt.where("blocks > 1").drop("blocks")
     if large.isEmpty():
-        return links
+        return saved(_joined(sets, percent), "block-links")
 
+    sets = saved(sets, "shingle-sets")  # so that the texts are shuffled only once
+    links = saved(_joined(sets, percent), "block-links")
     groups = connected_components(links.join(large.select(F.col("set_id").alias("a")), "a", "left_semi"))
     grouped = large.join(groups, large["set_id"] == groups["id"], "left").withColumn("component", F.coalesce("component", "set_id"))
     grouped = saved(grouped.drop("id"), "block-groups")
@@ -275,7 +283,8 @@ def _linked_sets(docs: DataFrame, members: DataFrame, words: int, percent: int,
     last = F.col("outer") - 1 + F.when(F.col("inside"), 0).otherwise(F.col("inner"))
     pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), last),
                         lambda k: F.struct(F.least(k, F.col("block")).alias("i"), F.greatest(k, F.col("block")).alias("j")))
-    return links.unionByName(_joined(docs, placed.select(*columns, pairs.alias("pairs")), words, percent))
+    again = sets.drop("meeting", "pairs").join(placed.select("set_id", "meeting", pairs.alias("pairs")), "set_id")
+    return links.unionByName(_joined(again, percent))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE,

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 
+from fleetlens.llm import shingle_join
 from fleetlens.llm.shingle_join import join_sets, near_duplicates
 
 
@@ -84,6 +85,18 @@ def test_blocks_of_a_large_gathering(table):
     assert len(set(want.values())) > 2
 
 
+def test_blocks_meet_again_without_the_texts(spark, table, scratch, monkeypatch):
+    """The second joins of a large gathering read the shingles of the first ones, not all texts."""
+    texts = [" ".join(f"w{j}" if j != k else "x" for j in range(80)) for k in range(60)] + [" ".join(f"w{j}" for j in range(k, k + 60)) for k in range(20)]
+    table(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/texts")
+    read = []
+    linked = shingle_join._linked_sets
+    monkeypatch.setattr(shingle_join, "_linked_sets", lambda *a: [links := linked(*a), read.extend(links.inputFiles())][0])
+    got = near_duplicates(spark.read.parquet(f"{scratch}/texts"), block_shingles=500)
+    assert got.count() == len(texts)
+    assert any("block-parts" in f for f in read) and not any(f"{scratch}/texts" in f for f in read)
+
+
 def test_repeated_and_missing_ids(table):
     one, near, other = "a b c d e f g h i j k l m n o p q r s t", "a b c d e f g h i j k l m n o p q r s u", "one two three four five six"
     rows = table([(5, one), (5, one), (5, other), (3, near), (None, one), (None, "no other text is like this"), (None, None)], "doc_id long, text string")
