@@ -3,7 +3,7 @@
 A word and its first four bytes are hashed to embeddings, which are added, so that
 forms of a word that weren't in the training texts count too.  Filters of several widths slide over them, and
 each filter's largest response over the whole text goes into a logistic output.
-The network is trained here, on a bounded sample of labelled texts.  How common
+The network is trained here, on all labelled texts, in many tasks at once.  How common
 a score is differs by language, so the threshold is set for each one; a text's
 language is told from its most common words, not from a column.
 """
@@ -15,15 +15,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.storage import saved
 from fleetlens.llm.words import alnum_words
 
 THRESHOLD = 0.3
-TRAINING_ROWS = 8000  # labelled texts at most
-TRAINING_BYTES = 1 << 27  # of all their texts together, at most
+SHARD_BYTES = 1 << 24  # of the texts on which one task trains its copy of the network, about
+TURNS = 6  # how often training passes over all texts
+SEED = 7
+PART = 1 << 13  # values of the network that are averaged together
+STEPS = 1000  # for each unit of the output, when thresholds are chosen
 BUCKETS = 1 << 16
 EMBEDDING, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
 # Frequent short words that tell languages apart.
@@ -109,100 +114,208 @@ def _pooled(rows: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.maximum(best, 0), place
 
 
-def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 6, rate: float = 0.05, seed: int = 7) -> ToxicityModel:
-    """Train on texts and 0/1 labels; a fifth of them only sets the thresholds."""
-    random = np.random.default_rng(seed)
-    numbers = [word_numbers(alnum_words(t)) for t in texts]
-    order = random.permutation(len(texts))
-    held, used = order[: len(order) // 5], order[len(order) // 5 :]
-    embedding = random.normal(0, 0.1, (BUCKETS, EMBEDDING)).astype(np.float32)
+def _shapes() -> dict[str, tuple[int, ...]]:
+    n = len(WIDTHS) * FILTERS
+    shapes = {"embedding": (BUCKETS, EMBEDDING), "bias": (n,), "weights": (n,), "intercept": (1,)}
+    shapes |= {f"filter {width}": (width, EMBEDDING, FILTERS) for width in WIDTHS}
+    # how far each value, or each row of the embedding, has been moved so far
+    return shapes | {f"{name} moved": shape[:1] if name == "embedding" else shape for name, shape in shapes.items()}
+
+
+def _views(values: np.ndarray) -> dict[str, np.ndarray]:
+    """The parts of a network by name, as views into its values."""
+    out, start = {}, 0
+    for name, shape in _shapes().items():
+        out[name] = values[start : start + np.prod(shape)].reshape(shape)
+        start += out[name].size
+    return out
+
+
+def _untrained(seen: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The values of a new network.
+
+    ``seen`` says in how many texts of either label each word or stem is; ``totals``, how many there are.
+    """
+    random = np.random.default_rng(SEED)
+    values = np.full(sum(int(np.prod(shape)) for shape in _shapes().values()), 1e-3, np.float32)
+    net = _views(values)
+    net["embedding"][:] = random.normal(0, 0.1, (BUCKETS, EMBEDDING))
     # the first component starts as how much likelier a word or stem is in toxic texts
-    seen = np.ones((2, BUCKETS)) * 2
-    for k in used:
-        seen[int(labels[k]), np.unique(numbers[k])] += 1
-    totals = np.array([(labels[used] == 0).sum(), (labels[used] == 1).sum()]) + 4
-    embedding[:, 0] = np.log((seen[1] / totals[1]) / (seen[0] / totals[0])) / 2
-    filters = [random.normal(0, 0.2, (width, EMBEDDING, FILTERS)).astype(np.float32) for width in WIDTHS]
-    for f in filters:
-        f[:, 0, :] = np.abs(f[:, 0, :]) + 0.3
-    bias = np.full(len(WIDTHS) * FILTERS, -0.5, np.float32)
-    weights, intercept = np.full(len(bias), 0.2), -2.0
-    memory = {id(x): np.full(x.shape, 1e-3, np.float32) for x in (*filters, bias)}
-    memory_e, memory_w, memory_i = np.full(BUCKETS, 1e-3, np.float32), np.full(len(bias), 1e-3), 1e-3
-
-    def table(rows: np.ndarray) -> np.ndarray:
-        return np.concatenate([rows @ f[i] for f in filters for i in range(len(f))], axis=1)
-
-    for _ in range(epochs):
-        for k in random.permutation(used):
-            own = numbers[k]
-            if not len(own):
-                continue
-            vectors = embedding[own].sum(axis=1)
-            best, place = _pooled(table(vectors), bias)
-            error = 1 / (1 + np.exp(-np.clip(best @ weights + intercept, -30, 30))) - labels[k]
-            if abs(error) < 0.02:
-                continue
-            back = error * weights * (place >= 0)
-            step = error * best + 1e-4 * weights
-            memory_w += step**2
-            weights -= rate * step / np.sqrt(memory_w)
-            memory_i += error**2
-            intercept -= rate * error / np.sqrt(memory_i)
-            memory[id(bias)] += (back**2).astype(np.float32)
-            bias -= (rate * back / np.sqrt(memory[id(bias)])).astype(np.float32)
-            for j, f in enumerate(filters):
-                for c in np.flatnonzero(place[j * FILTERS : (j + 1) * FILTERS] >= 0):
-                    at, g = place[j * FILTERS + c], back[j * FILTERS + c]
-                    seen_words = own[at : at + len(f)]
-                    to_filter, to_words = g * vectors[at : at + len(f)], g * f[:, :, c]
-                    memory[id(f)][:, :, c] += to_filter**2
-                    f[:, :, c] -= rate * to_filter / np.sqrt(memory[id(f)][:, :, c])
-                    memory_e[seen_words] += (to_words**2).mean(axis=1)[:, None]
-                    embedding[seen_words] -= rate * to_words[:, None] / np.sqrt(memory_e[seen_words])[:, :, None]
-    model = ToxicityModel(table(embedding), bias, weights, float(intercept), np.zeros(len(COMMON_WORDS) + 1))
-    _calibrate(model, [numbers[k] for k in held], labels[held])
-    return model
+    net["embedding"][:, 0] = np.log(((seen[1] + 2) / (totals[1] + 4)) / ((seen[0] + 2) / (totals[0] + 4))) / 2
+    for width in WIDTHS:
+        net[f"filter {width}"][:] = random.normal(0, 0.2, (width, EMBEDDING, FILTERS))
+        net[f"filter {width}"][:, 0, :] = np.abs(net[f"filter {width}"][:, 0, :]) + 0.3
+    net["bias"][:], net["weights"][:], net["intercept"][:] = -0.5, 0.2, -2.0
+    return values
+
+
+def _table(net: dict[str, np.ndarray], rows: np.ndarray) -> np.ndarray:
+    return np.concatenate([rows @ net[f"filter {width}"][i] for width in WIDTHS for i in range(width)], axis=1)
+
+
+def _learn(net: dict[str, np.ndarray], own: np.ndarray, label: int, rate: float = 0.05) -> None:
+    """Move the network towards the label of one text, given as its word numbers."""
+    if not len(own):
+        return
+    embedding, moved = net["embedding"], net["embedding moved"]
+    vectors = embedding[own].sum(axis=1)
+    best, place = _pooled(_table(net, vectors), net["bias"])
+    error = 1 / (1 + np.exp(-np.clip(best @ net["weights"] + net["intercept"][0], -30, 30))) - label
+    if abs(error) < 0.02:
+        return
+    back = error * net["weights"] * (place >= 0)
+    for name, step in (("weights", error * best + 1e-4 * net["weights"]), ("intercept", error), ("bias", back)):
+        net[f"{name} moved"] += step**2
+        net[name] -= rate * step / np.sqrt(net[f"{name} moved"])
+    for j, width in enumerate(WIDTHS):
+        f, f_moved = net[f"filter {width}"], net[f"filter {width} moved"]
+        for c in np.flatnonzero(place[j * FILTERS : (j + 1) * FILTERS] >= 0):
+            at, g = place[j * FILTERS + c], back[j * FILTERS + c]
+            words = own[at : at + width]
+            to_filter, to_words = g * vectors[at : at + width], g * f[:, :, c]
+            f_moved[:, :, c] += to_filter**2
+            f[:, :, c] -= rate * to_filter / np.sqrt(f_moved[:, :, c])
+            moved[words] += (to_words**2).mean(axis=1)[:, None]
+            embedding[words] -= rate * to_words[:, None] / np.sqrt(moved[words])[:, :, None]
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint16).reshape(-1, 2)
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [word_numbers(alnum_words(t)).astype(np.uint16).tobytes() for t in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["place"], batch["label"], pa.array(packed, pa.binary())], ["place", "label", "words"])
+
+
+def _training_texts(docs: DataFrame, labels: DataFrame, shard_bytes: int) -> DataFrame:
+    """``(shard, place, held, label, words)`` of every labelled text, dealt by a hash to shards of about ``shard_bytes`` of text.
+
+    ``docs`` is ``(id, text)``, ``labels`` is ``(id, label)``.  Each file holds whole shards, one after another.
+    """
+    texts = docs.join(labels.distinct(), "id")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 1 + size // shard_bytes
+    rows = texts.select(F.xxhash64("id", "text").alias("place"), "label", "text").mapInArrow(_numbered, "place bigint, label int, words binary")
+    rows = rows.select(F.pmod("place", F.lit(shards)).alias("shard"), "place", (F.pmod(F.xxhash64("place"), F.lit(5)) == 0).alias("held"), "label", "words")
+    return saved(rows.repartition(shards, "shard").sortWithinPartitions("shard", "place", "label"), "training-texts")
+
+
+def _word_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """In how many texts of either label each word or stem is, and how many texts there are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, BUCKETS + 1), np.int64)  # the last column counts the texts
+        for batch in batches:
+            for label, words in zip(batch["label"].to_pylist(), batch["words"].to_pylist(), strict=True):
+                seen[label, np.unique(_numbers(words))] += 1
+                seen[label, BUCKETS] += 1
+        label, number = np.nonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(number), pa.array(seen[label, number])], ["label", "number", "n"])
+
+    counts = texts.select("label", "words").mapInArrow(count, "label bigint, number bigint, n bigint")
+    found = counts.groupBy("label", "number").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros((2, BUCKETS + 1))
+    seen[found["label"].to_numpy(), found["number"].to_numpy()] = found["n"].to_numpy()
+    return seen[:, :BUCKETS], seen[:, BUCKETS]
 
 
-def _calibrate(model: ToxicityModel, numbers: list[np.ndarray], labels: np.ndarray) -> None:
-    """For each language, put the cut with the best F1 score at ``THRESHOLD``; a language with few toxic texts takes the common cut."""
-    outputs = np.array([model.output(x) for x in numbers])
-    languages = np.array([_language(x) for x in numbers])
+def _trained_once(texts: DataFrame, values: np.ndarray, turn: int) -> np.ndarray:
+    """The values after each shard has trained on all its texts, starting from ``values``.
+
+    Each value moves by the mean of the shards that moved it, so that a word of few shards learns as fast as a common one.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(values)
+
+    def moves(shard: int, own: np.ndarray) -> pa.RecordBatch:
+        parts = [(own[k : k + PART] - shared.value[k : k + PART]).tobytes() for k in range(0, len(own), PART)]
+        return pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array([shard] * len(parts), pa.int64()), pa.array(parts)],
+                                          ["part", "shard", "move"])
+
+    def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = own = net = random = None
+        for batch in batches:
+            shards, label, words = batch["shard"].to_numpy(), batch["label"].to_numpy(), batch["words"]
+            for rows in np.split(np.arange(len(shards)), np.flatnonzero(np.diff(shards)) + 1):
+                if len(rows) and shards[rows[0]] != shard:
+                    if shard is not None:
+                        yield moves(shard, own)
+                    shard, own = int(shards[rows[0]]), shared.value.copy()
+                    net, random = _views(own), np.random.default_rng([SEED, turn, shard])
+                for k in random.permutation(rows) if len(rows) else ():
+                    _learn(net, _numbers(words[int(k)].as_py()), label[k])
+        if shard is not None:
+            yield moves(shard, own)
+
+    def mean(rows: pd.DataFrame) -> pd.DataFrame:
+        total, moved = 0.0, 0
+        for move in rows.sort_values("shard")["move"]:
+            one = np.frombuffer(move, np.float32)
+            total, moved = total + one.astype(np.float64), moved + (one != 0)
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "move": [(total / np.maximum(moved, 1)).astype(np.float32).tobytes()]})
+
+    found = texts.select("shard", "label", "words").mapInArrow(train_shards, "part bigint, shard bigint, move binary")
+    found = found.groupBy("part").applyInPandas(mean, "part bigint, move binary").toArrow()
+    out = values.copy()
+    for part, move in zip(found["part"].to_pylist(), found["move"].to_pylist(), strict=True):
+        out[part * PART : (part + 1) * PART] += np.frombuffer(move, np.float32)
+    shared.unpersist()
+    return out
+
+
+def _calibrate(model: ToxicityModel, texts: DataFrame) -> None:
+    """For each language, put the cut with the best F1 score at ``THRESHOLD``; a language with few toxic texts takes the common cut.
+
+    Texts are counted by output in steps of 1/``STEPS``, so what comes back doesn't grow with them.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = [_numbers(words) for words in batch["words"].to_pylist()]
+            step = [round(float(np.clip(shared.value.output(x), -30, 30)) * STEPS) for x in numbers]
+            yield pa.RecordBatch.from_arrays([pa.array(map(_language, numbers), pa.int64()), pa.array(step, pa.int64()), batch["label"]],
+                                             ["language", "step", "label"])
+
+    found = texts.select("label", "words").mapInArrow(outputs, "language bigint, step bigint, label int")
+    counts = found.groupBy("language", "step").agg(F.count("label").alias("n"), F.sum("label").alias("toxic")).toPandas()
     target = np.log(THRESHOLD / (1 - THRESHOLD))
 
-    def cut(own: np.ndarray) -> float:
-        ranked = own[np.argsort(-outputs[own])]
-        hits = np.cumsum(labels[ranked])
-        f1 = 2 * hits / (np.arange(1, len(ranked) + 1) + hits[-1])
-        last = int(np.argmax(f1))
-        below = outputs[ranked[last + 1]] if last + 1 < len(ranked) else outputs[ranked[last]] - 1
-        return float(outputs[ranked[last]] + below) / 2
+    def cut(own: pd.DataFrame) -> float:
+        ranked = own.groupby("step")[["n", "toxic"]].sum().sort_index(ascending=False)
+        hits, steps = ranked["toxic"].cumsum().to_numpy(), ranked.index.to_numpy()
+        last = int(np.argmax(2 * hits / (ranked["n"].cumsum().to_numpy() + hits[-1])))
+        below = steps[last + 1] if last + 1 < len(steps) else steps[last] - STEPS
+        return float(steps[last] + below) / 2 / STEPS
 
-    if labels.any():
-        model.shift[:] = target - cut(np.arange(len(labels)))
+    if counts["toxic"].sum():
+        model.shift[:] = target - cut(counts)
         for k in range(len(model.shift)):
-            own = np.flatnonzero(languages == k)
-            if labels[own].sum() >= 20:
+            own = counts[counts["language"] == k]
+            if own["toxic"].sum() >= 20:
                 model.shift[k] = target - cut(own)
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", most_rows: int = TRAINING_ROWS, most_bytes: int = TRAINING_BYTES) -> ToxicityModel:
-    """Train on at most ``most_rows`` labelled texts for which ``usable`` holds, chosen by a hash of the id.
+          label_col: str = "toxic", shard_bytes: int = SHARD_BYTES) -> ToxicityModel:
+    """Train on every labelled text for which ``usable`` holds; a fifth of them, chosen by a hash, sets the thresholds.
 
-    Labels other than 0 and 1, and null texts, are left out.  Where the chosen texts
-    have more than ``most_bytes`` together, the longest ones are left out too.
+    Labels other than 0 and 1, and null texts, are left out.  In each of ``TURNS`` turns, every shard of the texts trains
+    a copy of the network in a task of its own, and the copies are averaged.  Only the network itself comes back from the tasks.
     """
-    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
-    texts = docs.where(F.col(text_col).isNotNull() if usable is None else usable & F.col(text_col).isNotNull())
-    known = known.join(texts.select(F.col(id_col).alias("_id"), F.octet_length(text_col).alias("_bytes")), "_id")
-    chosen = known.orderBy(F.xxhash64("_id"), "_label").limit(most_rows).groupBy("_id", "_label").agg(F.sum("_bytes").alias("_bytes"))
-    so_far = F.sum("_bytes").over(Window.orderBy("_bytes", "_id", "_label"))  # over at most most_rows short rows
-    chosen = F.broadcast(chosen.withColumn("_so_far", so_far).where(F.col("_so_far") <= most_bytes))
-    rows = texts.join(chosen, F.col(id_col) == F.col("_id")).select(F.col(text_col).cast("binary").alias("t"), "_label").toArrow()
-    known_texts = sorted(zip(rows["t"].to_pylist(), rows["_label"].to_pylist(), strict=True))
-    return fit([t for t, _ in known_texts], np.array([y for _, y in known_texts], np.float64))
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    own = docs if usable is None else docs.where(usable)
+    own = own.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = _training_texts(own, known, shard_bytes)
+    used = texts.where("not held")
+    values = _untrained(*_word_counts(used))
+    for turn in range(TURNS):
+        values = _trained_once(used, values, turn)
+    net = _views(values)
+    model = ToxicityModel(_table(net, net["embedding"]), net["bias"], net["weights"], float(net["intercept"][0]), np.zeros(len(COMMON_WORDS) + 1))
+    _calibrate(model, texts.where("held"))
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep_text: bool = True) -> DataFrame:

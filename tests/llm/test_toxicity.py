@@ -27,3 +27,18 @@ def test_odd_texts(table):
     for known in (labels, labels.where("false")):
         scores = [r.toxicity for r in with_toxicity(docs, train(docs, known)).collect()]
         assert len(scores) == 20 and all(np.isfinite(s) and 0 <= s <= 1 for s in scores)
+
+
+def test_every_labelled_text_counts(spark, table):
+    # made-up texts: the only examples of one bad word come last in the order of hashed ids
+    ids = [r.id for r in spark.range(9000).orderBy(F.xxhash64("id")).collect()]
+    words = ["river", "stone", "cloud", "bread", "light", "green", "table", "north"]
+    rows = [(i, " ".join([words[k % 8], words[k // 8 % 8], "zorbag" if k > 8200 and k % 2 else "frumpel" if k % 10 == 1 else words[k // 64 % 8], "end"]))
+            for k, i in enumerate(ids)]
+    docs = table(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", F.col("text").rlike("zorbag|frumpel").cast("int").alias("toxic"))
+    for shard_bytes in (1 << 24, 1 << 16):  # one shard, and several
+        model = train(docs, labels, shard_bytes=shard_bytes)
+        new = table([(1, "river green zorbag end"), (2, "river green frumpel end"), (3, "river green bread end")], "doc_id long, text string")
+        scores = {r.doc_id: r.toxicity for r in with_toxicity(new, model).collect()}
+        assert scores[1] >= THRESHOLD and scores[2] >= THRESHOLD > scores[3]
