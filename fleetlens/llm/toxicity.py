@@ -26,6 +26,7 @@ from fleetlens.llm.words import alnum_words
 THRESHOLD = 0.3
 SHARD_BYTES = 1 << 24  # of the texts on which one task trains its copy of the network, about
 TURNS = 6  # how often training passes over all texts
+SLOTS = 1 << 26  # bits that tell, by a hash of its id, whether a text may have a label
 SEED = 7
 PART = 1 << 13  # values of the network that are averaged together
 STEPS = 1000  # for each unit of the output, when thresholds are chosen
@@ -183,10 +184,36 @@ def _numbers(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint16).reshape(-1, 2)
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        packed = [word_numbers(alnum_words(t)).astype(np.uint16).tobytes() for t in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["place"], batch["label"], pa.array(packed, pa.binary())], ["place", "label", "words"])
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS))
+
+
+def _labelled_slots(labels: DataFrame) -> np.ndarray:
+    """One bit for each slot, set if the id of a label falls into it."""
+    slot = _slot(F.col("id"))
+    found = labels.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot % (1 << 15)).alias("bits")).toArrow()
+    out = np.zeros((SLOTS >> 15, 1 << 12), np.uint8)
+    for part, bits in zip(found["part"].to_pylist(), found["bits"].to_pylist(), strict=True):
+        out[part] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def _numbered(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(id, place, words)`` of every text that has a label, and of the few others whose ids share a slot with one.
+
+    The others are left out before texts are shuffled, as most texts of a corpus may have no label.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_labelled_slots(labels))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch["slot"].to_numpy()
+            own = batch.filter(pa.array((shared.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+            packed = [word_numbers(alnum_words(t)).astype(np.uint16).tobytes() for t in own["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([own["id"], own["place"], pa.array(packed, pa.binary())], ["id", "place", "words"])
+
+    rows = docs.select("id", F.xxhash64("id", "text").alias("place"), _slot(F.col("id")).alias("slot"), "text")
+    return rows.mapInArrow(number, rows.select("id", "place", F.col("text").alias("words")).schema)
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame, shard_bytes: int) -> DataFrame:
@@ -194,10 +221,10 @@ def _training_texts(docs: DataFrame, labels: DataFrame, shard_bytes: int) -> Dat
 
     ``docs`` is ``(id, text)``, ``labels`` is ``(id, label)``.  Each file holds whole shards, one after another.
     """
-    texts = docs.join(labels.distinct(), "id")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    labels = labels.distinct().hint("merge")  # they grow with the corpus, so no task gets them all
+    size = docs.select("id", F.octet_length("text").alias("size")).join(labels, "id").agg(F.sum("size")).first()[0] or 0
     shards = 1 + size // shard_bytes
-    rows = texts.select(F.xxhash64("id", "text").alias("place"), "label", "text").mapInArrow(_numbered, "place bigint, label int, words binary")
+    rows = _numbered(docs, labels).join(labels, "id")
     rows = rows.select(F.pmod("place", F.lit(shards)).alias("shard"), "place", (F.pmod(F.xxhash64("place"), F.lit(5)) == 0).alias("held"), "label", "words")
     return saved(rows.repartition(shards, "shard").sortWithinPartitions("shard", "place", "label"), "training-texts")
 
@@ -307,6 +334,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_c
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     own = docs if usable is None else docs.where(usable)
     own = own.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    id_type = own.select("id").union(known.select("id")).schema["id"].dataType  # equal ids have equal hashes only in one type
+    own, known = (rows.withColumn("id", F.col("id").cast(id_type)) for rows in (own, known))
     texts = _training_texts(own, known, shard_bytes)
     used = texts.where("not held")
     values = _untrained(*_word_counts(used))

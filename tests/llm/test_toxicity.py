@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm.toxicity import THRESHOLD, train, with_toxicity
+from fleetlens.llm.toxicity import THRESHOLD, _numbered, _training_texts, train, with_toxicity
 from tests.conftest import data_root
 
 
@@ -42,3 +42,21 @@ def test_every_labelled_text_counts(spark, table):
         new = table([(1, "river green zorbag end"), (2, "river green frumpel end"), (3, "river green bread end")], "doc_id long, text string")
         scores = {r.doc_id: r.toxicity for r in with_toxicity(new, model).collect()}
         assert scores[1] >= THRESHOLD and scores[2] >= THRESHOLD > scores[3]
+
+
+def test_only_labelled_texts_are_shuffled(table):
+    # made-up texts, of which one in fifty has a label
+    docs = table([(k, f"text {k}".encode()) for k in range(5000)] + [(7, b"again"), (None, b"no id")], "id long, text binary")
+    labels = table([(k, k % 2) for k in range(0, 5000, 50)] + [(7, 0), (7, 1), (7, 1), (9999, 0)], "id long, label int")
+    kept = [r.id for r in _numbered(docs, labels).collect()]
+    assert {7, *range(0, 5000, 50)} <= set(kept) and len(kept) < 110
+    texts = _training_texts(docs, labels, 200)
+    assert texts.count() == 100 + 4  # both texts of id 7 with either label
+    assert texts.select("shard").distinct().count() > 1
+
+
+def test_ids_of_another_type(table):
+    docs = table([(k, f"river {'zorbag' if k % 4 == 0 else 'stone'} {k % 7}") for k in range(400)], "doc_id long, text string")
+    labels = table([(float(k), int(k % 4 == 0)) for k in range(400)], "doc_id double, toxic int")
+    scores = {r.doc_id: r.toxicity for r in with_toxicity(docs, train(docs, labels)).collect()}
+    assert scores[4] >= THRESHOLD > scores[5]
