update_side_effects: send only carried values to the running counts

Symptom: update_side_effects shuffled every row of its running count once more, only to add what earlier slices had counted.
Evidence: with 3.7 million reports, 81 of 439 MB shuffled were rows on their way to that join, which had a line for every computer.
Fix: only the first group of a slice can begin in an earlier one, so at most one line a slice is kept and sent to all tasks; the rows stay where they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 547 s, shuffle 5.15 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2935 -> 1700 s, shuffle 31.15 -> 19.86 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 8.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 504 -> 369 MB; with hot keys, at 1 GB of input CPU 694 -> 585 s, shuffle 5.15 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -102,8 +102,10 @@ def running_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     blocks = sliced.groupBy("_slice", *group_cols).agg(total(value).alias("_sum"))
     blocks = blocks.select("_slice", *group_cols, total("_sum").over(earlier).alias("_before"))
+    # only the first group of a slice can begin in an earlier one, so at most one block a slice is left to send
+    carried = F.broadcast(blocks.where(F.col("_before").isNotNull()))
     return (
-        _with_blocks(sliced.withColumn(name, total(value).over(here)), blocks, group_cols)
+        _with_blocks(sliced.withColumn(name, total(value).over(here)), carried, group_cols)
         .withColumn(name, combine(F.col("_before"), F.col(name)))
         .drop("_slice", "_before")
     )

@@ -91,3 +91,13 @@ def test_failed_names_of_a_hot_title_are_joined_across_slices(uncoalesced):
     names = {cid: name for cid, name in computers}
     hot = sorted([names[f"c{i}"] for i in range(n)] + [names["c7"]])
     assert got == {"Hot Fix": ", ".join(hot), "Other": names["c1"]}
+
+
+def test_running_values_are_put_together_where_they_were_made(readings, capsys):
+    readings.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        running_within(readings.where("value is not null"), ["host"], ["t"], "value", "sum").explain()
+    finally:
+        readings.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
