update_side_effects: read the running counts once for each install

Symptom: update_side_effects put four rows for each install into the running count of failures, and all of them were shuffled twice.
Evidence: with 3.7 million reports, 4.0 million rows were counted for 0.9 million installs and 0.25 million failures; they made 230 of 357 MB shuffled.
Fix: a failure now marks when it begins and ends to be before or after an install, and an install reads both counts at its own time. That is one row for each install and four narrow ones for each failure, which is less as long as installs outnumber failures. running_within can keep several running values at once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 547 s, shuffle 5.15 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2935 -> 1700 s, shuffle 31.15 -> 19.86 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 8.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 504 -> 369 MB; with hot keys, at 1 GB of input CPU 694 -> 585 s, shuffle 5.15 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -87,27 +87,30 @@ RUNNING = {
 }
 
 
-def running_within(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str, kind: str,
+def running_within(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str | dict[str, str], kind: str,
                    name: str = "running") -> DataFrame:
     """Add ``name``: the ``sum`` or ``max`` of ``value`` from the first row of the group up to this one.
 
     The same result as an aggregate over ``rows between unbounded preceding and
     current row``, without sorting a whole group in one task.  For a maximum,
     null values count as missing; a sum needs values that are not null.
+    A dict as ``value`` names several columns, each with the name of its running value.
     """
+    names = value if isinstance(value, dict) else {value: name}
     total, combine = RUNNING[kind]
     keys = [F.col(c) for c in group_cols + order_cols]
     sliced = checkpointed(df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id()))
     here = Window.partitionBy(*group_cols, "_slice").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = sliced.groupBy("_slice", *group_cols).agg(total(value).alias("_sum"))
-    blocks = blocks.select("_slice", *group_cols, total("_sum").over(earlier).alias("_before"))
+    blocks = sliced.groupBy("_slice", *group_cols).agg(*[total(c).alias(f"_before_{n}") for c, n in names.items()])
+    blocks = blocks.select("_slice", *group_cols, F.count("_slice").over(earlier).alias("_earlier"),
+                           *[total(f"_before_{n}").over(earlier).alias(f"_before_{n}") for n in names.values()])
     # only the first group of a slice can begin in an earlier one, so at most one block a slice is left to send
-    carried = F.broadcast(blocks.where(F.col("_before").isNotNull()))
+    carried = F.broadcast(blocks.where("_earlier > 0").drop("_earlier"))
     return (
-        _with_blocks(sliced.withColumn(name, total(value).over(here)), carried, group_cols)
-        .withColumn(name, combine(F.col("_before"), F.col(name)))
-        .drop("_slice", "_before")
+        _with_blocks(sliced.withColumns({n: total(c).over(here) for c, n in names.items()}), carried, group_cols)
+        .withColumns({n: combine(F.col(f"_before_{n}"), F.col(n)) for n in names.values()})
+        .drop("_slice", *[f"_before_{n}" for n in names.values()])
     )
 
 

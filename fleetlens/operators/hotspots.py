@@ -71,8 +71,8 @@ def update_side_effects(install_states: DataFrame, updates: DataFrame, days: int
     """Failed installs of other updates on the same computer in the ``days`` before and after each install.
 
     Only installs whose whole time around them lies within the history count.  Failures are
-    not paired with installs: a running count of each computer's failures is read
-    at both ends of each period, so a busy computer costs no more than its rows.
+    not paired with installs: each marks when it begins and ends to be near an install, and an install reads
+    its computer's running counts at its own time, so a busy computer costs no more than its rows.
     Columns: update_id, title, installs, failures_before, failures_after, change.
     """
     period = days * 86_400_000_000
@@ -82,17 +82,14 @@ def update_side_effects(install_states: DataFrame, updates: DataFrame, days: int
     installed = checkpointed(installed.join(span).where((F.col("at") - period >= F.col("_from")) & (F.col("at") + period <= F.col("_to"))).drop("_from", "_to"))
     failed = rows.where(F.col("state") == STATE_FAILED).select("computer_id", "update_id", "at").distinct()
 
-    # moments lie between instants: 2t is just before t, 2t + 1 is t, 2t + 2 just after it
-    ends = F.array(*[F.struct(F.lit(name).alias("side"), F.lit(sign).alias("sign"), (2 * (F.col("at") + shift) + late).alias("moment"))
-                     for name, sign, shift, late in (("before", -1, -period, 0), ("before", 1, 0, 0), ("after", -1, 0, 2), ("after", 1, period, 2))])
-    reads = installed.select("computer_id", "update_id", F.explode(ends).alias("e")).select("computer_id", "update_id", "e.*", F.lit(0).alias("n"))
-    marks = failed.select("computer_id", "update_id", F.lit("").alias("side"), F.lit(0).alias("sign"), (2 * F.col("at") + 1).alias("moment"), F.lit(1).alias("n"))
-    counted = running_within(reads.unionByName(marks), ["computer_id"], ["moment", "update_id", "side", "sign"], "n", "sum", "upto")
+    # an install at t reads at 2t; a mark at 2t - 1 counts for installs from t on, one at 2t + 1 only for later ones
+    marks = F.array(*[F.struct((2 * (F.col("at") + shift) + late).alias("moment"), F.lit(before).alias("before"), F.lit(after).alias("after"))
+                      for shift, late, before, after in ((-period, -1, 0, 1), (0, -1, 0, -1), (0, 1, 1, 0), (period, 1, -1, 0))])
+    marks = failed.select("computer_id", F.lit(None).cast("string").alias("update_id"), F.inline(marks))
+    reads = installed.select("computer_id", "update_id", (2 * F.col("at")).alias("moment"), F.lit(0).alias("before"), F.lit(0).alias("after"))
+    counted = running_within(reads.unionByName(marks), ["computer_id"], ["moment", "update_id"], {"before": "near_before", "after": "near_after"}, "sum")
+    near = counted.where(F.col("update_id").isNotNull()).groupBy("update_id").agg(F.sum("near_before").alias("before"), F.sum("near_after").alias("after"))
 
-    def both(value) -> list:
-        return [F.sum(F.when(F.col("side") == side, value)).alias(side) for side in ("before", "after")]
-
-    near = counted.where("side <> ''").groupBy("update_id").agg(*both(F.col("sign") * F.col("upto")))
     gap = F.col("_failed_at") - F.col("at")
     side = F.when((gap < 0) & (gap >= -period), "before").when((gap > 0) & (gap <= period), "after")
     own = installed.join(failed.withColumnRenamed("at", "_failed_at"), ["computer_id", "update_id"]).withColumn("side", side)

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import state_history
+from fleetlens.operators import hotspots, state_history
 from fleetlens.operators.rollout import replaced_by_any
 from fleetlens.operators.scrub import deep_scrub_calendar, scrub_plan
 from fleetlens.operators.servers import catalog_freshness, sync_schedule_drift
@@ -48,6 +48,26 @@ def test_periods_need_one_shuffle(spark, scratch, monkeypatch, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_failures_near_installs_are_counted_for_each(spark):
+    reports = [("c", "x", 2, 1), ("c", "x", 2, 29), ("c", "u", 4, 15), ("c", "u", 4, 15), ("c", "u", 4, 16), ("d", "u", 4, 15), ("d", "u", 4, 2),
+               ("c", "v", 5, 8), ("c", "v", 5, 8), ("c", "w", 5, 7), ("c", "w", 5, 15), ("c", "w", 5, 22), ("c", "v", 5, 23), ("c", "u", 5, 14), ("c", "v", 5, None),
+               ("c", None, 4, 15), (None, "u", 4, 15), (None, "v", 5, 14), (None, "u", 5, 14)]
+    states = spark.createDataFrame([(c, u, s, day and ts(2024, 1, day)) for c, u, s, day in reports], REPORT)
+    got = hotspots.update_side_effects(states, spark.createDataFrame([("v", "V")], "update_id string, title string"))
+    # both ends of the week count, the moment of the install doesn't; without a computer id, no failure is known to be the update's own
+    assert [tuple(r) for r in got.collect()] == [("u", None, 2, 3, 1, 1 / 3)]
+
+
+def test_an_install_is_one_row_of_the_running_counts(spark, monkeypatch):
+    reports = [("c", "x", 2, 1), ("c", "x", 2, 29), ("c", "v", 5, 14), *[("c", f"u{i}", 4, 15) for i in range(6)]]
+    sizes, counts = [], hotspots.running_within
+    monkeypatch.setattr(hotspots, "running_within", lambda rows, *how: [counts(rows, *how), sizes.append(rows.count())][0])
+    got = hotspots.update_side_effects(spark.createDataFrame([(c, u, s, ts(2024, 1, day)) for c, u, s, day in reports], REPORT),
+                                       spark.createDataFrame([], "update_id string, title string"))
+    assert [r["failures_before"] for r in got.collect()] == [1] * 6
+    assert sizes == [6 + 4]  # a failure marks where it begins and ends to be before and after installs
+
+
 def test_superseding_chains_may_loop(spark):
     links = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("x", "y")], "update_id string, superseding_update_id string")
     approved = spark.createDataFrame([("g", "c")], "group_id string, update_id string")

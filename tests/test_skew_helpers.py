@@ -63,6 +63,13 @@ def test_running_values_match_a_window(readings, kind, total):
     assert got.exceptAll(want).isEmpty()
 
 
+def test_several_running_values_at_once(readings):
+    rows = readings.where("value is not null").withColumn("half", F.col("value") / 2)
+    got = running_within(rows, ["host"], ["t"], {"value": "upto", "half": "half_upto"}, "sum")
+    assert got.where("upto <> 2 * half_upto").isEmpty()
+    assert got.drop("half", "half_upto").exceptAll(running_within(rows.drop("half"), ["host"], ["t"], "value", "sum", "upto")).isEmpty()
+
+
 def test_values_at_places_of_a_hot_group(readings):
     rows = readings.where("host is not null").withColumn("value", F.when(F.col("t") % 10 > 0, F.col("value")))
     got = {r["host"]: r for r in values_at(rows, ["host"], "value", {"first": lambda n: F.lit(1), "last": lambda n: n, "tenth": lambda n: F.lit(10)}).collect()}
