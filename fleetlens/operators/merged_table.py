@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 
+def _newest(rows: DataFrame, folder: str) -> int | None:
+    """The greatest number of the folders that ``rows`` are read from.  File names tell it, so no file is opened."""
+    found = [file.rpartition(f"/{folder}=")[2] for file in rows.inputFiles() if f"/{folder}=" in file]
+    return max((int(file.split("/")[0]) for file in found), default=None)
+
+
 class MergedTable:
     """``schema`` holds the keys and the columns of ``merge``, which names each one's combining aggregate.
 
@@ -43,7 +49,7 @@ class MergedTable:
     def _parts(self, spark: SparkSession) -> tuple[DataFrame, bool]:
         """The newest snapshot and all parts after it, and whether there is only the snapshot."""
         snapshots = self._written(spark, "snapshots", "through")
-        last = snapshots.agg(F.max("through")).first()[0]
+        last = _newest(snapshots, "snapshots/through")
         parts = self._written(spark, "parts", "batch")
         if last is None:
             return parts, False
@@ -79,8 +85,8 @@ class MergedTable:
 
     def compact(self, spark: SparkSession) -> None:
         """Write everything so far as a snapshot.  Parts it covers are not read any more and may be deleted."""
-        rows, _ = self._parts(spark)
-        last = rows.agg(F.max("batch")).first()[0]
+        rows, combined = self._parts(spark)
         # a snapshot that is still the newest must not be written over while it is read
-        if last is not None and last != self._written(spark, "snapshots", "through").agg(F.max("through")).first()[0]:
+        last = None if combined else _newest(rows, "parts/batch")
+        if last is not None:
             self._combined(rows).write.mode("overwrite").partitionBy(*self.folders).parquet(f"{self.path}/snapshots/through={last}")

@@ -7,9 +7,11 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators import notify as N
 from fleetlens.operators.installs import current_install_states, install_state_validation, unpacked_states
+from fleetlens.operators.merged_table import MergedTable
 from fleetlens.operators.state_table import CurrentStateTable
 from fleetlens.plans import compliance, notify, scrub
 from fleetlens.schemas import TABLES
@@ -124,6 +126,21 @@ def test_a_snapshot_alone_is_read_without_a_shuffle(spark, small_dir, scratch, c
     assert bag(table.read(spark)) == bag(current_install_states(rows))
 
 
+def test_newest_folders_are_found_without_reading_rows(spark, scratch, monkeypatch):
+    table = MergedTable(scratch, "k string, n long", {"n": F.max})
+    for n in (1, 3, 2):
+        table.add(spark.createDataFrame([("a", n), (None, n)], "k string, n long"))
+    table.add(spark.createDataFrame([], "k string, n long"))
+    with monkeypatch.context() as only:
+        only.setattr(type(table.read(spark)), "agg", None)  # nothing is summed up over all rows
+        table.compact(spark)
+        assert bag(table.read(spark)) == bag(spark.createDataFrame([("a", 3), (None, 3)], "k string, n long"))
+    table.compact(spark)
+    table.add(spark.createDataFrame([("a", 4)], "k string, n long"))
+    table.compact(spark)
+    assert bag(table.read(spark)) == bag(spark.createDataFrame([("a", 4), (None, 3)], "k string, n long"))
+
+
 def test_known_rows_are_not_shuffled_to_find_problems(spark, small_dir, capsys):
     install_state_validation(*(read_table(spark, small_dir, n) for n in ("install_states", "computers", "updates"))).explain()
     plan = capsys.readouterr().out
