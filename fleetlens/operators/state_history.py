@@ -29,8 +29,9 @@ def state_periods(install_states: DataFrame) -> DataFrame:
 
 
 def _periods(changes: DataFrame) -> DataFrame:
-    pair = Window.partitionBy(*PAIR)
-    order = pair.orderBy("changed_at", "state")
+    order = Window.partitionBy(*PAIR).orderBy("changed_at", "state")
+    # in the same order as the others, so that one pass over a pair serves them all
+    pair = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = changes.select(
         *PAIR, "state", "changed_at", F.lag("state").over(order).alias("last_state"),
         F.row_number().over(order).alias("place"), F.count(F.lit(1)).over(pair).alias("size"),

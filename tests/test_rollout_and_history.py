@@ -48,6 +48,14 @@ def test_periods_need_one_shuffle(spark, scratch, monkeypatch, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_periods_take_two_passes_over_a_pair(spark, capsys):
+    reports = spark.createDataFrame([("c", "u", 2, ts(2024, 1, 3)), (None, "u", 2, None), (None, "u", 4, ts(2024, 1, 3))], REPORT)
+    periods = state_history.state_periods(reports)
+    periods.explain()
+    assert capsys.readouterr().out.count("Window [") == 2
+    assert sorted((r["computer_id"] or "", r["state"], r["reports"]) for r in periods.collect()) == [("", 2, 1), ("", 4, 1), ("c", 2, 1)]
+
+
 def test_failures_near_installs_are_counted_for_each(spark):
     reports = [("c", "x", 2, 1), ("c", "x", 2, 29), ("c", "u", 4, 15), ("c", "u", 4, 15), ("c", "u", 4, 16), ("d", "u", 4, 15), ("d", "u", 4, 2),
                ("c", "v", 5, 8), ("c", "v", 5, 8), ("c", "w", 5, 7), ("c", "w", 5, 15), ("c", "w", 5, 22), ("c", "v", 5, 23), ("c", "u", 5, 14), ("c", "v", 5, None),
